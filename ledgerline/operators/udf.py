@@ -2,8 +2,10 @@
 
 Reports in this library never need this: they are built from native
 expressions. It exists for callers whose logic has no Spark equivalent. Rows
-travel to Python workers in Arrow batches through ``mapInPandas``; each batch is
-converted once, the function runs per row, and the results go back as one batch.
+travel to Python workers as Arrow record batches through ``mapInArrow``; each
+batch is converted once, the function runs per row, and the results go back as
+one batch. Arrow keeps integer columns with NULLs as integers (pandas would
+turn them into floats).
 """
 
 from __future__ import annotations
@@ -11,38 +13,57 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def arrow_type(dtype: T.DataType) -> pa.DataType:
+    """Arrow type of a flat Spark column type."""
+    simple = {
+        T.LongType: pa.int64(),
+        T.IntegerType: pa.int32(),
+        T.ShortType: pa.int16(),
+        T.ByteType: pa.int8(),
+        T.DoubleType: pa.float64(),
+        T.FloatType: pa.float32(),
+        T.StringType: pa.string(),
+        T.BooleanType: pa.bool_(),
+        T.DateType: pa.date32(),
+        T.BinaryType: pa.binary(),
+    }
+    for spark_type, arrow in simple.items():
+        if isinstance(dtype, spark_type):
+            return arrow
+    if isinstance(dtype, T.DecimalType):
+        return pa.decimal128(dtype.precision, dtype.scale)
+    raise TypeError(f"map_rows supports flat columns only, not {dtype.simpleString()}")
+
+
 def map_rows(df: DataFrame, fn: Callable[[dict[str, Any]], Any], schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to every row (given as a dict) and return rows of ``schema``.
 
     ``fn`` returns a tuple or list in schema order, a dict keyed by field name,
     or None to drop the row.
     """
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = out_schema.names
+    arrow_schema = pa.schema([pa.field(f.name, arrow_type(f.dataType), True) for f in out_schema.fields])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for record in batch.to_dict("records"):
-                record = {k: (None if _is_missing(v) else v) for k, v in record.items()}
+            columns: list[list[Any]] = [[] for _ in names]
+            for record in batch.to_pylist():
                 result = fn(record)
                 if result is None:
                     continue
                 if isinstance(result, dict):
                     result = [result.get(n) for n in names]
-                rows.append(list(result))
-            yield pd.DataFrame(rows, columns=names)
-
-    return df.mapInPandas(run, out_schema)
-
+                for i, value in enumerate(result):
+                    columns[i].append(value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(col, type=arrow_schema.field(i).type) for i, col in enumerate(columns)],
+                schema=arrow_schema,
+            )
 
-def _is_missing(v: Any) -> bool:
-    try:
-        return v is None or bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
+    return df.mapInArrow(run, out_schema)
