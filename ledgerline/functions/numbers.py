@@ -27,8 +27,9 @@ def parse_number(col: Column, dtype: T.DataType, strict: bool = False, label: st
     Empty or blank text is NULL in both modes: it carries no value rather than a
     wrong one.
     """
-    digits = F.regexp_extract(col, number_pattern(dtype), 1)
-    value = F.nullif(digits, F.lit("")).try_cast(dtype)
+    # The pattern gates the cast, so only well-formed digits are cast (the cast
+    # itself drops the surrounding white space); a failing cast is slow.
+    value = F.when(col.rlike(number_pattern(dtype)), col.try_cast(dtype))
     if not strict:
         return value
     unconvertible = value.isNull() & col.isNotNull() & (F.trim(col) != F.lit(""))

@@ -1,11 +1,13 @@
 """Department, category and product revenue reports.
 
 Revenue follows the chain item -> product -> category -> department; a NULL or
-unknown link anywhere sends the item to the NULL group. Item rows are summed per
-product first (a map-side partial aggregate followed by one small shuffle), and
-only those per-product totals meet the catalogue. The item table therefore
-never crosses a join, and the hot product's rows collapse to one partial row per
-task before any shuffle.
+unknown link anywhere sends the item to the NULL group. The item rows meet each
+catalogue table in its own join. The catalogue does not grow with the orders,
+so the planner finds each table under the broadcast threshold and joins it on
+the map side: the item table is never shuffled, and each task sends one partial
+sum per department to the final aggregate. Should a catalogue table outgrow the
+threshold, the planner falls back to a shuffled join, and adaptive execution
+splits the partition of a hot product across tasks.
 
 Each report has a reference SQL statement (DuckDB dialect, over views named
 after the tables) stating the same result in the plainest form; the tests run
@@ -46,11 +48,11 @@ def department_revenue(
 
     Sorted by department id, NULL first; revenue rounded half up to one decimal.
     """
-    per_product = revenue_per_product(items).select("product_id", "revenue")
-    linked = with_lineage(per_product, "product_id", products, categories, departments)
+    facts = items.select("order_item_product_id", "order_item_subtotal")
+    linked = with_lineage(facts, "order_item_product_id", products, categories, departments)
     return (
         linked.groupBy("department_id")
-        .agg(_round_revenue(F.sum("revenue")).alias("revenue"))
+        .agg(_round_revenue(F.sum("order_item_subtotal")).alias("revenue"))
         .orderBy(F.col("department_id").asc_nulls_first())
     )
 
@@ -95,14 +97,14 @@ def department_summary(
     catalogue = categories.groupBy(F.col("category_department_id").alias("department_id")).agg(
         F.count(F.lit(1)).alias("category_count")
     )
-    per_product = revenue_per_product(items).select("product_id", "revenue")
+    facts = items.select("order_item_product_id", "order_item_subtotal")
     sold = (
-        with_lineage(per_product, "product_id", products, categories, departments)
+        with_lineage(facts, "order_item_product_id", products, categories, departments)
         .where(F.col("department_id").isNotNull())
         .groupBy("department_id")
         .agg(
             F.count_distinct("category_id").alias("sold_category_count"),
-            F.sum("revenue").alias("revenue"),
+            F.sum("order_item_subtotal").alias("revenue"),
         )
     )
     return (
@@ -145,11 +147,12 @@ ORDER BY d.department_id
 
 def category_revenue(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Item rows, units and revenue per category reached, plus a NULL group; unrounded."""
-    linked = with_lineage(revenue_per_product(items), "product_id", products, categories)
+    facts = items.select("order_item_product_id", "order_item_quantity", "order_item_subtotal")
+    linked = with_lineage(facts, "order_item_product_id", products, categories)
     return linked.groupBy("category_id").agg(
-        F.sum("item_rows").cast("long").alias("item_rows"),
-        F.sum("quantity").cast("long").alias("quantity"),
-        F.sum("revenue").cast(REVENUE).alias("revenue"),
+        F.count(F.lit(1)).alias("item_rows"),
+        F.sum("order_item_quantity").cast("long").alias("quantity"),
+        F.sum("order_item_subtotal").cast(REVENUE).alias("revenue"),
     )
 
 
@@ -227,26 +230,25 @@ def monthly_department_revenue(
 ) -> DataFrame:
     """Unrounded revenue per (month of the order day, department id).
 
-    Items take their department from the catalogue with a map-side join, are
-    summed per (order, department), and only those partial sums are shuffled to
-    meet the orders; the final groups (months x departments) are few.
+    Items take their department from the catalogue with map-side joins, then
+    meet the orders (month of the order day) in one shuffled join on the order
+    id, carrying only three narrow columns; the final groups (months x
+    departments) are few and partially aggregated before their shuffle.
     """
-    per_order = (
-        with_lineage(
-            items.select("order_item_order_id", "order_item_product_id", "order_item_subtotal"),
-            "order_item_product_id",
-            products,
-            categories,
-            departments,
-        )
-        .groupBy("order_item_order_id", "department_id")
-        .agg(F.sum("order_item_subtotal").alias("revenue"))
-    )
+    facts = with_lineage(
+        items.select("order_item_order_id", "order_item_product_id", "order_item_subtotal"),
+        "order_item_product_id",
+        products,
+        categories,
+        departments,
+    ).select("order_item_order_id", "department_id", "order_item_subtotal")
     months = orders.select(
         F.col("order_id"), F.trunc(order_day("order_date"), "month").alias("month")
     )
-    joined = per_order.join(months, per_order["order_item_order_id"] == months["order_id"], "left")
-    return joined.groupBy("month", "department_id").agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
+    joined = facts.join(months, facts["order_item_order_id"] == months["order_id"], "left")
+    return joined.groupBy("month", "department_id").agg(
+        F.sum("order_item_subtotal").cast(REVENUE).alias("revenue")
+    )
 
 
 MONTHLY_DEPARTMENT_REVENUE_SQL = f"""

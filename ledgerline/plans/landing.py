@@ -92,29 +92,49 @@ FROM landing_lines WHERE folder = 'order_items'
 """
 
 
-def _bad_line(fields: Column, schema: T.StructType) -> Column:
-    """Wrong field count, empty first field, or a non-empty number field that does not convert."""
-    bad = (F.size(fields) != F.lit(len(schema.fields))) | (F.get(fields, 0) == F.lit(""))
-    for i, f in enumerate(schema.fields):
-        if isinstance(f.dataType, NUMERIC):
-            raw = F.get(fields, i)
-            bad = bad | ((raw != F.lit("")) & parse_number(raw, f.dataType).isNull())
-    return bad
+def _numeric_checks(fields: Column, folder: Column) -> list[Column]:
+    """One check per (field position, number type): the field is non-empty and does not convert.
+
+    Checks are grouped by position rather than by folder, so each position's
+    conversion appears once in the expression for all folders sharing its type;
+    this keeps the generated code small enough to be compiled.
+    """
+    checks = []
+    width = max(len(schema.fields) for schema in EXPORT_SCHEMAS.values())
+    for i in range(width):
+        by_type: dict[str, tuple[T.DataType, list[str]]] = {}
+        for name, schema in EXPORT_SCHEMAS.items():
+            if i < len(schema.fields) and isinstance(schema.fields[i].dataType, NUMERIC):
+                dtype = schema.fields[i].dataType
+                by_type.setdefault(dtype.simpleString(), (dtype, []))[1].append(name)
+        raw = F.get(fields, i)
+        for dtype, folders in by_type.values():
+            checks.append(folder.isin(folders) & (raw != F.lit("")) & parse_number(raw, dtype).isNull())
+    return checks
 
 
 def classify_lines(landing: DataFrame) -> DataFrame:
     """Adds ``status``: ``blank``, ``good`` or ``bad`` under the line's folder schema.
 
+    A non-blank line is bad when its field count differs from its folder's,
+    its first field is empty, or a non-empty number field does not convert.
     Lines of a folder with no declared schema are ``bad``: they cannot be checked.
     """
-    fields = split_fields(F.col("value"))
-    status = F.when(is_blank(F.col("value")), F.lit("blank"))
-    for folder, schema in EXPORT_SCHEMAS.items():
-        status = status.when(
-            F.col("folder") == F.lit(folder),
-            F.when(_bad_line(fields, schema), F.lit("bad")).otherwise(F.lit("good")),
-        )
-    return landing.withColumn("status", status.otherwise(F.lit("bad")))
+    # Split each line once, in its own projection, and test the fields after.
+    split = landing.withColumn("_fields", split_fields(F.col("value")))
+    fields, folder = F.col("_fields"), F.col("folder")
+    expected = F.create_map(
+        *[x for name, schema in EXPORT_SCHEMAS.items() for x in (F.lit(name), F.lit(len(schema.fields)))]
+    )[folder]
+    bad = (F.size(fields) != expected) | (F.get(fields, 0) == F.lit(""))
+    for check in _numeric_checks(fields, folder):
+        bad = bad | check
+    status = (
+        F.when(is_blank(F.col("value")), F.lit("blank"))
+        .when(expected.isNull() | bad, F.lit("bad"))
+        .otherwise(F.lit("good"))
+    )
+    return split.withColumn("status", status).drop("_fields")
 
 
 def landing_validation_summary(landing: DataFrame) -> DataFrame:
