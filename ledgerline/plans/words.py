@@ -74,8 +74,11 @@ def distinct_words_approx(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     standard error at ``lg_config_k=14``, and exact for small counts, where the
     sketch still holds a list of the hashed values.
     """
+    # The sketch skips empty strings, so every token gets the same one-character
+    # prefix: distinct tokens stay distinct and the empty token is counted too.
+    keyed = F.concat(F.lit("w"), F.col("word"))
     return words(lines).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("long").alias("distinct_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k)).cast("long").alias("distinct_words")
     )
 
 
