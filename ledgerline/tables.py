@@ -54,8 +54,8 @@ ORDER_ITEMS = _schema(
     ("order_item_subtotal", MONEY),
     ("order_item_product_price", MONEY),
 )
-STUDENTS = _schema(("name", T.StringType()), ("gender", T.StringType()), ("age", T.IntegerType()))
 LINES = _schema(("value", T.StringType()))
+EXPORT_LINES = _schema(("folder", T.StringType()), ("file_name", T.StringType()), ("value", T.StringType()))
 
 # Declared field order of each pipe-delimited export folder.
 EXPORT_SCHEMAS: dict[str, T.StructType] = {
@@ -83,9 +83,16 @@ TABLE_FILES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder; ``name`` may be a retail alias such as ``orders``."""
+    """Read one table of a data folder; ``name`` may be a retail alias such as ``orders``.
+
+    The shop's tables are read with their declared schema, which spares the
+    footer reads of schema inference and pins the column types.
+    """
     file_name = TABLE_FILES.get(name, name)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{file_name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{file_name}.parquet"
+    schema = TABLE_SCHEMAS.get(file_name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 _PY_TO_SPARK = {
@@ -127,6 +134,23 @@ class Student:
     age: int | None
 
 
+# Students: name and gender text, age a 32-bit integer, all nullable.
+STUDENTS = schema_from_record(Student, {"age": T.IntegerType()})
+
+# Declared schema of each stored table, by its Parquet table name.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "departments": DEPARTMENTS,
+    "categories": CATEGORIES,
+    "products": PRODUCTS,
+    "customers": CUSTOMERS,
+    "order_headers": ORDERS,
+    "order_items": ORDER_ITEMS,
+    "students": STUDENTS,
+    "log_lines": LINES,
+    "landing_lines": EXPORT_LINES,
+}
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of a data folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
