@@ -80,16 +80,13 @@ ORDER BY rank LIMIT 10
 def customer_product_pairs(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct (customer id, product id) pairs bought; NULL is a value on either side.
 
-    Items are partitioned by order id once: the per-order distinct and the join
-    to the orders both use that partitioning, so the item side is shuffled once.
+    Items carry only their order and product ids into the join with the
+    orders, and the pairs are de-duplicated with a map-side partial aggregate,
+    so a hot customer leaves each task with at most one row per product.
     """
-    per_order = (
-        items.repartition("order_item_order_id")
-        .select("order_item_order_id", F.col("order_item_product_id").alias("product_id"))
-        .distinct()
-    )
+    facts = items.select("order_item_order_id", F.col("order_item_product_id").alias("product_id"))
     owners = _order_owner(orders)
-    joined = per_order.join(owners, per_order["order_item_order_id"] == owners["_owner_order"], "left")
+    joined = facts.join(owners, facts["order_item_order_id"] == owners["_owner_order"], "left")
     return joined.select("customer_id", "product_id").distinct()
 
 
@@ -115,17 +112,17 @@ GROUP BY 1
 def customer_distinct_products_approx(items: DataFrame, orders: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct non-NULL product ids per customer id, from HLL sketches.
 
-    Each order's products become a small sketch (exact list form for a few
-    values) on the map side; sketches, not product ids, are shuffled to the
-    customers and merged there. ``lg_config_k=12`` gives about 1.6% relative
+    Each task builds one sketch per customer (an exact list for a few values)
+    and only sketches are shuffled to be merged, so the shuffle holds one row
+    per customer and task whatever the customer's share of the items. ``lg_config_k=12`` gives about 1.6% relative
     standard error on large counts; small counts are exact.
     """
-    per_order = items.groupBy("order_item_order_id").agg(
+    facts = items.select("order_item_order_id", "order_item_product_id")
+    owners = _order_owner(orders)
+    joined = facts.join(owners, facts["order_item_order_id"] == owners["_owner_order"], "left")
+    merged = joined.groupBy("customer_id").agg(
         F.hll_sketch_agg("order_item_product_id", lg_config_k).alias("sketch")
     )
-    owners = _order_owner(orders)
-    joined = per_order.join(owners, per_order["order_item_order_id"] == owners["_owner_order"], "left")
-    merged = joined.groupBy("customer_id").agg(F.hll_union_agg("sketch").alias("sketch"))
     return merged.select(
         "customer_id",
         F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("long").alias("product_count"),
@@ -135,26 +132,25 @@ def customer_distinct_products_approx(items: DataFrame, orders: DataFrame, lg_co
 def customer_profile(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per customer id in the orders: order count, spend, distinct products and categories.
 
-    Item facts are reduced to (order, product) spend, then to (customer,
-    product) spend, before the product's category is attached; the distinct
-    counts then run over those pairs. Customers with orders but no items get
-    zeros.
+    Item rows take their order's customer in one join and are reduced to
+    (customer, product) spend with a map-side partial aggregate before the
+    product's category is attached; the distinct counts then run over those
+    pairs, so a hot customer contributes at most one row per product. Customers
+    with orders but no items get zeros.
     """
     order_counts = (
         orders.where(F.col("order_customer_id").isNotNull())
         .groupBy(F.col("order_customer_id").alias("customer_id"))
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    per_order_product = (
-        items.repartition("order_item_order_id")
-        .groupBy("order_item_order_id", F.col("order_item_product_id").alias("product_id"))
-        .agg(F.sum("order_item_subtotal").alias("spend"))
-    )
     owners = _order_owner(orders).where(F.col("customer_id").isNotNull())
+    facts = items.select(
+        "order_item_order_id", F.col("order_item_product_id").alias("product_id"), "order_item_subtotal"
+    )
     pairs = (
-        per_order_product.join(owners, per_order_product["order_item_order_id"] == owners["_owner_order"])
+        facts.join(owners, facts["order_item_order_id"] == owners["_owner_order"])
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("spend").alias("spend"))
+        .agg(F.sum("order_item_subtotal").alias("spend"))
     )
     p = products.select(F.col("product_id").alias("_catalogue_product"), F.col("product_category_id"))
     with_category = pairs.join(p, pairs["product_id"] == p["_catalogue_product"], "left")
