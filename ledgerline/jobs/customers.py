@@ -70,3 +70,8 @@ def customer_order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_order_ids_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order ids of each customer as one ascending comma-joined text."""
     return plans.customer_order_ids_concat(read_table(spark, data_dir, "order_headers"))
+
+
+def customer_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, item rows and revenue per customer state."""
+    return plans.customer_state_revenue(*read_tables(spark, data_dir, "order_items", "order_headers", "customers"))

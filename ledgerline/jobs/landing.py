@@ -70,3 +70,8 @@ def department_revenue_from_text(spark: SparkSession, data_dir: str) -> DataFram
 def customer_order_counts_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per customer id text from the orders export."""
     return plans.customer_order_counts_from_text(spark, _landing(spark, data_dir))
+
+
+def landing_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated non-blank lines and their extra copies per export folder."""
+    return plans.landing_repeated_lines(_landing(spark, data_dir))

@@ -40,6 +40,11 @@ def item_subtotal_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.item_subtotal_mismatch(read_table(spark, data_dir, "order_items"))
 
 
+def item_price_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows whose unit price differs from the catalogue price."""
+    return plans.item_price_mismatch(*read_tables(spark, data_dir, "order_items", "products"))
+
+
 def order_items_deduplicated(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse rows loaded twice, write the result as a Parquet table and read it back."""
     target = out_dir or fresh_dir(spark, "order_items_deduplicated")

@@ -275,3 +275,49 @@ SELECT order_customer_id AS customer_id,
        CAST(COUNT(*) AS BIGINT) AS order_count
 FROM order_headers GROUP BY 1
 """
+
+
+def customer_state_revenue(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, item rows and revenue per customer state (NULL: unknown state or customer).
+
+    Items are summed per order first; that aggregate and the orders meet on
+    the order id, and the per-order totals are summed per customer before the
+    customers table is joined, so each join carries one row per order or per
+    customer, never per item.
+    """
+    per_order = items.groupBy("order_item_order_id").agg(
+        F.count(F.lit(1)).alias("item_rows"), F.sum("order_item_subtotal").alias("revenue")
+    )
+    o = orders.select(F.col("order_id"), F.col("order_customer_id"))
+    per_customer = (
+        o.join(per_order, o["order_id"] == per_order["order_item_order_id"], "left")
+        .groupBy("order_customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum("item_rows").alias("item_rows"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    c = customers.select(F.col("customer_id"), F.col("customer_state"))
+    joined = per_customer.join(c, per_customer["order_customer_id"] == c["customer_id"], "left")
+    return joined.groupBy(F.col("customer_state")).agg(
+        F.sum("order_count").cast("long").alias("order_count"),
+        F.coalesce(F.sum("item_rows"), F.lit(0)).cast("long").alias("item_rows"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE).alias("revenue"),
+    )
+
+
+CUSTOMER_STATE_REVENUE_SQL = """
+WITH per_order AS (
+  SELECT order_item_order_id, COUNT(*) AS item_rows, SUM(order_item_subtotal) AS revenue
+  FROM order_items GROUP BY 1
+)
+SELECT c.customer_state,
+       CAST(COUNT(*) AS BIGINT) AS order_count,
+       CAST(COALESCE(SUM(p.item_rows), 0) AS BIGINT) AS item_rows,
+       CAST(COALESCE(SUM(p.revenue), 0) AS DECIMAL(28,2)) AS revenue
+FROM order_headers o
+LEFT JOIN per_order p ON p.order_item_order_id = o.order_id
+LEFT JOIN customers c ON c.customer_id = o.order_customer_id
+GROUP BY c.customer_state
+"""

@@ -265,3 +265,32 @@ CUSTOMER_ORDER_COUNTS_FROM_TEXT_SQL = """
 SELECT string_split(value, '|')[3] AS customer_id, CAST(COUNT(*) AS BIGINT) AS order_count
 FROM landing_lines WHERE folder = 'orders' GROUP BY 1
 """
+
+
+def landing_repeated_lines(landing: DataFrame) -> DataFrame:
+    """Per folder: non-blank lines that occur more than once, and their extra copies.
+
+    A line repeated k times counts once in ``repeated_lines`` and k - 1 times in
+    ``extra_copies`` (the rows a de-duplicating load would drop).
+    """
+    per_line = (
+        landing.where(~is_blank(F.col("value")))
+        .groupBy("folder", "value")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return per_line.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("repeated_lines"),
+        F.sum(F.col("copies") - 1).cast("long").alias("extra_copies"),
+    )
+
+
+LANDING_REPEATED_LINES_SQL = """
+SELECT folder, CAST(COUNT(*) AS BIGINT) AS repeated_lines, CAST(SUM(copies - 1) AS BIGINT) AS extra_copies
+FROM (
+  SELECT folder, value, COUNT(*) AS copies FROM landing_lines
+  WHERE NOT regexp_matches(value, '^[ \t\n\r\f\v]*$')
+  GROUP BY folder, value HAVING COUNT(*) > 1
+)
+GROUP BY folder
+"""

@@ -133,6 +133,40 @@ WHERE order_item_quantity IS NOT NULL AND order_item_product_price IS NOT NULL
 """
 
 
+def item_price_mismatch(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items whose unit price differs from their product's catalogue price.
+
+    Only items of a known product where both prices are present take part;
+    the catalogue is joined map-side when it fits the broadcast threshold.
+    """
+    catalogue = products.select(
+        F.col("product_id").alias("_catalogue_product"), F.col("product_price").alias("catalogue_price")
+    )
+    joined = items.join(catalogue, items["order_item_product_id"] == catalogue["_catalogue_product"])
+    return joined.where(
+        F.col("order_item_product_price").isNotNull()
+        & F.col("catalogue_price").isNotNull()
+        & (F.col("order_item_product_price") != F.col("catalogue_price"))
+    ).select(
+        "order_item_id",
+        "order_item_order_id",
+        "order_item_product_id",
+        "order_item_product_price",
+        "catalogue_price",
+        (F.col("order_item_product_price") - F.col("catalogue_price")).alias("price_difference"),
+    )
+
+
+ITEM_PRICE_MISMATCH_SQL = """
+SELECT i.order_item_id, i.order_item_order_id, i.order_item_product_id, i.order_item_product_price,
+       p.product_price AS catalogue_price,
+       i.order_item_product_price - p.product_price AS price_difference
+FROM order_items i JOIN products p ON i.order_item_product_id = p.product_id
+WHERE i.order_item_product_price IS NOT NULL AND p.product_price IS NOT NULL
+  AND i.order_item_product_price <> p.product_price
+"""
+
+
 def deduplicate_items(items: DataFrame) -> DataFrame:
     """Rows equal in every column (NULLs equal) collapse to one; all else is kept."""
     return items.dropDuplicates()

@@ -68,3 +68,10 @@ def test_concat_across_buckets(spark):
     df = spark.createDataFrame(rows, "k bigint, v bigint")
     got = {r.k: (r.values, r["count"]) for r in concat_sorted_by_key(df, "k", "v", bucket_width=4).collect()}
     assert got == {1: ("1,2,3,9,10,11,17,40", 8), None: ("4,5", 2)}
+
+
+def test_customer_state_revenue(spark, data_dir):
+    df = jobs.customer_state_revenue(spark, data_dir)
+    assert_matches_sql(df, data_dir, plans.CUSTOMER_STATE_REVENUE_SQL)
+    _, total = sql_rows(data_dir, "SELECT COUNT(*) FROM order_headers")
+    assert sum(r.order_count for r in df.collect()) == total[0][0]

@@ -78,3 +78,7 @@ def test_department_revenue_from_text(spark, data_dir):
 def test_customer_order_counts_from_text(spark, data_dir):
     df = jobs.customer_order_counts_from_text(spark, data_dir)
     assert_matches_sql(df, data_dir, plans.CUSTOMER_ORDER_COUNTS_FROM_TEXT_SQL)
+
+
+def test_landing_repeated_lines(spark, data_dir):
+    assert_matches_sql(jobs.landing_repeated_lines(spark, data_dir), data_dir, plans.LANDING_REPEATED_LINES_SQL)

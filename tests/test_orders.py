@@ -96,3 +96,7 @@ def test_orders_first_rows(spark, data_dir):
     assert len(got) == 10 and len(set(got)) == 10
     _, everything = sql_rows(data_dir, "SELECT * FROM order_headers")
     assert set(got) <= set(everything)
+
+
+def test_item_price_mismatch(spark, data_dir):
+    assert_matches_sql(jobs.item_price_mismatch(spark, data_dir), data_dir, plans.ITEM_PRICE_MISMATCH_SQL)
