@@ -1,4 +1,3 @@
-import duckdb
 
 from ledgerline.jobs import orders as jobs
 from ledgerline.plans import orders as plans
