@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import customers as plans
-from ledgerline.session import fresh_dir
+from ledgerline.session import checkpointed, fresh_dir
 from ledgerline.sinks.files import write_key_value_text
 from ledgerline.tables import read_table, read_tables
 
@@ -52,7 +52,7 @@ def order_customer_listing(spark: SparkSession, data_dir: str, out_dir: str | No
     written from that copy and the copy is returned, so the join and sort run once.
     """
     listing = plans.order_customer_listing(*read_tables(spark, data_dir, "order_headers", "customers"))
-    saved = listing.checkpoint(eager=True)
+    saved = checkpointed(listing)
     write_key_value_text(saved, "order_id", ["customer_id", "customer_name"], out_dir or fresh_dir(spark, "order_listing"))
     return saved
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import words as plans
-from ledgerline.session import fresh_dir
+from ledgerline.session import checkpointed, fresh_dir
 from ledgerline.sinks.files import count_lines, write_text_lines
 from ledgerline.tables import read_table
 
@@ -16,7 +16,7 @@ def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     The counts are checkpointed once to the shared folder; the text lines are
     written from that copy, which is also what the job returns.
     """
-    counts = plans.word_count(read_table(spark, data_dir, "log_lines")).checkpoint(eager=True)
+    counts = checkpointed(plans.word_count(read_table(spark, data_dir, "log_lines")))
     write_text_lines(counts, count_lines(counts), out_dir or fresh_dir(spark, "word_count"))
     return counts
 

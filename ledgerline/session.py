@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a caller may pass to SparkSession.builder for these jobs. Adaptive
 # execution re-plans joins and coalesces small shuffle partitions at run time,
@@ -45,3 +45,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared folder, unique per call."""
     return f"{shared_dir(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    The copy cuts the lineage: later actions read the saved files instead of
+    recomputing joins and sorts, and a lost executor costs a re-read, not a rerun.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
