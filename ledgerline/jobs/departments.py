@@ -47,3 +47,10 @@ def monthly_department_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.monthly_department_revenue(
         *read_tables(spark, data_dir, "order_items", "order_headers", "products", "categories", "departments")
     )
+
+
+def department_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per department and order day with a running total per department."""
+    return plans.department_daily_revenue(
+        *read_tables(spark, data_dir, "order_items", "order_headers", "products", "categories", "departments")
+    )

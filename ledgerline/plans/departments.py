@@ -16,7 +16,7 @@ both and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import order_day, order_day_duckdb
@@ -262,3 +262,54 @@ LEFT JOIN categories c ON p.product_category_id = c.category_id
 LEFT JOIN departments d ON c.category_department_id = d.department_id
 GROUP BY 1, 2
 """
+
+
+def department_daily_revenue(
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    departments: DataFrame,
+) -> DataFrame:
+    """Revenue per department id and order day, with each department's running total.
+
+    Items are summed per (department, day) first, so the running-total window
+    only sees one row per department and day: its partitions are bounded by the
+    calendar, not by the number of items. Rows with a NULL day or department are
+    kept; the running total orders NULL days first.
+    """
+    facts = with_lineage(
+        items.select("order_item_order_id", "order_item_product_id", "order_item_subtotal"),
+        "order_item_product_id",
+        products,
+        categories,
+        departments,
+    ).select("order_item_order_id", "department_id", "order_item_subtotal")
+    days = orders.select(F.col("order_id"), order_day("order_date").alias("order_day"))
+    daily = (
+        facts.join(days, facts["order_item_order_id"] == days["order_id"], "left")
+        .groupBy("department_id", "order_day")
+        .agg(F.sum("order_item_subtotal").cast(REVENUE).alias("revenue"))
+    )
+    running = Window.partitionBy("department_id").orderBy(F.col("order_day").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return daily.withColumn("running_revenue", F.sum("revenue").over(running).cast(REVENUE))
+
+
+DEPARTMENT_DAILY_REVENUE_SQL = f"""
+WITH daily AS (
+  SELECT d.department_id, {order_day_duckdb('o.order_date')} AS order_day,
+         CAST(SUM(oi.order_item_subtotal) AS DECIMAL(28,2)) AS revenue
+  FROM order_items oi
+  LEFT JOIN order_headers o ON oi.order_item_order_id = o.order_id
+  LEFT JOIN products p ON oi.order_item_product_id = p.product_id
+  LEFT JOIN categories c ON p.product_category_id = c.category_id
+  LEFT JOIN departments d ON c.category_department_id = d.department_id
+  GROUP BY 1, 2
+)
+SELECT department_id, order_day, revenue,
+       CAST(SUM(revenue) OVER (PARTITION BY department_id ORDER BY order_day NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS running_revenue
+FROM daily
+"""

@@ -37,3 +37,8 @@ def test_top_products_by_revenue(spark, data_dir):
 def test_monthly_department_revenue(spark, data_dir):
     df = jobs.monthly_department_revenue(spark, data_dir)
     assert_matches_sql(df, data_dir, plans.MONTHLY_DEPARTMENT_REVENUE_SQL)
+
+
+def test_department_daily_revenue(spark, data_dir):
+    df = jobs.department_daily_revenue(spark, data_dir)
+    assert_matches_sql(df, data_dir, plans.DEPARTMENT_DAILY_REVENUE_SQL)

@@ -82,3 +82,20 @@ def test_customer_order_counts_from_text(spark, data_dir):
 
 def test_landing_repeated_lines(spark, data_dir):
     assert_matches_sql(jobs.landing_repeated_lines(spark, data_dir), data_dir, plans.LANDING_REPEATED_LINES_SQL)
+
+
+def test_strict_parsing_fails_on_bad_ids(spark, data_dir):
+    from ledgerline.tables import read_table
+
+    landing = read_table(spark, data_dir, "landing_lines")
+    with pytest.raises(Exception, match="unconvertible"):
+        plans.order_lines_parse(landing, strict=True).collect()
+    with pytest.raises(Exception, match="unconvertible"):
+        plans.order_item_lines_parse(landing, strict=True).collect()
+
+
+def test_strict_parsing_accepts_clean_lines(spark):
+    lines = spark.createDataFrame([("1|2014-02-22 00:00:00|7|COMPLETE",), ("2||| ",), ("",)], "value string")
+    landing = lines.selectExpr("'orders' AS folder", "'part-0' AS file_name", "value")
+    got = [tuple(r) for r in plans.order_lines_parse(landing, strict=True).collect()]
+    assert got == [(1, "2014-02-22 00:00:00", 7, "COMPLETE"), (2, "", None, " "), (None, None, None, None)]
