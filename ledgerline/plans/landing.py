@@ -38,14 +38,17 @@ def parse_folder(landing: DataFrame, folder: str, strict: bool = False, drop_bla
 
 
 def order_lines_parse(landing: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed orders from every line of the orders folder; ids NULL (or an error) when malformed."""
     return parse_delimited(folder_lines(landing, "orders"), ORDERS, strict=strict)
 
 
 def order_item_lines_parse(landing: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed order items from every line of the order_items folder; bad numbers NULL (or an error)."""
     return parse_delimited(folder_lines(landing, "order_items"), ORDER_ITEMS, strict=strict)
 
 
 def category_lines_parse(landing: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed categories from every line of the categories folder; a ``|`` in a name cuts it short."""
     return parse_delimited(folder_lines(landing, "categories"), CATEGORIES, strict=strict)
 
 
@@ -62,6 +65,7 @@ def _duck_field(i: int, dtype: T.DataType) -> str:
 
 
 def _duck_parse_sql(folder: str, schema: T.StructType) -> str:
+    """DuckDB statement parsing one folder's lines by position, for reference queries."""
     cols = ", ".join(f"{_duck_field(i, f.dataType)} AS {f.name}" for i, f in enumerate(schema.fields))
     return f"SELECT {cols} FROM landing_lines WHERE folder = '{folder}'"
 
@@ -154,6 +158,7 @@ def landing_quarantine(landing: DataFrame) -> DataFrame:
 
 
 def _duck_bad(folder: str) -> str:
+    """DuckDB condition for a bad line of ``folder``, for reference queries."""
     schema = EXPORT_SCHEMAS[folder]
     parts = [f"len(string_split(value, '|')) <> {len(schema.fields)}", "string_split(value, '|')[1] = ''"]
     for i, f in enumerate(schema.fields):
