@@ -11,13 +11,15 @@ from ledgerline.operators.udf import map_rows
 from ledgerline.operators.views import register_views, run_sql
 from ledgerline.tables import read_table
 
-# View name of each retail table -> its Parquet table name.
+# View name of each retail table -> its Parquet table name. The orders table is
+# registered under both its retail name and its stored name.
 RETAIL_VIEWS = {
     "departments": "departments",
     "categories": "categories",
     "products": "products",
     "customers": "customers",
     "orders": "order_headers",
+    "order_headers": "order_headers",
     "order_items": "order_items",
 }
 
@@ -36,7 +38,7 @@ STATUS_REVENUE_DUCKDB_SQL = STATUS_REVENUE_SQL.replace("FROM orders o", "FROM or
 
 
 def register_retail_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the six retail tables as temp views under their retail names."""
+    """Register the six retail tables as temp views under their names."""
     return register_views({view: read_table(spark, data_dir, table) for view, table in RETAIL_VIEWS.items()})
 
 

@@ -30,3 +30,8 @@ def test_map_rows_shapes(spark):
 
     got = [tuple(r) for r in map_rows(df, fn, "a bigint, b_plus bigint").orderBy("a").collect()]
     assert got == [(1, None), (2, 6)]
+
+
+def test_orders_under_both_names(spark, data_dir):
+    df = jobs.sql_over_views(spark, data_dir, "SELECT (SELECT COUNT(*) FROM orders) - (SELECT COUNT(*) FROM order_headers) AS d")
+    assert df.collect()[0].d == 0
