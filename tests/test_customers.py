@@ -75,3 +75,17 @@ def test_customer_state_revenue(spark, data_dir):
     assert_matches_sql(df, data_dir, plans.CUSTOMER_STATE_REVENUE_SQL)
     _, total = sql_rows(data_dir, "SELECT COUNT(*) FROM order_headers")
     assert sum(r.order_count for r in df.collect()) == total[0][0]
+
+
+def test_order_listing_text_lines(spark, data_dir, tmp_path):
+    import os
+
+    out = str(tmp_path / "listing")
+    df = jobs.order_customer_listing(spark, data_dir, out)
+    text = "".join(
+        open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out)) if f.startswith("part")
+    )
+    lines = text.split("\n")[:-1]
+    assert len(lines) == df.count()
+    first = {line.split("\t", 1)[0] for line in lines}
+    assert first == {str(r.order_id) for r in df.collect()}
