@@ -32,8 +32,18 @@ def _prepared(df: DataFrame, single_file: bool) -> DataFrame:
     return df.coalesce(1) if single_file else df
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
-    _prepared(df, single_file).write.mode(mode).parquet(path)
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    single_file: bool = False,
+    partition_by: list[str] | None = None,
+) -> str:
+    """Parquet files; ``partition_by`` writes one sub-folder per value of those columns."""
+    writer = _prepared(df, single_file).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
