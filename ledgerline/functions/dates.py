@@ -4,7 +4,8 @@ The export writes dates as ``yyyy-MM-dd HH:mm:ss`` but also with a trailing
 fraction, as a bare date, unpadded (``2022-3-4 5:6:7``), with impossible days
 (``02-30``) and as junk. The rule: after surrounding white space, a 4-digit year,
 month and day of one or two digits separated by ``-``, optionally one space and a
-valid ``hour:minute:second`` time with an optional fraction. Anything else, and
+valid ``hour:minute:second`` time with an optional fraction. Years run from
+0001 to 9999. Anything else, and
 any impossible calendar day, reads as NULL.
 
 The check is one regular expression and a date cast, both native Spark
@@ -17,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Group 1 captures the date part; the time part is validated but dropped.
+# Group 1 captures the date part; the time part is validated but dropped. The
+# year is four digits from 0001 (there is no year zero).
 ORDER_DATE_PATTERN = (
-    r"^\s*(\d{4}-\d{1,2}-\d{1,2})"
+    r"^\s*((?:[1-9]\d{3}|0[1-9]\d{2}|00[1-9]\d|000[1-9])-\d{1,2}-\d{1,2})"
     r"(?: (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d(?:\.\d+)?)?\s*$"
 )
 
