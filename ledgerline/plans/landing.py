@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.numbers import INTEGER_TEXT, MONEY_TEXT, parse_number
 from ledgerline.functions.text import legacy_field, split_fields
 from ledgerline.operators.views import register_views
-from ledgerline.sources.delimited import parse_delimited, raw_text_fields
+from ledgerline.sources.delimited import parse_delimited, text_schema
 from ledgerline.sources.text import folder_lines
 from ledgerline.tables import CATEGORIES, EXPORT_SCHEMAS, ORDER_ITEMS, ORDERS
 
@@ -251,15 +251,17 @@ ORDER BY d.department_id NULLS FIRST
 """
 
 
+# Record of an orders export line with every field kept as text.
+RAW_ORDER_RECORD = text_schema(["order_id", "order_date", "customer_id", "order_status"])
+
+
 def customer_order_counts_from_text(spark: SparkSession, landing: DataFrame, view: str = "raw_orders") -> DataFrame:
     """Orders per customer id text, counted from the orders export with every field as text.
 
     The lines take a declared record of four text fields (no trimming, empty
     stays empty) and are queried through the SQL view ``view``.
     """
-    records = raw_text_fields(folder_lines(landing, "orders"), 4).toDF(
-        "order_id", "order_date", "customer_id", "order_status"
-    )
+    records = parse_delimited(folder_lines(landing, "orders"), RAW_ORDER_RECORD)
     register_views({view: records})
     return spark.sql(
         f"SELECT customer_id, COUNT(*) AS order_count FROM {view} GROUP BY customer_id"
