@@ -53,7 +53,8 @@ def order_customer_listing(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     listing = plans.order_customer_listing(*read_tables(spark, data_dir, "order_headers", "customers"))
     saved = checkpointed(listing)
-    write_key_value_text(saved, "order_id", ["customer_id", "customer_name"], out_dir or fresh_dir(spark, "order_listing"))
+    target = out_dir or fresh_dir(spark, "order_listing")
+    write_key_value_text(saved, "order_id", ["customer_id", "customer_name"], target)
     return saved
 
 

@@ -15,7 +15,11 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completed_orders_csv_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "errorifexists", single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    mode: str = "errorifexists",
+    single_file: bool = False,
 ) -> DataFrame:
     """Completed orders plus the marker 1 as headerless CSV; returns the files read back."""
     target = out_dir or fresh_dir(spark, "completed_orders_csv")

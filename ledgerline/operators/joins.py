@@ -35,7 +35,9 @@ def with_lineage(
     it (a pre-joined dimension chain would be estimated as the product of its
     inputs and never broadcast).
     """
-    p = products.select(F.col("product_id").alias("_lineage_product"), F.col("product_category_id").alias("_lineage_category"))
+    p = products.select(
+        F.col("product_id").alias("_lineage_product"), F.col("product_category_id").alias("_lineage_category")
+    )
     c = categories.select(F.col("category_id"), F.col("category_department_id").alias("_lineage_department"))
     out = facts.join(p, facts[product_col] == p["_lineage_product"], "left").join(
         c, F.col("_lineage_category") == c["category_id"], "left"

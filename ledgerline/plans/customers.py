@@ -114,8 +114,9 @@ def customer_distinct_products_approx(items: DataFrame, orders: DataFrame, lg_co
 
     Each task builds one sketch per customer (an exact list for a few values)
     and only sketches are shuffled to be merged, so the shuffle holds one row
-    per customer and task whatever the customer's share of the items. ``lg_config_k=12`` gives about 1.6% relative
-    standard error on large counts; small counts are exact.
+    per customer and task whatever the customer's share of the items.
+    ``lg_config_k=12`` gives about 1.6% relative standard error on large
+    counts; small counts are exact.
     """
     facts = items.select("order_item_order_id", "order_item_product_id")
     owners = _order_owner(orders)
