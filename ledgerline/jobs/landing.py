@@ -23,19 +23,19 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
-def order_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order rows from the orders export lines, leniently."""
-    return plans.order_lines_parse(_landing(spark, data_dir))
+def order_lines_parse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed order rows from the orders export lines; ``strict`` fails on the first unconvertible number."""
+    return plans.order_lines_parse(_landing(spark, data_dir), strict=strict)
 
 
-def order_item_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed item rows from the order_items export lines, leniently."""
-    return plans.order_item_lines_parse(_landing(spark, data_dir))
+def order_item_lines_parse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed item rows from the order_items export lines; ``strict`` fails on the first unconvertible number."""
+    return plans.order_item_lines_parse(_landing(spark, data_dir), strict=strict)
 
 
-def category_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed category rows from the categories export lines, leniently."""
-    return plans.category_lines_parse(_landing(spark, data_dir))
+def category_lines_parse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed category rows from the categories export lines; ``strict`` fails on the first unconvertible number."""
+    return plans.category_lines_parse(_landing(spark, data_dir), strict=strict)
 
 
 def legacy_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
