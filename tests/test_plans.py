@@ -61,3 +61,42 @@ def test_user_function_runs_in_arrow_batches(spark, small_dir):
 
     text = plan_text(views.map_rows_user_function(spark, small_dir))
     assert "MapInArrow" in text
+
+
+def test_hot_customer_partition_is_split(spark):
+    """One made-up customer holds a third of the orders; the listing join splits its partition."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans import customers
+
+    n = 60000
+    orders = spark.range(n).select(
+        F.col("id").alias("order_id"),
+        F.lit("2022-01-01").alias("order_date"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 5000 + 2).cast("long").alias("order_customer_id"),
+        F.lit("COMPLETE").alias("order_status"),
+    )
+    people = spark.range(1, 5003).select(
+        F.col("id").alias("customer_id"), F.concat(F.lit("n"), F.col("id").cast("string")).alias("customer_fname")
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        listing = customers.order_customer_listing(orders, people)
+        rows = listing.collect()
+        assert len(rows) == n
+        assert rows[0].order_id == n - 1
+        assert "SortMergeJoin(skew=true)" in plan_text(listing, "simple")
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
