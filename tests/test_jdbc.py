@@ -72,3 +72,26 @@ def test_writes_and_bulk_load(spark, data_dir, monkeypatch):
     written.clear()
     write_jdbc(read_table(spark, data_dir, "departments"), URL, "departments_copy", PROPS)
     assert written[0][:2] == ("departments_copy", "errorifexists")
+
+
+def test_database_jobs_use_their_ranges(spark, data_dir):
+    from ledgerline.jobs import database
+
+    orders = read_table(spark, data_dir, "order_headers")
+    fake = FakeSession(orders)
+    df = database.orders_key_range_read(fake, URL, PROPS)
+    (_, table, kwargs), = fake.read.calls
+    assert table == "orders" and (kwargs["lowerBound"], kwargs["upperBound"]) == (1, 68884)
+    assert df.columns == ["customer_id", "order_id"]
+    ids = [r.order_id for r in df.collect()]
+    assert all(1 <= i <= 68883 for i in ids)
+    assert len(ids) == orders.where(F.col("order_id").between(1, 68883)).count()
+
+    fake = FakeSession(read_table(spark, data_dir, "customers"))
+    assert database.customers_key_range_read(fake, URL, PROPS, slices=4).columns == ["customer_id", "customer_fname"]
+    assert fake.read.calls[0][2]["numPartitions"] == 4
+
+    fake = FakeSession(read_table(spark, data_dir, "order_items"))
+    items = database.order_items_key_range_read(fake, URL, PROPS)
+    assert items.columns[-1] == "order_item_subtotal"
+    assert fake.read.calls[0][2]["upperBound"] == 172199
