@@ -17,7 +17,7 @@ def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     written from that copy, which is also what the job returns.
     """
     counts = checkpointed(plans.word_count(read_table(spark, data_dir, "log_lines")))
-    write_text_lines(counts, count_lines(counts), out_dir or fresh_dir(spark, "word_count"))
+    write_text_lines(counts, count_lines(), out_dir or fresh_dir(spark, "word_count"))
     return counts
 
 

@@ -16,7 +16,7 @@ both and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import order_day, order_day_duckdb
@@ -36,7 +36,7 @@ def revenue_per_product(items: DataFrame) -> DataFrame:
     )
 
 
-def _round_revenue(col) -> F.Column:
+def _round_revenue(col: Column) -> Column:
     # round() on a decimal rounds half up, away from zero, on the exact value.
     return F.round(col, 1).cast(ROUNDED_REVENUE)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Marker written for NULL in CSV, so that NULL and empty text stay apart.
@@ -69,13 +69,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     return path
 
 
-def write_text_lines(df: DataFrame, line: F.Column, path: str, mode: str = "errorifexists", single_file: bool = False) -> str:
+def write_text_lines(
+    df: DataFrame, line: Column, path: str, mode: str = "errorifexists", single_file: bool = False
+) -> str:
     """One text line per row, rendered by the string expression ``line``."""
     _prepared(df.select(line.alias("value")), single_file).write.mode(mode).text(path)
     return path
 
 
-def count_lines(df: DataFrame, word_col: str = "word", count_col: str = "count") -> F.Column:
+def count_lines(word_col: str = "word", count_col: str = "count") -> Column:
     """``word, count`` rendering of a word-count row."""
     return F.format_string("%s, %d", F.col(word_col), F.col(count_col))
 
