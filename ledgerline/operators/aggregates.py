@@ -56,7 +56,7 @@ def concat_sorted_by_key(
     text_col: str = "values",
     count_col: str = "count",
 ) -> DataFrame:
-    """Per key, all integer ``value``s in ascending order joined by ``sep``, and their count.
+    """Per key, all non-NULL integer ``value``s in ascending order joined by ``sep``, and their count.
 
     A hot key may hold millions of values, so no single group sorts them all.
     Values are first grouped by ``(key, value // bucket_width)``: each such group
@@ -67,7 +67,8 @@ def concat_sorted_by_key(
     bucket = F.floor(F.col(value) / F.lit(bucket_width)).alias("_bucket")
     # Sort the numbers before turning them into text: text would sort 10 before 9.
     pieces = (
-        df.select(F.col(key), F.col(value), bucket)
+        df.where(F.col(value).isNotNull())
+        .select(F.col(key), F.col(value), bucket)
         .groupBy(key, "_bucket")
         .agg(F.sort_array(F.collect_list(F.col(value))).alias("_vals"))
         .select(
