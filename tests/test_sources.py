@@ -38,3 +38,23 @@ def test_inferred_types(spark, tmp_path):
     assert [f.dataType.simpleString() for f in df.schema] == ["int", "int", "string", "double"]
     assert sorted(tuple(r) for r in df.collect()) == [(301, 1, '"Ball" XL', 45.86), (302, None, "Bat", 110.11)]
     assert read_delimited_inferred(spark, str(tmp_path / "q")).schema[0].dataType.simpleString() == "string"
+
+
+def test_reports_run_on_export_folders(spark, tmp_path):
+    from ledgerline.plans import landing
+    from ledgerline.tables import EXPORT_SCHEMAS
+
+    root = str(tmp_path / "export")
+    # made-up export folders, one department and its chain, with a blank line and a bad line
+    _write(f"{root}/departments", "part-00000", "2|Fitness\n")
+    _write(f"{root}/categories", "part-00000", "1|2|Soccer\n")
+    _write(f"{root}/products", "part-00000", "101|1|Ball|10.00\n")
+    _write(f"{root}/orders", "part-00000", "1|2014-02-22|7|COMPLETE\n")
+    _write(f"{root}/order_items", "part-00000", "1|1|101|2|20.00|10.00\n\n")
+    _write(f"{root}/order_items", "part-00001", "2|1|999|1|x|5.00\n")
+    lines = read_export_root(spark, root, list(EXPORT_SCHEMAS))
+    summary = {r.folder: (r.lines, r.blank_lines, r.good_lines, r.bad_lines)
+               for r in landing.landing_validation_summary(lines).collect()}
+    assert summary["order_items"] == (3, 1, 1, 1)
+    revenue = [tuple(r) for r in landing.department_revenue_from_text(spark, lines).collect()]
+    assert [(d, str(v)) for d, v in revenue] == [(None, "None"), (2, "20.0")]
