@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings a caller may pass to SparkSession.builder for these jobs. Adaptive
 # execution re-plans joins with real sizes, coalesces small shuffle partitions
-# and splits skewed join partitions (hot products and customers); the RocksDB
-# state store keeps large stream state (one row per distinct word) off the heap.
+# and splits skewed join partitions (hot products and customers). When every
+# partition of a shuffled join's build side is under 64 MB it hashes instead of
+# sorting both sides (the item-to-order joins). The RocksDB state store keeps
+# large stream state (one row per distinct word) off the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
