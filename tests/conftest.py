@@ -38,8 +38,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from ledgerline.session import RECOMMENDED_CONF
+
+    builder = SparkSession.builder
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
     session = (
-        SparkSession.builder.master("local[4]")
+        builder.master("local[4]")
         .appName("ledgerline-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")

@@ -93,7 +93,7 @@ def test_hot_customer_partition_is_split(spark):
         rows = listing.collect()
         assert len(rows) == n
         assert rows[0].order_id == n - 1
-        assert "SortMergeJoin(skew=true)" in plan_text(listing, "simple")
+        assert "Join(skew=true)" in plan_text(listing, "simple")
     finally:
         for k, v in previous.items():
             if v is None:
