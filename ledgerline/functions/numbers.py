@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 MONEY_TEXT = r"^\s*([+-]?\d+(?:\.\d{0,2})?)\s*$"
+BLANK_TEXT = r"^\s*$"
 
 
 def number_pattern(dtype: T.DataType) -> str:
@@ -32,7 +33,7 @@ def parse_number(col: Column, dtype: T.DataType, strict: bool = False, label: st
     value = F.when(col.rlike(number_pattern(dtype)), col.try_cast(dtype))
     if not strict:
         return value
-    unconvertible = value.isNull() & col.isNotNull() & (F.trim(col) != F.lit(""))
+    unconvertible = value.isNull() & col.isNotNull() & ~col.rlike(BLANK_TEXT)
     return F.when(
         unconvertible,
         F.raise_error(F.concat(F.lit(f"unconvertible {label}: '"), col, F.lit("'"))),

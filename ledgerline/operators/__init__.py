@@ -1,7 +1,7 @@
 """Relational building blocks shared by the reports."""
 
 from ledgerline.operators.aggregates import concat_sorted_by_key, global_stats, ranked_top
-from ledgerline.operators.joins import order_customers, with_lineage, with_order
+from ledgerline.operators.joins import with_lineage, with_order
 from ledgerline.operators.udf import map_rows
 from ledgerline.operators.views import register_views, run_sql
 
@@ -9,7 +9,6 @@ __all__ = [
     "concat_sorted_by_key",
     "global_stats",
     "ranked_top",
-    "order_customers",
     "with_lineage",
     "with_order",
     "map_rows",

@@ -48,11 +48,6 @@ def with_lineage(
     return out.drop("_lineage_product", "_lineage_category", "_lineage_department")
 
 
-def order_customers(orders: DataFrame) -> DataFrame:
-    """The two columns of the orders table that item reports need."""
-    return orders.select(F.col("order_id"), F.col("order_customer_id"))
-
-
 def with_order(facts: DataFrame, order_col: str, orders: DataFrame, columns: list[str]) -> DataFrame:
     """Attach ``columns`` of each fact's order; NULL when the order does not exist."""
     o = orders.select("order_id", *columns)

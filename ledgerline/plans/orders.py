@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import order_day, order_day_duckdb, register_date_function
-from ledgerline.operators.joins import with_lineage
+from ledgerline.operators.joins import with_lineage, with_order
 
 REVENUE = "decimal(28,2)"
 ORDER_DAY_DUCK = order_day_duckdb("order_date")
@@ -187,10 +187,7 @@ def denormalize_items(
     The orders join is the only shuffle; it runs on the narrow item rows, and
     the catalogue columns are attached afterwards, map side.
     """
-    o = orders.select(
-        F.col("order_id").alias("_order_id"), F.col("order_customer_id"), F.col("order_status")
-    )
-    with_orders = items.join(o, items["order_item_order_id"] == o["_order_id"], "left").drop("_order_id")
+    with_orders = with_order(items, "order_item_order_id", orders, ["order_customer_id", "order_status"])
     enriched = with_lineage(
         with_orders, "order_item_product_id", products, categories, departments, with_name=True
     )
