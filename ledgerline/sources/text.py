@@ -26,7 +26,7 @@ def read_export_folder(spark: SparkSession, root: str, folder: str) -> DataFrame
     raw = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{folder}")
     return raw.select(
         F.lit(folder).alias("folder"),
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("value"),
     )
 
