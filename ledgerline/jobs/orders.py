@@ -82,3 +82,8 @@ def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten orders in whatever order they come."""
     return plans.first_rows(read_table(spark, data_dir, "order_headers"))
+
+
+def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders dated earlier than an order with a smaller id, and by how many days."""
+    return plans.late_orders(read_table(spark, data_dir, "order_headers"))

@@ -8,7 +8,7 @@ reduced by the map-side partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import order_day, order_day_duckdb, register_date_function
@@ -287,6 +287,51 @@ def order_value_quantiles(
     )
 
 
+def late_orders(orders: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+    """Orders whose day is earlier than the latest day of any order with a smaller id.
+
+    Exports mostly number orders in date order; a late order arrives with an
+    older day. The running maximum over all smaller ids is computed without a
+    global window: ids are cut into ranges of ``bucket_width``, a window runs
+    inside each range (at most ``bucket_width`` orders), and each range gets the
+    maximum of all earlier ranges from a prefix maximum over one summary row per
+    range. Orders without a valid day are neither late nor counted as latest.
+    """
+    days = orders.where(F.col("order_id").isNotNull()).select(
+        "order_id", order_day("order_date").alias("order_day"), F.floor(F.col("order_id") / bucket_width).alias("_range")
+    )
+    earlier_in_range = Window.partitionBy("_range").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = days.withColumn("_range_before", F.max("order_day").over(earlier_in_range))
+    ranges = days.groupBy("_range").agg(F.max("order_day").alias("_range_max"))
+    # One row per id range: a window over them all is bounded by the number of ranges.
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = ranges.select("_range", F.max("_range_max").over(earlier_ranges).alias("_ranges_before"))
+    joined = within.join(prefix, "_range")
+    latest = F.greatest(F.col("_range_before"), F.col("_ranges_before"))
+    return (
+        joined.select("order_id", "order_day", latest.alias("latest_earlier_day"))
+        .where(F.col("order_day") < F.col("latest_earlier_day"))
+        .select(
+            "order_id",
+            "order_day",
+            "latest_earlier_day",
+            F.datediff("latest_earlier_day", "order_day").alias("days_late"),
+        )
+    )
+
+
+LATE_ORDERS_SQL = f"""
+SELECT order_id, order_day, latest_earlier_day,
+       CAST(datediff('day', order_day, latest_earlier_day) AS INTEGER) AS days_late
+FROM (
+  SELECT order_id, order_day,
+         MAX(order_day) OVER (ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_day
+  FROM (SELECT order_id, {ORDER_DAY_DUCK} AS order_day FROM order_headers WHERE order_id IS NOT NULL)
+)
+WHERE order_day < latest_earlier_day
+"""
+
+
 def first_rows(orders: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of the table, whichever come first; no order is implied."""
     return orders.limit(n)

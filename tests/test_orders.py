@@ -99,3 +99,17 @@ def test_orders_first_rows(spark, data_dir):
 
 def test_item_price_mismatch(spark, data_dir):
     assert_matches_sql(jobs.item_price_mismatch(spark, data_dir), data_dir, plans.ITEM_PRICE_MISMATCH_SQL)
+
+
+def test_late_orders(spark, data_dir):
+    assert_matches_sql(jobs.late_orders(spark, data_dir), data_dir, plans.LATE_ORDERS_SQL)
+
+
+def test_late_orders_across_ranges(spark):
+    # made-up orders: ranges of width 4, a late order at the start of a range, invalid dates
+    rows = [(1, "2022-01-05"), (2, "2022-01-03"), (3, None), (5, "2022-01-09"), (8, "junk"),
+            (9, "2022-01-02"), (10, "2022-01-10"), (17, "2022-01-08"), (18, "2022-01-11")]
+    df = spark.createDataFrame([(i, d, 1, "COMPLETE") for i, d in rows],
+                               "order_id bigint, order_date string, order_customer_id bigint, order_status string")
+    got = sorted((r.order_id, r.days_late) for r in plans.late_orders(df, bucket_width=4).collect())
+    assert got == [(2, 2), (9, 7), (17, 2)]
