@@ -76,3 +76,8 @@ def customer_order_ids_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, item rows and revenue per customer state."""
     return plans.customer_state_revenue(*read_tables(spark, data_dir, "order_items", "order_headers", "customers"))
+
+
+def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with two or more orders, their spend and share of all revenue."""
+    return plans.repeat_customers(*read_tables(spark, data_dir, "order_headers", "order_items"))

@@ -322,3 +322,42 @@ LEFT JOIN per_order p ON p.order_item_order_id = o.order_id
 LEFT JOIN customers c ON c.customer_id = o.order_customer_id
 GROUP BY c.customer_state
 """
+
+
+def repeat_customers(orders: DataFrame, items: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Customers with at least ``min_orders`` orders: order count, spend and share of all revenue.
+
+    The share divides by the total of all item subtotals, taken as a scalar
+    subquery (one partial sum per task, merged once), not a join.
+    """
+    counts = (
+        orders.where(F.col("order_customer_id").isNotNull())
+        .groupBy(F.col("order_customer_id").alias("customer_id"))
+        .agg(F.count(F.lit(1)).alias("order_count"))
+        .where(F.col("order_count") >= min_orders)
+    )
+    spend = _spend_per_customer(items, orders).where(F.col("customer_id").isNotNull())
+    total = items.select(F.sum("order_item_subtotal")).scalar()
+    return counts.join(spend, "customer_id", "left").select(
+        "customer_id",
+        "order_count",
+        F.coalesce(F.col("total_spend"), F.lit(0)).cast(REVENUE).alias("total_spend"),
+        (F.coalesce(F.col("total_spend"), F.lit(0)).cast("double") / total.cast("double")).alias("revenue_share"),
+    )
+
+
+REPEAT_CUSTOMERS_SQL = """
+WITH counts AS (
+  SELECT order_customer_id AS customer_id, COUNT(*) AS order_count
+  FROM order_headers WHERE order_customer_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2
+), spend AS (
+  SELECT o.order_customer_id AS customer_id, SUM(i.order_item_subtotal) AS total_spend
+  FROM order_items i JOIN order_headers o ON i.order_item_order_id = o.order_id
+  WHERE o.order_customer_id IS NOT NULL GROUP BY 1
+)
+SELECT c.customer_id, CAST(c.order_count AS BIGINT) AS order_count,
+       CAST(COALESCE(s.total_spend, 0) AS DECIMAL(28,2)) AS total_spend,
+       CAST(COALESCE(s.total_spend, 0) AS DOUBLE) / CAST((SELECT SUM(order_item_subtotal) FROM order_items) AS DOUBLE)
+         AS revenue_share
+FROM counts c LEFT JOIN spend s ON s.customer_id = c.customer_id
+"""

@@ -89,3 +89,9 @@ def test_order_listing_text_lines(spark, data_dir, tmp_path):
     assert len(lines) == df.count()
     first = {line.split("\t", 1)[0] for line in lines}
     assert first == {str(r.order_id) for r in df.collect()}
+
+
+def test_repeat_customers(spark, data_dir):
+    df = jobs.repeat_customers(spark, data_dir)
+    assert_matches_sql(df, data_dir, plans.REPEAT_CUSTOMERS_SQL)
+    assert all(r.order_count >= 2 for r in df.collect())
