@@ -2,7 +2,8 @@
 
 Revenue follows the chain item -> product -> category -> department; a NULL or
 unknown link anywhere sends the item to the NULL group. The item rows meet each
-catalogue table in its own join. The catalogue does not grow with the orders,
+catalogue table in its own join (the two main reports are single SQL statements
+over the table DataFrames, which Spark plans the same way and builds faster). The catalogue does not grow with the orders,
 so the planner finds each table under the broadcast threshold and joins it on
 the map side: the item table is never shuffled, and each task sends one partial
 sum per department to the final aggregate. Should a catalogue table outgrow the
@@ -16,7 +17,7 @@ both and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import order_day, order_day_duckdb
@@ -24,7 +25,6 @@ from ledgerline.operators.aggregates import ranked_top
 from ledgerline.operators.joins import with_lineage
 
 REVENUE = "decimal(28,2)"
-ROUNDED_REVENUE = "decimal(28,1)"
 
 
 def revenue_per_product(items: DataFrame) -> DataFrame:
@@ -36,9 +36,17 @@ def revenue_per_product(items: DataFrame) -> DataFrame:
     )
 
 
-def _round_revenue(col: Column) -> Column:
-    # round() on a decimal rounds half up, away from zero, on the exact value.
-    return F.round(col, 1).cast(ROUNDED_REVENUE)
+# Spark SQL of department_revenue over the DataFrames bound to its placeholders.
+# Each catalogue table is its own join, so the planner sees each one's size.
+REVENUE_BY_DEPARTMENT = """
+SELECT d.department_id, CAST(ROUND(SUM(i.order_item_subtotal), 1) AS DECIMAL(28,1)) AS revenue
+FROM {items} i
+LEFT JOIN {products} p ON i.order_item_product_id = p.product_id
+LEFT JOIN {categories} c ON p.product_category_id = c.category_id
+LEFT JOIN {departments} d ON c.category_department_id = d.department_id
+GROUP BY d.department_id
+ORDER BY d.department_id NULLS FIRST
+"""
 
 
 def department_revenue(
@@ -46,14 +54,12 @@ def department_revenue(
 ) -> DataFrame:
     """Revenue per department id reached, plus a NULL row for broken chains.
 
-    Sorted by department id, NULL first; revenue rounded half up to one decimal.
+    Sorted by department id, NULL first; revenue rounded half up (on the exact
+    decimal sum) to one decimal. Written as one SQL statement: the item rows
+    meet each catalogue table map-side and only partial sums are shuffled.
     """
-    facts = items.select("order_item_product_id", "order_item_subtotal")
-    linked = with_lineage(facts, "order_item_product_id", products, categories, departments)
-    return (
-        linked.groupBy("department_id")
-        .agg(_round_revenue(F.sum("order_item_subtotal")).alias("revenue"))
-        .orderBy(F.col("department_id").asc_nulls_first())
+    return items.sparkSession.sql(
+        REVENUE_BY_DEPARTMENT, items=items, products=products, categories=categories, departments=departments
     )
 
 
@@ -86,38 +92,43 @@ ORDER BY department_id NULLS FIRST
 """
 
 
+# Spark SQL of department_summary over the DataFrames bound to its placeholders.
+SUMMARY_BY_DEPARTMENT = """
+WITH catalogue AS (
+  SELECT category_department_id AS department_id, COUNT(*) AS category_count
+  FROM {categories} GROUP BY category_department_id
+), sold AS (
+  SELECT d.department_id, COUNT(DISTINCT c.category_id) AS sold_category_count,
+         SUM(i.order_item_subtotal) AS revenue
+  FROM {items} i
+  JOIN {products} p ON i.order_item_product_id = p.product_id
+  JOIN {categories} c ON p.product_category_id = c.category_id
+  JOIN {departments} d ON c.category_department_id = d.department_id
+  GROUP BY d.department_id
+)
+SELECT d.department_id,
+       CAST(COALESCE(k.category_count, 0) AS BIGINT) AS category_count,
+       CAST(COALESCE(s.sold_category_count, 0) AS BIGINT) AS sold_category_count,
+       CAST(ROUND(COALESCE(s.revenue, 0), 1) AS DECIMAL(28,1)) AS revenue
+FROM {departments} d
+LEFT JOIN catalogue k ON k.department_id = d.department_id
+LEFT JOIN sold s ON s.department_id = d.department_id
+ORDER BY d.department_id
+"""
+
+
 def department_summary(
     departments: DataFrame, categories: DataFrame, products: DataFrame, items: DataFrame
 ) -> DataFrame:
     """Per departments row: catalogue categories, categories sold and revenue.
 
     Departments that sold nothing get zeros; items whose chain breaks are not
-    reported here (see :func:`department_revenue` for that group).
+    reported here (see :func:`department_revenue` for that group). Items meet
+    the catalogue map-side; the distinct category count runs over (department,
+    category) partial groups, so no department's items gather in one task.
     """
-    catalogue = categories.groupBy(F.col("category_department_id").alias("department_id")).agg(
-        F.count(F.lit(1)).alias("category_count")
-    )
-    facts = items.select("order_item_product_id", "order_item_subtotal")
-    sold = (
-        with_lineage(facts, "order_item_product_id", products, categories, departments)
-        .where(F.col("department_id").isNotNull())
-        .groupBy("department_id")
-        .agg(
-            F.count_distinct("category_id").alias("sold_category_count"),
-            F.sum("order_item_subtotal").alias("revenue"),
-        )
-    )
-    return (
-        departments.select("department_id")
-        .join(catalogue, "department_id", "left")
-        .join(sold, "department_id", "left")
-        .select(
-            "department_id",
-            F.coalesce("category_count", F.lit(0)).cast("long").alias("category_count"),
-            F.coalesce("sold_category_count", F.lit(0)).cast("long").alias("sold_category_count"),
-            _round_revenue(F.coalesce(F.col("revenue"), F.lit(0))).alias("revenue"),
-        )
-        .orderBy("department_id")
+    return items.sparkSession.sql(
+        SUMMARY_BY_DEPARTMENT, items=items, products=products, categories=categories, departments=departments
     )
 
 
