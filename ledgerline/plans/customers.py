@@ -44,9 +44,25 @@ def _spend_per_customer(items: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.groupBy("customer_id").agg(F.sum("spend").cast(REVENUE).alias("total_spend"))
 
 
+# Spark SQL of customer_spend: items summed per order, then per customer.
+SPEND_BY_CUSTOMER = """
+WITH per_order AS (
+  SELECT order_item_order_id, SUM(order_item_subtotal) AS spend FROM {items} GROUP BY order_item_order_id
+)
+SELECT o.order_customer_id AS customer_id, CAST(SUM(p.spend) AS DECIMAL(28,2)) AS total_spend
+FROM per_order p LEFT JOIN {orders} o ON p.order_item_order_id = o.order_id
+GROUP BY o.order_customer_id
+ORDER BY customer_id NULLS FIRST
+"""
+
+
 def customer_spend(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Exact sum of item subtotals per customer id, NULL customer included, sorted by id."""
-    return _spend_per_customer(items, orders).orderBy(F.col("customer_id").asc_nulls_first())
+    """Exact sum of item subtotals per customer id, NULL customer included, sorted by id.
+
+    Items are summed per order first; that aggregate's shuffle on the order id
+    also serves the join to the orders. One SQL statement.
+    """
+    return items.sparkSession.sql(SPEND_BY_CUSTOMER, items=items, orders=orders)
 
 
 CUSTOMER_SPEND_SQL = """
@@ -130,6 +146,30 @@ def customer_distinct_products_approx(items: DataFrame, orders: DataFrame, lg_co
     )
 
 
+# Spark SQL of customer_profile over the DataFrames bound to its placeholders.
+PROFILE_BY_CUSTOMER = """
+WITH owners AS (
+  SELECT order_id, order_customer_id AS customer_id FROM {orders} WHERE order_customer_id IS NOT NULL
+), counts AS (
+  SELECT customer_id, COUNT(*) AS order_count FROM owners GROUP BY customer_id
+), pairs AS (
+  SELECT o.customer_id, i.order_item_product_id AS product_id, SUM(i.order_item_subtotal) AS spend
+  FROM {items} i JOIN owners o ON i.order_item_order_id = o.order_id
+  GROUP BY o.customer_id, i.order_item_product_id
+), item_side AS (
+  SELECT pr.customer_id, SUM(pr.spend) AS total_spend, COUNT(pr.product_id) AS product_count,
+         COUNT(DISTINCT p.product_category_id) AS category_count
+  FROM pairs pr LEFT JOIN {products} p ON pr.product_id = p.product_id
+  GROUP BY pr.customer_id
+)
+SELECT c.customer_id, c.order_count,
+       CAST(COALESCE(s.total_spend, 0) AS DECIMAL(28,2)) AS total_spend,
+       COALESCE(s.product_count, 0) AS product_count,
+       COALESCE(s.category_count, 0) AS category_count
+FROM counts c LEFT JOIN item_side s ON s.customer_id = c.customer_id
+"""
+
+
 def customer_profile(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per customer id in the orders: order count, spend, distinct products and categories.
 
@@ -137,36 +177,9 @@ def customer_profile(orders: DataFrame, items: DataFrame, products: DataFrame) -
     (customer, product) spend with a map-side partial aggregate before the
     product's category is attached; the distinct counts then run over those
     pairs, so a hot customer contributes at most one row per product. Customers
-    with orders but no items get zeros.
+    with orders but no items get zeros. Written as one SQL statement.
     """
-    order_counts = (
-        orders.where(F.col("order_customer_id").isNotNull())
-        .groupBy(F.col("order_customer_id").alias("customer_id"))
-        .agg(F.count(F.lit(1)).alias("order_count"))
-    )
-    owners = _order_owner(orders).where(F.col("customer_id").isNotNull())
-    facts = items.select(
-        "order_item_order_id", F.col("order_item_product_id").alias("product_id"), "order_item_subtotal"
-    )
-    pairs = (
-        facts.join(owners, facts["order_item_order_id"] == owners["_owner_order"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("order_item_subtotal").alias("spend"))
-    )
-    p = products.select(F.col("product_id").alias("_catalogue_product"), F.col("product_category_id"))
-    with_category = pairs.join(p, pairs["product_id"] == p["_catalogue_product"], "left")
-    item_side = with_category.groupBy("customer_id").agg(
-        F.sum("spend").alias("total_spend"),
-        F.count("product_id").alias("product_count"),
-        F.count_distinct("product_category_id").alias("category_count"),
-    )
-    return order_counts.join(item_side, "customer_id", "left").select(
-        "customer_id",
-        "order_count",
-        F.coalesce(F.col("total_spend"), F.lit(0)).cast(REVENUE).alias("total_spend"),
-        F.coalesce(F.col("product_count"), F.lit(0)).cast("long").alias("product_count"),
-        F.coalesce(F.col("category_count"), F.lit(0)).cast("long").alias("category_count"),
-    )
+    return items.sparkSession.sql(PROFILE_BY_CUSTOMER, orders=orders, items=items, products=products)
 
 
 CUSTOMER_PROFILE_SQL = """

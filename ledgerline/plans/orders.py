@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import order_day, order_day_duckdb, register_date_function
+from ledgerline.functions.dates import order_day, order_day_duckdb, order_day_sql, register_date_function
 from ledgerline.operators.joins import with_lineage, with_order
 
 REVENUE = "decimal(28,2)"
@@ -38,16 +38,30 @@ def items_per_order(items: DataFrame) -> DataFrame:
     )
 
 
+# The order-day rule inside a statement with {name} placeholders: braces doubled.
+_DAY_IN_TEMPLATE = order_day_sql("o.order_date").replace("{", "{{").replace("}", "}}")
+
+# Spark SQL of daily_order_revenue: items summed per order, then per order day.
+REVENUE_BY_DAY = f"""
+WITH per_order AS (
+  SELECT order_item_order_id, COUNT(*) AS item_rows, SUM(order_item_subtotal) AS total
+  FROM {{items}} GROUP BY order_item_order_id
+)
+SELECT {_DAY_IN_TEMPLATE} AS order_day,
+       COUNT(*) AS order_count,
+       CAST(COALESCE(SUM(p.item_rows), 0) AS BIGINT) AS item_rows,
+       CAST(COALESCE(SUM(p.total), 0) AS DECIMAL(28,2)) AS revenue
+FROM {{orders}} o LEFT JOIN per_order p ON p.order_item_order_id = o.order_id
+GROUP BY 1
+"""
+
+
 def daily_order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders, item rows and revenue per order day (NULL day is one group)."""
-    per_order = items_per_order(items).select("order_item_order_id", "item_rows", "total")
-    days = orders.select("order_id", order_day("order_date").alias("order_day"))
-    joined = days.join(per_order, days["order_id"] == per_order["order_item_order_id"], "left")
-    return joined.groupBy("order_day").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.coalesce(F.sum("item_rows"), F.lit(0)).cast("long").alias("item_rows"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast(REVENUE).alias("revenue"),
-    )
+    """Orders, item rows and revenue per order day (NULL day is one group).
+
+    Items are summed per order before they meet the orders; one SQL statement.
+    """
+    return items.sparkSession.sql(REVENUE_BY_DAY, orders=orders, items=items)
 
 
 DAILY_ORDER_REVENUE_SQL = f"""
