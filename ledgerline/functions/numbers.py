@@ -43,3 +43,12 @@ def parse_number(col: Column, dtype: T.DataType, strict: bool = False, label: st
 def converts(col: Column, dtype: T.DataType) -> Column:
     """True when the text converts to ``dtype`` under the lenient rule."""
     return parse_number(col, dtype).isNotNull()
+
+
+def number_sql(field: str, dtype: T.DataType) -> str:
+    """The lenient rule as SQL expression text over the SQL expression ``field``.
+
+    Used where many fields are converted at once: one expression string is
+    parsed by Spark in a single call instead of being assembled call by call.
+    """
+    return f"CASE WHEN {field} RLIKE r'{number_pattern(dtype)}' THEN try_cast({field} AS {dtype.simpleString()}) END"

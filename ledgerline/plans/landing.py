@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.numbers import INTEGER_TEXT, MONEY_TEXT, parse_number
+from ledgerline.functions.numbers import INTEGER_TEXT, MONEY_TEXT, number_sql
 from ledgerline.functions.text import legacy_field, split_fields
 from ledgerline.operators.views import register_views
 from ledgerline.sources.delimited import parse_delimited, text_schema
@@ -96,14 +96,17 @@ FROM landing_lines WHERE folder = 'order_items'
 """
 
 
-def _numeric_checks(fields: Column, folder: Column) -> list[Column]:
-    """One check per (field position, number type): the field is non-empty and does not convert.
+def _status_sql() -> str:
+    """SQL expression text for a line's status over ``folder``, ``value`` and ``_fields``.
 
-    Checks are grouped by position rather than by folder, so each position's
-    conversion appears once in the expression for all folders sharing its type;
-    this keeps the generated code small enough to be compiled.
+    Number checks are grouped by field position rather than by folder, so each
+    position's conversion appears once for all folders sharing its type; this
+    keeps the generated code small enough to be compiled. The whole rule is one
+    expression string, parsed by Spark in a single call.
     """
-    checks = []
+    counts = ", ".join(f"'{name}', {len(schema.fields)}" for name, schema in EXPORT_SCHEMAS.items())
+    expected = f"map({counts})[folder]"
+    checks = [f"size(_fields) != {expected}", "get(_fields, 0) = ''"]
     width = max(len(schema.fields) for schema in EXPORT_SCHEMAS.values())
     for i in range(width):
         by_type: dict[str, tuple[T.DataType, list[str]]] = {}
@@ -111,10 +114,15 @@ def _numeric_checks(fields: Column, folder: Column) -> list[Column]:
             if i < len(schema.fields) and isinstance(schema.fields[i].dataType, NUMERIC):
                 dtype = schema.fields[i].dataType
                 by_type.setdefault(dtype.simpleString(), (dtype, []))[1].append(name)
-        raw = F.get(fields, i)
+        raw = f"get(_fields, {i})"
         for dtype, folders in by_type.values():
-            checks.append(folder.isin(folders) & (raw != F.lit("")) & parse_number(raw, dtype).isNull())
-    return checks
+            names = ", ".join(f"'{f}'" for f in folders)
+            checks.append(f"(folder IN ({names}) AND {raw} != '' AND ({number_sql(raw, dtype)}) IS NULL)")
+    bad = " OR ".join(checks)
+    return (
+        f"CASE WHEN value RLIKE r'{BLANK_LINE}' THEN 'blank' "
+        f"WHEN {expected} IS NULL OR {bad} THEN 'bad' ELSE 'good' END"
+    )
 
 
 def classify_lines(landing: DataFrame) -> DataFrame:
@@ -126,19 +134,7 @@ def classify_lines(landing: DataFrame) -> DataFrame:
     """
     # Split each line once, in its own projection, and test the fields after.
     split = landing.withColumn("_fields", split_fields(F.col("value")))
-    fields, folder = F.col("_fields"), F.col("folder")
-    expected = F.create_map(
-        *[x for name, schema in EXPORT_SCHEMAS.items() for x in (F.lit(name), F.lit(len(schema.fields)))]
-    )[folder]
-    bad = (F.size(fields) != expected) | (F.get(fields, 0) == F.lit(""))
-    for check in _numeric_checks(fields, folder):
-        bad = bad | check
-    status = (
-        F.when(is_blank(F.col("value")), F.lit("blank"))
-        .when(expected.isNull() | bad, F.lit("bad"))
-        .otherwise(F.lit("good"))
-    )
-    return split.withColumn("status", status).drop("_fields")
+    return split.withColumn("status", F.expr(_status_sql())).drop("_fields")
 
 
 def landing_validation_summary(landing: DataFrame) -> DataFrame:

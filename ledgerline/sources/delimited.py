@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.numbers import parse_number
+from ledgerline.functions.numbers import number_sql, parse_number
 from ledgerline.functions.text import split_fields
 
 NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.DecimalType, T.DoubleType, T.FloatType)
@@ -34,16 +34,28 @@ def parse_delimited(
     along in front of the parsed fields.
     """
     split = lines.select(*(keep or []), split_fields(F.col(value_col), sep).alias("_fields"))
-    cols = []
+    if strict:
+        cols = []
+        for i, field in enumerate(schema.fields):
+            raw = F.get(F.col("_fields"), i)
+            if isinstance(field.dataType, NUMERIC):
+                cols.append(parse_number(raw, field.dataType, strict, field.name).alias(field.name))
+            elif isinstance(field.dataType, T.StringType):
+                cols.append(raw.alias(field.name))
+            else:
+                cols.append(raw.try_cast(field.dataType).alias(field.name))
+        return split.select(*(keep or []), *cols)
+    # Lenient parsing as SQL expression text: one parse per field, same rule.
+    exprs = [f"`{k}`" for k in (keep or [])]
     for i, field in enumerate(schema.fields):
-        raw = F.get(F.col("_fields"), i)
+        raw = f"get(_fields, {i})"
         if isinstance(field.dataType, NUMERIC):
-            cols.append(parse_number(raw, field.dataType, strict, field.name).alias(field.name))
+            exprs.append(f"{number_sql(raw, field.dataType)} AS `{field.name}`")
         elif isinstance(field.dataType, T.StringType):
-            cols.append(raw.alias(field.name))
+            exprs.append(f"{raw} AS `{field.name}`")
         else:
-            cols.append(raw.try_cast(field.dataType).alias(field.name))
-    return split.select(*(keep or []), *cols)
+            exprs.append(f"try_cast({raw} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return split.selectExpr(*exprs)
 
 
 def raw_text_fields(lines: DataFrame, n: int, sep: str = "|", prefix: str = "_", value_col: str = "value") -> DataFrame:

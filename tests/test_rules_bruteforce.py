@@ -102,3 +102,23 @@ def test_number_rules(spark):
         t = texts[r.i]
         assert r.l == python_long(t), t
         assert r.m == python_money(t), t
+
+
+def test_number_rule_as_sql_text(spark):
+    from ledgerline.functions.numbers import number_sql
+
+    rng = random.Random(13)
+    texts = [random_number_text(rng) for _ in range(3000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    out = df.select(
+        "i",
+        F.expr(number_sql("t", T.LongType())).alias("l"),
+        F.expr(number_sql("t", T.DecimalType(18, 2))).alias("m"),
+        F.expr(number_sql("t", T.IntegerType())).alias("n"),
+    ).collect()
+    for r in out:
+        t = texts[r.i]
+        assert r.l == python_long(t), t
+        assert r.m == python_money(t), t
+        v = python_long(t)
+        assert r.n == (v if v is not None and -(2**31) <= v < 2**31 else None), t
