@@ -44,6 +44,11 @@ def order_day_sql(arg: str) -> str:
     return f"try_cast(nullif(regexp_extract({arg}, r'{ORDER_DATE_PATTERN}', 1), '') AS DATE)"
 
 
+def order_day_template(arg: str) -> str:
+    """:func:`order_day_sql` for a statement run with ``{name}`` placeholders (braces doubled)."""
+    return order_day_sql(arg).replace("{", "{{").replace("}", "}}")
+
+
 def order_day_duckdb(arg: str) -> str:
     """The same rule in DuckDB's SQL dialect, for reference queries in tests."""
     return f"TRY_CAST(NULLIF(regexp_extract({arg}, '{ORDER_DATE_PATTERN}', 1), '') AS DATE)"

@@ -46,10 +46,3 @@ def with_lineage(
         d = departments.select("department_id", *(["department_name"] if with_name else []))
         out = out.join(d, F.col("_lineage_department") == d["department_id"], "left")
     return out.drop("_lineage_product", "_lineage_category", "_lineage_department")
-
-
-def with_order(facts: DataFrame, order_col: str, orders: DataFrame, columns: list[str]) -> DataFrame:
-    """Attach ``columns`` of each fact's order; NULL when the order does not exist."""
-    o = orders.select("order_id", *columns)
-    joined = facts.join(o, facts[order_col] == o["order_id"], "left")
-    return joined.drop(o["order_id"])

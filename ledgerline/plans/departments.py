@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import order_day, order_day_duckdb
+from ledgerline.functions.dates import order_day, order_day_duckdb, order_day_template
 from ledgerline.operators.aggregates import ranked_top
 from ledgerline.operators.joins import with_lineage
 
@@ -232,6 +232,20 @@ LIMIT 10
 """
 
 
+# Spark SQL of monthly_department_revenue over the DataFrames bound to its placeholders.
+REVENUE_BY_MONTH_AND_DEPARTMENT = f"""
+SELECT CAST(trunc({order_day_template('o.order_date')}, 'month') AS DATE) AS month,
+       d.department_id,
+       CAST(SUM(i.order_item_subtotal) AS DECIMAL(28,2)) AS revenue
+FROM {{items}} i
+LEFT JOIN {{products}} p ON i.order_item_product_id = p.product_id
+LEFT JOIN {{categories}} c ON p.product_category_id = c.category_id
+LEFT JOIN {{departments}} d ON c.category_department_id = d.department_id
+LEFT JOIN {{orders}} o ON i.order_item_order_id = o.order_id
+GROUP BY 1, 2
+"""
+
+
 def monthly_department_revenue(
     items: DataFrame,
     orders: DataFrame,
@@ -243,22 +257,16 @@ def monthly_department_revenue(
 
     Items take their department from the catalogue with map-side joins, then
     meet the orders (month of the order day) in one shuffled join on the order
-    id, carrying only three narrow columns; the final groups (months x
-    departments) are few and partially aggregated before their shuffle.
+    id; the final groups (months x departments) are few and partially
+    aggregated before their shuffle. One SQL statement.
     """
-    facts = with_lineage(
-        items.select("order_item_order_id", "order_item_product_id", "order_item_subtotal"),
-        "order_item_product_id",
-        products,
-        categories,
-        departments,
-    ).select("order_item_order_id", "department_id", "order_item_subtotal")
-    months = orders.select(
-        F.col("order_id"), F.trunc(order_day("order_date"), "month").alias("month")
-    )
-    joined = facts.join(months, facts["order_item_order_id"] == months["order_id"], "left")
-    return joined.groupBy("month", "department_id").agg(
-        F.sum("order_item_subtotal").cast(REVENUE).alias("revenue")
+    return items.sparkSession.sql(
+        REVENUE_BY_MONTH_AND_DEPARTMENT,
+        items=items,
+        orders=orders,
+        products=products,
+        categories=categories,
+        departments=departments,
     )
 
 

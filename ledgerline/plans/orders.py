@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import order_day, order_day_duckdb, order_day_sql, register_date_function
-from ledgerline.operators.joins import with_lineage, with_order
+from ledgerline.functions.dates import order_day, order_day_duckdb, order_day_template, register_date_function
 
 REVENUE = "decimal(28,2)"
 ORDER_DAY_DUCK = order_day_duckdb("order_date")
@@ -38,16 +37,13 @@ def items_per_order(items: DataFrame) -> DataFrame:
     )
 
 
-# The order-day rule inside a statement with {name} placeholders: braces doubled.
-_DAY_IN_TEMPLATE = order_day_sql("o.order_date").replace("{", "{{").replace("}", "}}")
-
 # Spark SQL of daily_order_revenue: items summed per order, then per order day.
 REVENUE_BY_DAY = f"""
 WITH per_order AS (
   SELECT order_item_order_id, COUNT(*) AS item_rows, SUM(order_item_subtotal) AS total
   FROM {{items}} GROUP BY order_item_order_id
 )
-SELECT {_DAY_IN_TEMPLATE} AS order_day,
+SELECT {order_day_template('o.order_date')} AS order_day,
        COUNT(*) AS order_count,
        CAST(COALESCE(SUM(p.item_rows), 0) AS BIGINT) AS item_rows,
        CAST(COALESCE(SUM(p.total), 0) AS DECIMAL(28,2)) AS revenue
@@ -189,6 +185,19 @@ def deduplicate_items(items: DataFrame) -> DataFrame:
 ORDER_ITEMS_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM order_items"
 
 
+# Spark SQL of denormalize_items over the DataFrames bound to its placeholders.
+ITEMS_WITH_ORDER_AND_LINEAGE = """
+SELECT i.order_item_id, i.order_item_order_id, o.order_customer_id, o.order_status,
+       i.order_item_product_id, c.category_id, d.department_id, d.department_name,
+       i.order_item_quantity, i.order_item_subtotal
+FROM {items} i
+LEFT JOIN {orders} o ON i.order_item_order_id = o.order_id
+LEFT JOIN {products} p ON i.order_item_product_id = p.product_id
+LEFT JOIN {categories} c ON p.product_category_id = c.category_id
+LEFT JOIN {departments} d ON c.category_department_id = d.department_id
+"""
+
+
 def denormalize_items(
     items: DataFrame,
     orders: DataFrame,
@@ -198,24 +207,16 @@ def denormalize_items(
 ) -> DataFrame:
     """Every item row with its order's customer and status and its product lineage.
 
-    The orders join is the only shuffle; it runs on the narrow item rows, and
-    the catalogue columns are attached afterwards, map side.
+    The orders join is the only shuffle; the catalogue tables are joined
+    map-side. One SQL statement; every item row is kept.
     """
-    with_orders = with_order(items, "order_item_order_id", orders, ["order_customer_id", "order_status"])
-    enriched = with_lineage(
-        with_orders, "order_item_product_id", products, categories, departments, with_name=True
-    )
-    return enriched.select(
-        "order_item_id",
-        "order_item_order_id",
-        "order_customer_id",
-        "order_status",
-        "order_item_product_id",
-        "category_id",
-        "department_id",
-        "department_name",
-        "order_item_quantity",
-        "order_item_subtotal",
+    return items.sparkSession.sql(
+        ITEMS_WITH_ORDER_AND_LINEAGE,
+        items=items,
+        orders=orders,
+        products=products,
+        categories=categories,
+        departments=departments,
     )
 
 
