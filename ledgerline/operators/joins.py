@@ -5,9 +5,9 @@ the columns its missing parent would supply are NULL. No join carries a broadcas
 hint. The planner broadcasts a side only when its estimated size is below
 ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks that with
 the real shuffle size, and larger sides fall back to a shuffled join (with skewed
-partitions split). Reports that only need totals aggregate the item facts per
-product or per order *before* joining, so what crosses the join is bounded by the
-catalogue or order count, not by the number of item rows.
+partitions split). Catalogue tables stay small as orders grow, so item rows meet
+them map-side; reports that need only per-order totals sum the items per order
+before they meet the orders table.
 """
 
 from __future__ import annotations
