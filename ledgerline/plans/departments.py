@@ -5,8 +5,9 @@ unknown link anywhere sends the item to the NULL group. The item rows meet each
 catalogue table in its own join; several reports are single SQL statements over
 the table DataFrames, which Spark plans the same way and builds faster. The
 catalogue does not grow with the orders, so the planner finds each table under
-the broadcast threshold and joins it on the map side: the item table is never shuffled, and each task sends one partial
-sum per department to the final aggregate. Should a catalogue table outgrow the
+the broadcast threshold and joins it on the map side: the item table is never
+shuffled, and each task sends one partial sum per department to the final
+aggregate. Should a catalogue table outgrow the
 threshold, the planner falls back to a shuffled join, and adaptive execution
 splits the partition of a hot product across tasks.
 
