@@ -8,7 +8,8 @@
    Links make components.
 4. Classes that share a band key but ended in different components are compared
    across those components, so no link between unlike texts is missed, and a
-   group of near copies is never expanded into all its pairs.
+   group of near copies is never expanded into all its pairs. A text with too
+   many shingles of its own can't be linked to anything: it is left out first.
 
 Two sets at similarity 0.75 share no band key with probability 5e-6.
 """
@@ -31,33 +32,33 @@ MINIMA = 128
 BAND_ROWS = 4
 KEPT_BITS = 2
 SIMILARITY_PERCENT = 75
-# Five standard deviations of the estimate below the least similarity to find.
-ESTIMATE_SLACK = 0.23
+# Texts that must be compared with many others get so many minima for a closer estimate.
+FINE_MINIMA = 1024
 
 _RANDOM = np.random.default_rng(20)
-_FACTORS = _RANDOM.integers(0, 2**32, MINIMA, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 2**32, MINIMA, dtype=np.uint32)
+_FACTORS = _RANDOM.integers(0, 2**32, FINE_MINIMA, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 2**32, FINE_MINIMA, dtype=np.uint32)
 _BAND_FACTORS = _RANDOM.integers(0, 2**63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 _BAND_SALTS = _RANDOM.integers(0, 2**63, MINIMA // BAND_ROWS, dtype=np.uint64)
 
 SIGNATURES = "doc_id long, digest binary, n_shingles long, b0 long, b1 long, b2 long, b3 long, bands array<long>"
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """Smallest value of the set under each of the 128 hash functions."""
+def minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    """Smallest value of the set under each of the hash functions."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(MINIMA, 2**32 - 1, np.uint32)
-    for start in range(0, len(short), 4096):
-        part = short[start : start + 4096, None] * _FACTORS + _SHIFTS
+    lowest = np.full(count, 2**32 - 1, np.uint32)
+    for start in range(0, len(short), 1024):
+        part = short[start : start + 1024, None] * _FACTORS[:count] + _SHIFTS[:count]
         np.minimum(lowest, part.min(axis=0), out=lowest)
     return lowest
 
 
 def packed_bits(lowest: np.ndarray) -> np.ndarray:
-    """The low two bits of every minimum, packed into four 64-bit integers."""
+    """The low two bits of every minimum, packed into 64-bit integers."""
     low = mixed(lowest.astype(np.uint64)) & np.uint64(2**KEPT_BITS - 1)
     places = np.arange(0, 64, KEPT_BITS, dtype=np.uint64)
-    return np.bitwise_or.reduce(low.reshape(4, -1) << places, axis=1).view(np.int64)
+    return np.bitwise_or.reduce(low.reshape(-1, 64 // KEPT_BITS) << places, axis=1).view(np.int64)
 
 
 def band_keys(lowest: np.ndarray) -> np.ndarray:
@@ -89,14 +90,34 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(_sign, SIGNATURES)
 
 
-def estimated_similarity(left: str, right: str) -> Column:
+def estimated_similarity(left: str, right: str, count: int = MINIMA) -> Column:
     """Jaccard estimate from two packed signatures, corrected for bits that agree by chance."""
     unequal = "+".join(
-        f"bit_count(((x | shiftright(x, 1)) & 6148914691236517205L))".replace("x", f"({left}.b{i} ^ {right}.b{i})")
-        for i in range(4)
+        "bit_count((x | shiftright(x, 1)) & 6148914691236517205L)".replace("x", f"({left}.b{i} ^ {right}.b{i})")
+        for i in range(count * KEPT_BITS // 64)
     )
     chance = 2.0**-KEPT_BITS
-    return F.expr(f"((1 - ({unequal}) / {MINIMA}D) - {chance}D) / {1 - chance}D")
+    return F.expr(f"((1 - ({unequal}) / {count}D) - {chance}D) / {1 - chance}D")
+
+
+def least_estimate(count: int) -> float:
+    """Five standard deviations of the estimate below the least similarity to find."""
+    chance, wanted = 2.0**-KEPT_BITS, SIMILARITY_PERCENT / 100
+    agree = chance + (1 - chance) * wanted
+    return wanted - 5 * (agree * (1 - agree) / count) ** 0.5 / (1 - chance)
+
+
+def _fine_signatures(texts: DataFrame) -> DataFrame:
+    """``node`` and the packed bits of many more minima for ``texts(node, text)``."""
+    names = [f"b{i}" for i in range(FINE_MINIMA * KEPT_BITS // 64)]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [packed_bits(minima(shingle_set(text), FINE_MINIMA)) for text in batch.column("text").to_pylist()]
+            columns = np.array(bits, np.int64).reshape(-1, len(names)).T
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *map(pa.array, columns)], ["node", *names])
+
+    return texts.select("node", "text").mapInArrow(sign, ", ".join(f"{name} long" for name in ["node", *names]))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +142,29 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(_confirm, "a long, b long")
 
 
+def _explode_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, text in zip(*(c.to_pylist() for c in batch.columns)):
+            shingles = shingle_set(text).view(np.int64)
+            nodes = np.full(len(shingles), node, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(shingles)], ["node", "shingle"])
+
+
+def _common_shingles(texts: DataFrame) -> DataFrame:
+    """``(node, common)``: how many of a text's shingles another one of ``texts(node, text)`` has too."""
+    found = texts.mapInArrow(_explode_shingles, "node long, shingle long")
+    shared = found.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return found.join(shared.select("shingle"), "shingle").groupBy("node").agg(F.count("*").alias("common"))
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components(node, component)`` after adding ``links(a, b)``."""
+    if links.isEmpty():
+        return components
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return saved(connected_components(known.union(links)), "components")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose 5-word shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -143,14 +187,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = keyed.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = saved(keyed.join(shared.select("band", "first"), "band"), "members")
 
-    likely = (SIMILARITY_PERCENT / 100) - ESTIMATE_SLACK
     sizes = f"100 * least(l.n_shingles, r.n_shingles) >= {SIMILARITY_PERCENT} * greatest(l.n_shingles, r.n_shingles)"
-    alike = F.expr(sizes) & (estimated_similarity("l", "r") >= likely)
+    alike = F.expr(sizes) & (estimated_similarity("l", "r") >= least_estimate(MINIMA))
     marks = heads.drop("bands")
     nodes = members.select("node").distinct()
     texts = docs.join(nodes, docs["doc_id"] == nodes["node"]).select("node", docs["text"].cast("binary").alias("text"))
     texts = saved(texts, "texts")
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return saved(_confirmed(saved(pairs.distinct(), "pairs"), texts), "confirmed")
+
     stars = members.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     stars = (
         stars.join(marks.alias("l"), F.col("a") == F.col("l.node"))
@@ -158,27 +204,43 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where(alike)
         .select("a", "b")
     )
-    links = saved(_confirmed(saved(stars, "pairs"), texts), "confirmed")
-    found = saved(connected_components(links), "components")
-
-    placed = members.join(found, "node", "left").select(
-        "band", "node", "first", F.coalesce("component", "node").alias("component")
-    )
-    # The component of a band's first member holds most of a large group; only
-    # members outside it are compared with the rest of the band.
-    first = placed.where("node = first").select("band", F.col("component").alias("main"))
-    placed = saved(placed.join(first, "band").join(marks, "node"), "placed")
-    outside = placed.where("component <> main").alias("l")
-    across = (
-        outside.join(placed.alias("r"), F.expr("l.band = r.band AND l.component <> r.component"))
-        .where(alike & F.expr("r.component = r.main OR l.node < r.node"))
-        .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
-        .distinct()
-    )
-    more = saved(_confirmed(saved(across, "pairs"), texts), "confirmed")
-    if not more.isEmpty():
-        joined = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
-        found = saved(connected_components(joined), "components")
+    found = saved(connected_components(confirmed(stars)), "components")
+
+    # Bands whose members are not all linked yet.
+    named = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    mixed_bands = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = saved(named.join(mixed_bands.where("low < high").select("band"), "band").drop("component"), "mixed-bands")
+    common = saved(_common_shingles(texts.join(placed.select("node").distinct(), "node")), "common")
+    # Similar sets share at least 3/7 of their summed sizes, or 3/4 of either one.
+    share, least = SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT), SIMILARITY_PERCENT / 100
+    placed = placed.join(common, "node").join(marks, "node").where(F.col("common") >= least * F.col("n_shingles"))
+    # The text with the fewest shingles of its own is the most central one of its band.
+    central = placed.groupBy("band").agg(F.max(F.struct(F.col("common") / F.col("n_shingles"), "node")).alias("top"))
+    placed = saved(placed.join(central.select("band", F.col("top.node").alias("centre")), "band"), "linkable")
+    enough = F.expr(f"least(l.common, r.common) >= {share - 1e-9}D * (l.n_shingles + r.n_shingles)")
+    pair = [F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")]
+
+    def in_components(rows: DataFrame) -> DataFrame:
+        return rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    now = in_components(placed)
+    centres = now.where("node = centre").alias("l")
+    near = centres.join(now.alias("r"), F.expr("l.band = r.band AND l.component <> r.component")).where(alike & enough)
+    found = _joined(found, confirmed(near.select(pair)))
+
+    # What is still outside its centre's component is compared with the whole band.
+    now = in_components(placed)
+    main = now.where("node = centre").select("band", F.col("component").alias("main"))
+    now = now.join(main, "band")
+    open_bands = now.where("component <> main").select("band").distinct()
+    now = saved(now.join(open_bands, "band").select("band", "node", "component", "main", "common", "n_shingles"), "placed")
+    fine = saved(_fine_signatures(texts.join(now.select("node").distinct(), "node")), "fine-signatures")
+    now = saved(now.join(fine, "node"), "compared")
+    outside = now.where("component <> main").alias("l")
+    across = outside.join(now.alias("r"), F.expr("l.band = r.band AND l.component <> r.component"))
+    across = across.where(F.expr(sizes) & enough & F.expr("r.component = r.main OR l.node < r.node"))
+    across = across.where(estimated_similarity("l", "r", FINE_MINIMA) >= least_estimate(FINE_MINIMA))
+    found = _joined(found, confirmed(across.select(pair)))
 
     named = classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     return (
