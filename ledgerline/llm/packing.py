@@ -10,12 +10,16 @@ partition to partition. The stream of documents is then cut every 1024 tokens.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,33 +33,47 @@ QUEUE_ROWS = 20_000
 SLICE_ROUNDS = 4096
 
 
+# How the byte-level vocabulary splits text before it joins bytes to tokens.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+_BLANK_NEXT_TO_SPACE = re.compile(r" \s|\s ")
+
+
 class _Encoder(dict):
-    """Ids of text between two blanks, as bytes; a bounded cache, since most words come back often.
+    """Ids of what stands after a blank, as bytes; a bounded cache, since most words come back often.
 
-    The vocabulary never joins a blank to what stands before it, so a text without
-    white space next to a blank splits there without changing its ids.
+    A blank always starts a token of its own or that of the word after it. So a
+    text without white space next to a blank splits there without changing its
+    ids, and so does a word before its last full stop or comma.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        special = {END_OF_TEXT: len(ranks)}
+        self.tokens = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.code = "H" if len(ranks) < 2**16 else "I"
+        self.marks = {mark: self.whole(mark) for mark in ".,"}
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) > 300_000:
+        if len(self) >= 1_000_000:
             self.clear()
-        ids = self[part] = self.whole(part)
+        if part[-1:] in self.marks and part[-2:-1].isalpha():
+            ids = self[part[:-1]] + self.marks[part[-1]]
+        else:
+            ids = self.whole(" " + part)
+        self[part] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        ids = self.tokens.encode(text, allowed_special="all") if END_OF_TEXT in text else self.tokens.encode_ordinary(text)
+        return array(self.code, ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if not first or not all(rest) or any(map(str.isspace, {p[:1] for p in rest} | {p[-1:] for p in (first, *rest)})):
+        if _BLANK_NEXT_TO_SPACE.search(text) or text[:1] == " " or text[-1:] == " ":
             return self.whole(text)
-        return self.whole(first) + b"".join([self[" " + part] for part in rest])
+        first, *rest = text.split(" ")
+        return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
 _ENCODERS: dict[str, _Encoder] = {}
@@ -66,7 +84,7 @@ def _tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ENCODERS.get(tokenizer) or _ENCODERS.setdefault(tokenizer, _Encoder(tokenizer))
-        end = np.array([SEPARATOR], encoder.type).tobytes()
+        end = array(encoder.code, [SEPARATOR]).tobytes()
         for batch in batches:
             ids = [encoder.encode(text or "") + end for text in batch.column("text").to_pylist()]
             sizes = [len(x) // len(end) for x in ids]
@@ -128,8 +146,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, targets: dict[str, float] | None = None) -> DataFrame:
     """Pack the tokens of all documents into sequences of 1024; only the last may be shorter.
 
-    ``tokenizer`` is a vocabulary file (by default ``byte_bpe_50k.json`` in the
-    folder ``TOKENIZER_DIR``); id 0 ends each document. ``targets`` gives sources
+    ``tokenizer`` is a file of byte-pair ranks (by default ``byte_bpe_50k.tiktoken``
+    in the folder ``TOKENIZER_DIR``); id 0 ends each document. ``targets`` gives sources
     their share of each window; without it, all sources run out together.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (its document's
@@ -138,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, targets: dict[
     texts are empty and give one id; documents without a source form a queue;
     repeated rows are packed each time. Other columns are ignored.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = _tokenized(docs, path).withColumn("row", F.monotonically_increasing_id())
     tokens = saved(tokens, "tokens")
     placed = _placed(tokens.select("row", "source", "n"), targets)
