@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import saved
 from ledgerline.llm.text import window_hashes, word_hashes
 
 STRETCH = 25
@@ -105,7 +106,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     known = texts.where("doc_id IS NOT NULL")
     found = known.mapInArrow(_emit, "digest long, doc_id long, start int, stop int")
     shared = found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = found.join(shared.where("first < last"), "digest").where("doc_id > first")
+    # Written first: Spark splits a much-repeated digest only between plain inputs of a join.
+    shared = saved(shared.where("first < last").select("digest", "first"), "repeated-digests")
+    later = found.join(shared, "digest").where("doc_id > first")
     spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     schema = "doc_id long, text string, removed array<struct<start: int, stop: int>>"
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_cut, schema)
