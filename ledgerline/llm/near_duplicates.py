@@ -175,6 +175,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without a ``doc_id`` cannot be linked: they get no component and are kept.
     Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
     signed = saved(signatures(docs), "signatures")
     usable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = usable.groupBy("digest").agg(F.min("doc_id").alias("node"))
