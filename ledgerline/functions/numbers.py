@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 MONEY_TEXT = r"^\s*([+-]?\d+(?:\.\d{0,2})?)\s*$"
-BLANK_TEXT = r"^\s*$"
+# White space of any script, no-break spaces included.
+BLANK_TEXT = r"(?U)^\s*$"
 
 
 def number_pattern(dtype: T.DataType) -> str:
@@ -40,11 +41,6 @@ def parse_number(col: Column, dtype: T.DataType, strict: bool = False, label: st
     ).otherwise(value)
 
 
-def converts(col: Column, dtype: T.DataType) -> Column:
-    """True when the text converts to ``dtype`` under the lenient rule."""
-    return parse_number(col, dtype).isNotNull()
-
-
 def number_sql(field: str, dtype: T.DataType) -> str:
     """The lenient rule as SQL expression text over the SQL expression ``field``.
 

@@ -10,45 +10,39 @@ turn them into floats).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 from typing import Any
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def arrow_type(dtype: T.DataType) -> pa.DataType:
-    """Arrow type of a flat Spark column type."""
-    simple = {
-        T.LongType: pa.int64(),
-        T.IntegerType: pa.int32(),
-        T.ShortType: pa.int16(),
-        T.ByteType: pa.int8(),
-        T.DoubleType: pa.float64(),
-        T.FloatType: pa.float32(),
-        T.StringType: pa.string(),
-        T.BooleanType: pa.bool_(),
-        T.DateType: pa.date32(),
-        T.BinaryType: pa.binary(),
-    }
-    for spark_type, arrow in simple.items():
-        if isinstance(dtype, spark_type):
-            return arrow
-    if isinstance(dtype, T.DecimalType):
-        return pa.decimal128(dtype.precision, dtype.scale)
-    raise TypeError(f"map_rows supports flat columns only, not {dtype.simpleString()}")
+def _in_zone(value: Any, zone: ZoneInfo) -> Any:
+    """Times without a zone are the session's, as everywhere in Spark; Arrow would take them as UTC."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        return value.replace(tzinfo=zone)
+    if isinstance(value, dict):
+        return {k: _in_zone(v, zone) for k, v in value.items()}
+    if isinstance(value, (list, tuple)):
+        return type(value)(_in_zone(v, zone) for v in value)
+    return value
 
 
 def map_rows(df: DataFrame, fn: Callable[[dict[str, Any]], Any], schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to every row (given as a dict) and return rows of ``schema``.
 
     ``fn`` returns a tuple or list in schema order, a dict keyed by field name,
-    or None to drop the row.
+    or None to drop the row. Any column type is allowed; a nested record is a dict.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = out_schema.names
-    arrow_schema = pa.schema([pa.field(f.name, arrow_type(f.dataType), True) for f in out_schema.fields])
+    arrow_schema = to_arrow_schema(out_schema)
+    zoned = {i for i, f in enumerate(out_schema.fields) if "timestamp" in f.dataType.simpleString().replace("timestamp_ntz", "")}
+    zone = ZoneInfo(df.sparkSession.conf.get("spark.sql.session.timeZone"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +54,7 @@ def map_rows(df: DataFrame, fn: Callable[[dict[str, Any]], Any], schema: T.Struc
                 if isinstance(result, dict):
                     result = [result.get(n) for n in names]
                 for i, value in enumerate(result):
-                    columns[i].append(value)
+                    columns[i].append(_in_zone(value, zone) if i in zoned else value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(col, type=arrow_schema.field(i).type) for i, col in enumerate(columns)],
                 schema=arrow_schema,

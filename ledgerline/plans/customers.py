@@ -355,7 +355,7 @@ def repeat_customers(orders: DataFrame, items: DataFrame, min_orders: int = 2) -
         "customer_id",
         "order_count",
         F.coalesce(F.col("total_spend"), F.lit(0)).cast(REVENUE).alias("total_spend"),
-        (F.coalesce(F.col("total_spend"), F.lit(0)).cast("double") / total.cast("double")).alias("revenue_share"),
+        F.try_divide(F.coalesce(F.col("total_spend"), F.lit(0)).cast("double"), total.cast("double")).alias("revenue_share"),
     )
 
 

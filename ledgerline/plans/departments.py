@@ -28,15 +28,6 @@ from ledgerline.operators.joins import with_lineage
 REVENUE = "decimal(28,2)"
 
 
-def revenue_per_product(items: DataFrame) -> DataFrame:
-    """Item rows, units and revenue per product id (NULL ids form one group)."""
-    return items.groupBy(F.col("order_item_product_id").alias("product_id")).agg(
-        F.count(F.lit(1)).alias("item_rows"),
-        F.sum("order_item_quantity").alias("quantity"),
-        F.sum("order_item_subtotal").alias("revenue"),
-    )
-
-
 # Spark SQL of department_revenue over the DataFrames bound to its placeholders.
 # Each catalogue table is its own join, so the planner sees each one's size.
 REVENUE_BY_DEPARTMENT = """

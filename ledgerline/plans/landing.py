@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.numbers import INTEGER_TEXT, MONEY_TEXT, number_sql
+from ledgerline.functions.numbers import BLANK_TEXT, INTEGER_TEXT, MONEY_TEXT, number_sql
 from ledgerline.functions.text import legacy_field, split_fields
 from ledgerline.operators.views import register_views
 from ledgerline.sources.delimited import parse_delimited, text_schema
@@ -21,12 +21,11 @@ from ledgerline.sources.text import folder_lines
 from ledgerline.tables import CATEGORIES, EXPORT_SCHEMAS, ORDER_ITEMS, ORDERS
 
 NUMERIC = (T.LongType, T.IntegerType, T.DecimalType)
-BLANK_LINE = r"^\s*$"
 
 
 def is_blank(value: Column) -> Column:
     """Empty or white space only."""
-    return value.rlike(BLANK_LINE)
+    return value.rlike(BLANK_TEXT)
 
 
 def parse_folder(landing: DataFrame, folder: str, strict: bool = False, drop_blank: bool = False) -> DataFrame:
@@ -52,6 +51,10 @@ def category_lines_parse(landing: DataFrame, strict: bool = False) -> DataFrame:
     return parse_delimited(folder_lines(landing, "categories"), CATEGORIES, strict=strict)
 
 
+# White space of any script, in DuckDB's pattern language.
+_NOT_BLANK = r"NOT regexp_matches(value, '^[\t\n\v\f\r\x{85}\p{Z}]*$')"
+
+
 def _duck_field(i: int, dtype: T.DataType) -> str:
     """DuckDB expression for field ``i`` (0-based) under the same conversion rule."""
     raw = f"string_split(value, '|')[{i + 1}]"
@@ -120,7 +123,7 @@ def _status_sql() -> str:
             checks.append(f"(folder IN ({names}) AND {raw} != '' AND ({number_sql(raw, dtype)}) IS NULL)")
     bad = " OR ".join(checks)
     return (
-        f"CASE WHEN value RLIKE r'{BLANK_LINE}' THEN 'blank' "
+        f"CASE WHEN value RLIKE r'{BLANK_TEXT}' THEN 'blank' "
         f"WHEN {expected} IS NULL OR {bad} THEN 'bad' ELSE 'good' END"
     )
 
@@ -165,7 +168,7 @@ def _duck_bad(folder: str) -> str:
 
 
 _DUCK_STATUS = (
-    "CASE WHEN regexp_matches(value, '^[ \\t\\n\\r\\f\\v]*$') THEN 'blank' WHEN "
+    f"CASE WHEN NOT ({_NOT_BLANK}) THEN 'blank' WHEN "
     + " OR ".join(_duck_bad(f) for f in EXPORT_SCHEMAS)
     + " OR folder NOT IN ("
     + ", ".join(f"'{f}'" for f in EXPORT_SCHEMAS)
@@ -191,8 +194,8 @@ def department_revenue_from_text(spark: SparkSession, landing: DataFrame) -> Dat
 
     Each folder's non-blank lines are parsed under its declared schema and
     registered as a view named after the folder. Dimension lines repeated in
-    the export describe the same link, so each view of a dimension keeps one
-    row per distinct (id, parent id); item lines all count, repeats included.
+    the export describe one product or category, so each id keeps one parent, the
+    smallest that its lines name; item lines all count once, repeats included.
     Items are summed per product before they meet the catalogue.
     """
     register_views(
@@ -210,8 +213,12 @@ WITH per_product AS (
   SELECT order_item_product_id AS product_id, SUM(order_item_subtotal) AS revenue
   FROM order_items GROUP BY order_item_product_id
 ),
-product_links AS (SELECT DISTINCT product_id, product_category_id FROM products WHERE product_id IS NOT NULL),
-category_links AS (SELECT DISTINCT category_id, category_department_id FROM categories WHERE category_id IS NOT NULL),
+product_links AS (
+  SELECT product_id, MIN(product_category_id) AS product_category_id FROM products WHERE product_id IS NOT NULL GROUP BY 1
+),
+category_links AS (
+  SELECT category_id, MIN(category_department_id) AS category_department_id FROM categories WHERE category_id IS NOT NULL GROUP BY 1
+),
 known_departments AS (SELECT DISTINCT department_id FROM departments WHERE department_id IS NOT NULL)
 SELECT d.department_id, CAST(ROUND(SUM(pp.revenue), 1) AS DECIMAL(28,1)) AS revenue
 FROM per_product pp
@@ -222,17 +229,15 @@ GROUP BY d.department_id
 ORDER BY d.department_id NULLS FIRST
 """
 
-_NOT_BLANK = "NOT regexp_matches(value, '^[ \\t\\n\\r\\f\\v]*$')"
-
 DEPARTMENT_REVENUE_FROM_TEXT_SQL = f"""
 WITH items AS (
   SELECT * FROM ({_duck_parse_sql('order_items', ORDER_ITEMS)} AND {_NOT_BLANK})
 ), products_t AS (
-  SELECT DISTINCT product_id, product_category_id FROM ({_duck_parse_sql('products', EXPORT_SCHEMAS['products'])} AND {_NOT_BLANK})
-  WHERE product_id IS NOT NULL
+  SELECT product_id, MIN(product_category_id) AS product_category_id FROM ({_duck_parse_sql('products', EXPORT_SCHEMAS['products'])} AND {_NOT_BLANK})
+  WHERE product_id IS NOT NULL GROUP BY 1
 ), categories_t AS (
-  SELECT DISTINCT category_id, category_department_id FROM ({_duck_parse_sql('categories', CATEGORIES)} AND {_NOT_BLANK})
-  WHERE category_id IS NOT NULL
+  SELECT category_id, MIN(category_department_id) AS category_department_id FROM ({_duck_parse_sql('categories', CATEGORIES)} AND {_NOT_BLANK})
+  WHERE category_id IS NOT NULL GROUP BY 1
 ), departments_t AS (
   SELECT DISTINCT department_id FROM ({_duck_parse_sql('departments', EXPORT_SCHEMAS['departments'])} AND {_NOT_BLANK})
   WHERE department_id IS NOT NULL
@@ -288,11 +293,11 @@ def landing_repeated_lines(landing: DataFrame) -> DataFrame:
     )
 
 
-LANDING_REPEATED_LINES_SQL = """
+LANDING_REPEATED_LINES_SQL = f"""
 SELECT folder, CAST(COUNT(*) AS BIGINT) AS repeated_lines, CAST(SUM(copies - 1) AS BIGINT) AS extra_copies
 FROM (
   SELECT folder, value, COUNT(*) AS copies FROM landing_lines
-  WHERE NOT regexp_matches(value, '^[ \t\n\r\f\v]*$')
+  WHERE {_NOT_BLANK}
   GROUP BY folder, value HAVING COUNT(*) > 1
 )
 GROUP BY folder

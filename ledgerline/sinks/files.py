@@ -2,9 +2,9 @@
 
 Every writer takes a save mode. The default, ``errorifexists``, fails when the
 folder is already there, so a report is never silently replaced; pass
-``overwrite`` or ``append`` to choose otherwise. ``single_file=True`` coalesces
-to one partition first: one output file, written by one task, so only for
-results known to be small.
+``overwrite`` or ``append`` to choose otherwise. ``single_file=True`` gathers
+the rows in one task that writes one file, so only for results known to be small;
+what comes before stays parallel.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Marker written for NULL in CSV, so that NULL and empty text stay apart.
-CSV_NULL = "\\N"
+# Marker written for NULL in CSV, so that NULL and empty text stay apart. Fields
+# that were cut at pipe characters never hold one.
+CSV_NULL = "|"
 
 # CSV dialect used for writing and reading back: standard doubled quotes, no
 # trimming of surrounding spaces.
@@ -23,13 +24,14 @@ CSV_OPTIONS = {
     "header": "false",
     "escape": '"',
     "nullValue": CSV_NULL,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def _prepared(df: DataFrame, single_file: bool) -> DataFrame:
-    return df.coalesce(1) if single_file else df
+    return df.repartition(1) if single_file else df
 
 
 def write_parquet(
@@ -63,7 +65,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     """Headerless comma-separated files that read back exactly with :data:`CSV_OPTIONS`.
 
     Spaces around values are kept, empty text is written as ``""`` and NULL as
-    ``\\N``. CSV holds flat columns only.
+    a single ``|``. Text may hold carriage returns but no line feeds, and columns
+    are flat.
     """
     _prepared(df, single_file).write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path

@@ -29,5 +29,5 @@ def bulk_load(landing: DataFrame, url: str, properties: dict[str, str], mode: st
     for folder, schema in EXPORT_SCHEMAS.items():
         rows = parse_delimited(lines.where(F.col("folder") == F.lit(folder)), schema)
         rows.write.jdbc(url, folder, mode=mode, properties=properties)
-    known = lines.where(F.col("folder").isin(list(EXPORT_SCHEMAS)))
-    return known.groupBy("folder").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    known = landing.where(F.col("folder").isin(list(EXPORT_SCHEMAS)))
+    return known.groupBy("folder").agg(F.count_if(~is_blank(F.col("value"))).alias("rows_loaded"))

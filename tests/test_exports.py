@@ -69,3 +69,13 @@ def test_orders_json_readback(spark, data_dir, tmp_path):
     df = jobs.orders_json_readback(spark, data_dir, str(tmp_path / "json"))
     assert df.schema.simpleString() == "struct<_1:struct<_1:string,_2:string,_3:string,_4:string>,_2:bigint>"
     assert_matches_sql(df, data_dir, plans.ORDERS_JSON_READBACK_SQL)
+
+
+def test_csv_keeps_carriage_returns_markers_and_nulls(spark, tmp_path):
+    from ledgerline.sinks.files import CSV_OPTIONS, write_csv
+
+    # made-up texts that are easily damaged
+    rows = [(1, "a\rb"), (2, "\\N"), (3, ""), (4, None), (5, ' "x", ')]
+    path = write_csv(spark.createDataFrame(rows, "id int, value string"), str(tmp_path / "csv"), single_file=True)
+    back = spark.read.options(**CSV_OPTIONS).schema("id int, value string").csv(path)
+    assert sorted(tuple(r) for r in back.collect()) == rows

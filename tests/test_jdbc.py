@@ -3,6 +3,8 @@
 The URL and credentials below are made up for the test; no connection is opened.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -64,8 +66,7 @@ def test_writes_and_bulk_load(spark, data_dir, monkeypatch):
     assert {w[0] for w in written} == set(counts)
     for table, mode, n, schema in written:
         assert mode == "append" and n == counts[table]
-    non_blank = landing.where(~F.col("value").rlike(r"^\s*$")).groupBy("folder").count().collect()
-    assert counts == {r.folder: r["count"] for r in non_blank}
+    assert counts == Counter(r.folder for r in landing.collect() if r.value.strip())
     items_schema = [w[3] for w in written if w[0] == "order_items"][0]
     assert items_schema.startswith("struct<order_item_id:bigint,order_item_order_id:bigint")
 

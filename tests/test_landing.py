@@ -99,3 +99,17 @@ def test_strict_parsing_accepts_clean_lines(spark):
     landing = lines.selectExpr("'orders' AS folder", "'part-0' AS file_name", "value")
     got = [tuple(r) for r in plans.order_lines_parse(landing, strict=True).collect()]
     assert got == [(1, "2014-02-22 00:00:00", 7, "COMPLETE"), (2, "", None, " "), (None, None, None, None)]
+
+
+def test_no_break_space_lines_are_blank(spark):
+    # made-up lines: one holds only a no-break space
+    lines = spark.createDataFrame([("orders", "p", v) for v in ("\u00a0", " \t", "1|2022-01-01|7|COMPLETE")], "folder string, file_name string, value string")
+    assert lines.where(plans.is_blank(lines.value)).count() == 2
+
+
+def test_revenue_counts_an_item_once_when_product_lines_disagree(spark):
+    # made-up export: product 1 is listed under two categories
+    rows = [("departments", "1|A"), ("departments", "2|B"), ("categories", "10|1|X"), ("categories", "20|2|Y"),
+            ("products", "1|20|Ball|5.00"), ("products", "1|10|Ball|5.00"), ("order_items", "1|1|1|1|5.00|5.00")]
+    lines = spark.createDataFrame([(f, "p", v) for f, v in rows], "folder string, file_name string, value string")
+    assert [(r.department_id, float(r.revenue)) for r in plans.department_revenue_from_text(spark, lines).collect()] == [(1, 5.0)]

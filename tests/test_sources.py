@@ -58,3 +58,12 @@ def test_reports_run_on_export_folders(spark, tmp_path):
     assert summary["order_items"] == (3, 1, 1, 1)
     revenue = [tuple(r) for r in landing.department_revenue_from_text(spark, lines).collect()]
     assert [(d, str(v)) for d, v in revenue] == [(None, "None"), (2, "20.0")]
+
+
+def test_inferred_columns_survive_a_short_first_line(spark, tmp_path):
+    _write(str(tmp_path / "p"), "part-0", "301|1\n302|2|Bat|110.11\n\n303|3| Net |7|extra\n")
+    df = read_delimited_inferred(spark, str(tmp_path / "p"))
+    assert [f.dataType.simpleString() for f in df.schema] == ["int", "int", "string", "double", "string"]
+    rows = {tuple(r) for r in df.collect()}
+    assert (302, 2, "Bat", 110.11, None) in rows and (303, 3, " Net ", 7.0, "extra") in rows
+    assert (None,) * 5 in rows and len(rows) == 4

@@ -35,3 +35,14 @@ def test_map_rows_shapes(spark):
 def test_orders_under_both_names(spark, data_dir):
     df = jobs.sql_over_views(spark, data_dir, "SELECT (SELECT COUNT(*) FROM orders) - (SELECT COUNT(*) FROM order_headers) AS d")
     assert df.collect()[0].d == 0
+
+
+def test_map_rows_returns_nested_and_timed_columns(spark):
+    import datetime as dt
+
+    from ledgerline.operators.udf import map_rows
+
+    schema = "at timestamp, tags array<string>, record struct<id: bigint, name: string>"
+    moment = dt.datetime(2024, 5, 1, 12, 30)
+    rows = map_rows(spark.range(1), lambda r: (moment, ["a", None], {"id": r["id"], "name": "x"}), schema).collect()
+    assert rows[0]["at"] == moment and rows[0]["tags"] == ["a", None] and tuple(rows[0]["record"]) == (0, "x")
