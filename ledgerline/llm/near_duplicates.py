@@ -236,11 +236,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     open_bands = now.where("component <> main").select("band").distinct()
     now = saved(now.join(open_bands, "band").select("band", "node", "component", "main", "common", "n_shingles"), "placed")
     fine = saved(_fine_signatures(texts.join(now.select("node").distinct(), "node")), "fine-signatures")
-    now = saved(now.join(fine, "node"), "compared")
+    now = saved(now.join(fine, "node").join(heads.select("node", "bands"), "node"), "compared")
     outside = now.where("component <> main").alias("l")
     across = outside.join(now.alias("r"), F.expr("l.band = r.band AND l.component <> r.component"))
     across = across.where(F.expr(sizes) & enough & F.expr("r.component = r.main OR l.node < r.node"))
     across = across.where(estimated_similarity("l", "r", FINE_MINIMA) >= least_estimate(FINE_MINIMA))
+    # Of all bands that two texts share, one gives the pair.
+    across = across.where("l.band = array_min(array_intersect(l.bands, r.bands))")
     found = _joined(found, confirmed(across.select(pair)))
 
     named = classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
