@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.plans import landing as plans
+from ledgerline.plans.merge import merged_table, table_changes
 from ledgerline.session import fresh_dir
 from ledgerline.sinks.files import write_parquet
 from ledgerline.sources.delimited import parse_delimited
-from ledgerline.tables import EXPORT_SCHEMAS, read_table
+from ledgerline.tables import EXPORT_SCHEMAS, TABLE_FILES, read_table
 
 
 # Written classified lines; the partition values (status, folder) stay text.
@@ -87,3 +88,26 @@ def customer_order_counts_from_text(spark: SparkSession, data_dir: str) -> DataF
 def landing_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated non-blank lines and their extra copies per export folder."""
     return plans.landing_repeated_lines(_landing(spark, data_dir))
+
+
+def export_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the good export lines into the shop's tables and report every id touched.
+
+    The merged tables go to ``<out_dir>/<table>.parquet``; the source tables stay as they
+    are. Returns ``folder``, ``id`` and ``change`` (see
+    :func:`ledgerline.plans.merge.table_changes`).
+    """
+    target = out_dir or fresh_dir(spark, "merged")
+    report = None
+    for folder, schema in EXPORT_SCHEMAS.items():
+        lines = plans.classify_lines(_landing(spark, data_dir).where(F.col("folder") == folder))
+        export = parse_delimited(lines.where("status = 'good'"), schema)
+        table = read_table(spark, data_dir, folder)
+        changes = table_changes(table, export, schema)
+        path = f"{target}/changes/{folder}"
+        write_parquet(changes, path)
+        changes = spark.read.schema(changes.schema).parquet(path)
+        write_parquet(merged_table(table, changes), f"{target}/{TABLE_FILES[folder]}.parquet")
+        part = changes.select(F.lit(folder).alias("folder"), "id", "change")
+        report = part if report is None else report.union(part)
+    return report

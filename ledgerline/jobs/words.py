@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import words as plans
-from ledgerline.session import checkpointed, fresh_dir
-from ledgerline.sinks.files import count_lines, write_text_lines
+from ledgerline.session import fresh_dir
+from ledgerline.sinks.files import count_lines, write_text_lines, written
 from ledgerline.tables import read_table
 
 
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every token of the log and write ``word, count`` text lines.
 
-    The counts are checkpointed once to the shared folder; the text lines are
-    written from that copy, which is also what the job returns.
+    The counts are written once to the shared folder as Parquet; the text lines
+    are written from that copy, which is also what the job returns.
     """
-    counts = checkpointed(plans.word_count(read_table(spark, data_dir, "log_lines")))
+    counts = written(plans.word_count(read_table(spark, data_dir, "log_lines")), "counts")
     write_text_lines(counts, count_lines(), out_dir or fresh_dir(spark, "word_count"))
     return counts
 

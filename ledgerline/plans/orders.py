@@ -8,7 +8,7 @@ reduced by the map-side partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import order_day, order_day_duckdb, order_day_template, register_date_function
@@ -302,37 +302,38 @@ def order_value_quantiles(
     )
 
 
-def late_orders(orders: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+LATE_BY_DAY = f"""
+WITH dated AS (
+  SELECT order_id, {order_day_template('order_date')} AS order_day FROM {{orders}} WHERE order_id IS NOT NULL
+), days AS (
+  SELECT order_day, MIN(order_id) AS first_id FROM dated WHERE order_day IS NOT NULL GROUP BY order_day
+), followed AS (
+  SELECT order_day,
+         MIN(first_id) OVER (ORDER BY order_day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_id
+  FROM days
+), late AS (
+  SELECT d.order_id, d.order_day, (SELECT collect_list(struct(first_id, order_day)) FROM days) AS firsts
+  FROM dated d JOIN followed f ON d.order_day = f.order_day
+  WHERE d.order_id > f.later_id
+), measured AS (
+  SELECT order_id, order_day,
+         array_max(transform(filter(firsts, f -> f.first_id < order_id), f -> f.order_day)) AS latest_earlier_day
+  FROM late
+)
+SELECT order_id, order_day, latest_earlier_day, datediff(latest_earlier_day, order_day) AS days_late FROM measured
+"""
+
+
+def late_orders(orders: DataFrame) -> DataFrame:
     """Orders whose day is earlier than the latest day of any order with a smaller id.
 
     Exports mostly number orders in date order; a late order arrives with an
-    older day. The running maximum over all smaller ids is computed without a
-    global window: ids are cut into ranges of ``bucket_width``, a window runs
-    inside each range (at most ``bucket_width`` orders), and each range gets the
-    maximum of all earlier ranges from a prefix maximum over one summary row per
-    range. Orders without a valid day are neither late nor counted as latest.
+    older day. An order is late when its id is above the first id of any later
+    day, so the orders only meet a table of first ids per day. The calendar
+    bounds that table, however many orders there are and however their ids are
+    spread. Orders without a valid day are neither late nor counted as latest.
     """
-    days = orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", order_day("order_date").alias("order_day"), F.floor(F.col("order_id") / bucket_width).alias("_range")
-    )
-    earlier_in_range = Window.partitionBy("_range").orderBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
-    within = days.withColumn("_range_before", F.max("order_day").over(earlier_in_range))
-    ranges = days.groupBy("_range").agg(F.max("order_day").alias("_range_max"))
-    # One row per id range: a window over them all is bounded by the number of ranges.
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = ranges.select("_range", F.max("_range_max").over(earlier_ranges).alias("_ranges_before"))
-    joined = within.join(prefix, "_range")
-    latest = F.greatest(F.col("_range_before"), F.col("_ranges_before"))
-    return (
-        joined.select("order_id", "order_day", latest.alias("latest_earlier_day"))
-        .where(F.col("order_day") < F.col("latest_earlier_day"))
-        .select(
-            "order_id",
-            "order_day",
-            "latest_earlier_day",
-            F.datediff("latest_earlier_day", "order_day").alias("days_late"),
-        )
-    )
+    return orders.sparkSession.sql(LATE_BY_DAY, orders=orders)
 
 
 LATE_ORDERS_SQL = f"""

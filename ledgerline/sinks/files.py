@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import fresh_dir
+
 # Marker written for NULL in CSV, so that NULL and empty text stay apart. Fields
 # that were cut at pipe characters never hold one.
 CSV_NULL = "|"
@@ -94,3 +96,10 @@ def write_key_value_text(
     """
     rendered = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in [key, *values]]
     return write_text_lines(df, F.concat_ws("\t", *rendered), path, mode)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder as Parquet, for jobs that read it several times."""
+    path = fresh_dir(df.sparkSession, label)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -111,5 +111,11 @@ def test_late_orders_across_ranges(spark):
             (9, "2022-01-02"), (10, "2022-01-10"), (17, "2022-01-08"), (18, "2022-01-11")]
     df = spark.createDataFrame([(i, d, 1, "COMPLETE") for i, d in rows],
                                "order_id bigint, order_date string, order_customer_id bigint, order_status string")
-    got = sorted((r.order_id, r.days_late) for r in plans.late_orders(df, bucket_width=4).collect())
+    got = sorted((r.order_id, r.days_late) for r in plans.late_orders(df).collect())
     assert got == [(2, 2), (9, 7), (17, 2)]
+
+
+def test_late_orders_with_sparse_ids(spark):
+    orders = [(5, "2022-01-03", 1, "a"), (10**15, "2022-01-01", 1, "a"), (10**17, "2022-01-04", 1, "a"), (7, "bad", 1, "a")]
+    df = spark.createDataFrame(orders, "order_id long, order_date string, order_customer_id long, order_status string")
+    assert [(r.order_id, r.days_late) for r in plans.late_orders(df).collect()] == [(10**15, 2)]
