@@ -6,6 +6,10 @@ border (line start, sentence start, capitalised word) opens a stretch of 25 word
 and closes another. Two documents that share a passage share the stretches inside
 it, wherever it stands. Digests are grouped over all documents, the earliest
 document keeps its copy, and later copies are cut out with their offsets kept.
+
+Inside a repeated passage one stretch always follows the other. Such neighbours
+are told from the grouped digests, and only the two ends of each run of them are
+looked up in the documents, so a copy costs two rows, however long it is.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ _SMALL = (_BYTES >= 97) | (_BYTES == 32)  # a small letter, or a byte of a longe
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first and last byte offset of every stretch that starts or ends at a border."""
+    """Digest, first and last byte offset of the stretches that start or end at a border, and of those between."""
     code = np.frombuffer(text, np.uint8)
     blank = np.concatenate([[True], _SPACE[code], [True]])
     edge = np.flatnonzero(blank[1:] != blank[:-1])
@@ -43,31 +47,34 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lines = np.concatenate([[0], np.cumsum(code == 10)])
     border = np.ones(len(starts) + 1, bool)
     border[1:-1] = capital[1:] | _ENDS_SENTENCE[code[stops[:-1] - 1]] | (lines[starts[1:]] > lines[stops[:-1]])
-    places = np.flatnonzero(border)
-    chosen = np.unique(np.concatenate([places[places < len(digests)], places[places >= STRETCH] - STRETCH]))
+    ends = np.flatnonzero(border)
+    # Where borders are far apart, further stretches follow each other without a gap.
+    places = np.arange(len(digests))
+    opened = places[(places - np.maximum.accumulate(np.where(border[: len(digests)], places, 0))) % STRETCH == 0]
+    chosen = np.unique(np.concatenate([opened, ends[ends >= STRETCH] - STRETCH]))
     return digests[chosen], starts[chosen], stops[chosen + STRETCH - 1]
 
 
 def _emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["digest", "doc_id", "start", "stop"]
     for batch in batches:
-        ids, parts, size = [], [], 0
-        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            found = stretches(text or b"")
-            ids.append(np.full(len(found[0]), doc_id, np.int64))
-            parts.append(found)
-            size += len(found[0])
+        parts, size = [], 0
+        for doc_id, version, text in zip(*(c.to_pylist() for c in batch.columns)):
+            digests, starts, stops = stretches(text or b"")
+            digests = digests.view(np.int64)
+            before = np.concatenate([np.zeros(1, np.int64), digests])[: len(digests)]
+            ids, versions = (np.full(len(digests), value, np.int64) for value in (doc_id, version))
+            parts.append((digests, before, ids, versions, starts.astype(np.int32), stops.astype(np.int32)))
+            size += len(digests)
             if size > 200_000:
-                yield _rows(ids, parts, names)
-                ids, parts, size = [], [], 0
+                yield _rows(parts)
+                parts, size = [], 0
         if parts:
-            yield _rows(ids, parts, names)
+            yield _rows(parts)
 
 
-def _rows(ids: list[np.ndarray], parts: list[tuple], names: list[str]) -> pa.RecordBatch:
-    digests, starts, stops = (np.concatenate(column) for column in zip(*parts))
-    arrays = [digests.view(np.int64), np.concatenate(ids), starts.astype(np.int32), stops.astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names)
+def _rows(parts: list[tuple]) -> pa.RecordBatch:
+    names = ["digest", "before", "doc_id", "version", "start", "stop"]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], names)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,11 +82,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, removed = [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             merged: list[dict] = []
-            for span in sorted(spans or [], key=lambda s: (s["start"], s["stop"])):
-                if merged and span["start"] <= merged[-1]["stop"] + 1:
-                    merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
+            goes_on = False
+            for span in sorted(spans or [], key=lambda s: s["start"]):
+                if merged and (goes_on or span["start"] <= merged[-1]["stop"] + 1):
+                    merged[-1]["stop"] = span["stop"]
                 else:
-                    merged.append(span)
+                    merged.append({"start": span["start"], "stop": span["stop"]})
+                goes_on = span["goes_on"]
             if merged:
                 edges = [0, *(x for s in merged for x in (s["start"], s["stop"])), len(text)]
                 text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -92,6 +101,31 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
 
+def _run_ends(found: DataFrame) -> DataFrame:
+    """Digests that several documents have, without those inside a run of constant neighbours.
+
+    ``first`` is the earliest document, ``goes_on`` tells that a run starts here
+    and lasts until the next digest of this table in the same text.
+    """
+    digests = found.groupBy("digest").agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.count("*").alias("times"),
+        F.min("before").alias("before"),
+        F.max("before").alias("other_before"),
+    )
+    # A stretch that always has the same one before it, and occurs as often, is its constant neighbour.
+    before = F.expr("if(before = other_before, before, 0)").alias("before")
+    shared = saved(digests.where("first < last").select("digest", "first", "times", before), "repeated-digests")
+    pairs = shared.alias("l").join(shared.alias("r"), F.expr("l.digest = r.before AND l.times = r.times"))
+    pairs = saved(pairs.select(F.col("l.digest").alias("left"), F.col("r.digest").alias("right")), "neighbours")
+    followed = pairs.select(F.col("left").alias("digest"), F.lit(True).alias("goes_on"))
+    preceded = pairs.select(F.col("right").alias("digest"), F.lit(True).alias("went_on"))
+    ends = shared.join(followed, "digest", "left").join(preceded, "digest", "left")
+    ends = ends.where("goes_on IS NULL OR went_on IS NULL")
+    return ends.select("digest", "first", F.coalesce("goes_on", F.lit(False)).alias("goes_on"))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Cut passages of 25 words or more that a document with a smaller ``doc_id`` has too.
 
@@ -100,15 +134,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Any passage of 50 words or more that starts and ends at a border is cut whole.
     Case and white space are ignored in comparing. Texts that are NULL or shorter
     than a stretch, repeats inside one document, and rows without a ``doc_id``
-    stay as they are. Other columns are ignored.
+    stay as they are. Rows that repeat a ``doc_id`` count as one document, and each
+    is cut by its own text. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    found = known.mapInArrow(_emit, "digest long, doc_id long, start int, stop int")
-    shared = found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    found = known.mapInArrow(_emit, "digest long, before long, doc_id long, version long, start int, stop int")
     # Written first: Spark splits a much-repeated digest only between plain inputs of a join.
-    shared = saved(shared.where("first < last").select("digest", "first"), "repeated-digests")
-    later = found.join(shared, "digest").where("doc_id > first")
-    spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    ends = saved(_run_ends(found), "run-ends")
+    later = found.join(ends, "digest").where("doc_id > first")
+    spans = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop", "goes_on")).alias("spans"))
     schema = "doc_id long, text string, removed array<struct<start: int, stop: int>>"
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_cut, schema)
+    return texts.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(_cut, schema)

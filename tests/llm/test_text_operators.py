@@ -193,3 +193,29 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     span = rows[60].spans[0]
     assert texts[60].encode()[span.start : span.stop] == b"zzgrumpf" and rows[80].score == 0
     assert {r.score for r in toxicity.find_toxicity(table(spark, texts), labels.limit(0)).collect()} == {0.0}
+
+
+def test_only_repeated_passages_are_cut(spark):
+    passages = [prose(60), prose(90), " ".join(RANDOM.choices(WORDS, k=100)).capitalize() + "."]  # the last has no border inside
+    texts = [" ".join(RANDOM.sample([*passages, prose(40), prose(30)], 4)) for _ in range(25)] + [passages[1]] * 3
+    rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(table(spark, texts)).collect()}
+    known, pasted = set(), set()
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        runs = [tuple(words[k : k + 25]) for k in range(len(words) - 24)]
+        repeated = {k + j for k, run in enumerate(runs) if run in known for j in range(25)}
+        known.update(runs)
+        code = text.encode()
+        spans = [(len(code[: s.start].split()), len(code[: s.stop].split())) for s in rows[i].removed]
+        assert {k for a, b in spans for k in range(a, b)} <= repeated
+        assert not any(p in rows[i].text for p in pasted)
+        pasted.update(p for p in passages if p in text)
+
+
+def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
+    passage, other = prose(50), prose(80)
+    rows = [(1, passage), (2, f"{other} {passage}"), (2, other), (2, None), (None, passage)]
+    found = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, passage), (2, f"{other} "), (2, other), (2, None), (None, passage)]
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(expected, key=str)
+    assert substring_dedup.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
