@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.plans import landing as plans
 from ledgerline.plans.merge import merged_table, table_changes
@@ -14,12 +13,6 @@ from ledgerline.sources.delimited import parse_delimited
 from ledgerline.tables import EXPORT_SCHEMAS, TABLE_FILES, read_table
 
 
-# Written classified lines; the partition values (status, folder) stay text.
-CLASSIFIED_LINES = T.StructType(
-    [T.StructField(n, T.StringType(), True) for n in ("file_name", "value", "status", "folder")]
-)
-
-
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
@@ -52,27 +45,20 @@ def landing_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the export lines: bad ones to a quarantine folder, good ones to typed tables.
 
-    Lines are classified in one pass and written once, partitioned by status
-    and folder (blank lines are dropped). The ``status=bad`` partition is the
-    quarantine, holding each bad line with its folder and file. Each folder's
-    ``status=good`` partition is then read on its own, by partition pruning, and
-    written as a typed Parquet table under ``tables/<folder>``. Returns the
-    quarantined lines.
+    The quarantine, under ``quarantine``, holds each bad line with its folder and
+    file. The good lines of each folder become a typed Parquet table under
+    ``tables/<folder>``; blank lines are dropped. Every line is written at most
+    once, by the task that reads it, so no folder is funnelled into one task.
+    Returns the quarantined lines.
     """
     target = out_dir or fresh_dir(spark, "landing")
-    classified = plans.classify_lines(_landing(spark, data_dir)).where(F.col("status") != "blank")
-    # Every task writes its own rows under the partition folders it meets; no
-    # shuffle, so the largest folder is never funnelled into one task.
-    write_parquet(
-        classified.select("status", "folder", "file_name", "value"),
-        f"{target}/lines",
-        partition_by=["status", "folder"],
-    )
-    lines = spark.read.schema(CLASSIFIED_LINES).parquet(f"{target}/lines")
+    lines = _landing(spark, data_dir)
+    bad = plans.classify_lines(lines).where("status = 'bad'").select("folder", "file_name", "value")
+    write_parquet(bad, f"{target}/quarantine")
     for folder, schema in EXPORT_SCHEMAS.items():
-        good = lines.where((F.col("status") == "good") & (F.col("folder") == folder))
+        good = plans.classify_lines(lines.where(F.col("folder") == folder)).where("status = 'good'")
         write_parquet(parse_delimited(good, schema, strict=True), f"{target}/tables/{folder}")
-    return lines.where(F.col("status") == "bad").select("folder", "file_name", "value")
+    return spark.read.schema(bad.schema).parquet(f"{target}/quarantine")
 
 
 def department_revenue_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

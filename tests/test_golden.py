@@ -6,11 +6,12 @@ an order with no items (4); a customer with no orders (3); an unsold category
 The tables are parsed from pipe-delimited text, as the export writes them.
 """
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from ledgerline.plans import customers, departments, exports
+from ledgerline.plans import customers, departments, exports, orders
 from ledgerline.sources.delimited import parse_delimited
 from ledgerline.tables import CATEGORIES, CUSTOMERS, DEPARTMENTS, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -126,3 +127,93 @@ def test_completed_orders_match_exactly(spark):
 def test_customers_without_orders(shop):
     got = rows(customers.customers_without_orders(shop["customers"], shop["orders"]))
     assert got == [(3, "Cy", None)]
+
+
+def test_product_sales(shop):
+    assert sorted(rows(departments.product_sales(shop["order_items"]))) == [
+        (101, 3, 3, 3, Decimal("201.00")),
+        (102, 1, 1, 1, Decimal("10.00")),
+        (103, 1, 1, 2, Decimal("50.50")),
+        (104, 1, 1, 1, Decimal("20.25")),
+        (105, 1, 1, 3, Decimal("30.00")),
+        (106, 1, 1, 1, Decimal("5.00")),
+        (999, 1, 1, 1, Decimal("7.00")),
+    ]
+
+
+def test_category_revenue_gathers_broken_links(shop):
+    got = rows(departments.category_revenue(shop["order_items"], shop["products"], shop["categories"]))
+    assert sorted(got, key=str) == [
+        (1, 4, 4, Decimal("211.00")),
+        (2, 1, 2, Decimal("50.50")),
+        (3, 1, 1, Decimal("20.25")),
+        (4, 1, 3, Decimal("30.00")),
+        (5, 1, 1, Decimal("5.00")),
+        (None, 1, 1, Decimal("7.00")),
+    ]
+
+
+def test_monthly_department_revenue(shop):
+    catalogue = (shop["products"], shop["categories"], shop["departments"])
+    got = rows(departments.monthly_department_revenue(shop["order_items"], shop["orders"], *catalogue))
+    february = date(2014, 2, 1)
+    assert sorted(got, key=str) == sorted(
+        [
+            (february, 2, Decimal("260.50")),
+            (february, 3, Decimal("20.25")),
+            (february, 10, Decimal("30.00")),
+            (february, None, Decimal("12.00")),
+            (None, 2, Decimal("1.00")),
+        ],
+        key=str,
+    )
+
+
+def test_order_totals(shop):
+    assert sorted(rows(orders.order_totals(shop["order_items"]))) == [
+        (1, 2, 3, Decimal("150.50")),
+        (2, 3, 3, Decimal("130.25")),
+        (3, 2, 4, Decimal("35.00")),
+        (10, 1, 1, Decimal("7.00")),
+        (77, 1, 1, Decimal("1.00")),
+    ]
+
+
+def test_daily_order_revenue(shop):
+    assert sorted(rows(orders.daily_order_revenue(shop["orders"], shop["order_items"]))) == [
+        (date(2014, 2, 22), 1, 2, Decimal("150.50")),
+        (date(2014, 2, 23), 1, 3, Decimal("130.25")),
+        (date(2014, 2, 24), 1, 2, Decimal("35.00")),
+        (date(2014, 2, 25), 1, 0, Decimal("0.00")),
+        (date(2014, 2, 26), 1, 1, Decimal("7.00")),
+    ]
+
+
+def test_orders_and_items_without_each_other(shop):
+    assert rows(orders.orders_without_items(shop["orders"], shop["order_items"])) == [(4, 2, "CLOSED")]
+    orphans = orders.orphan_order_items(shop["order_items"], shop["orders"])
+    assert [(r.order_item_id, r.order_item_order_id) for r in orphans.collect()] == [(9, 77)]
+
+
+def test_customer_order_date_range(shop):
+    assert sorted(rows(customers.customer_order_date_range(shop["orders"]))) == [
+        (1, date(2014, 2, 22), date(2014, 2, 23), 2),
+        (2, date(2014, 2, 24), date(2014, 2, 25), 2),
+        (9, date(2014, 2, 26), date(2014, 2, 26), 1),
+    ]
+
+
+def test_denormalized_items_keep_broken_links(shop):
+    names = ("order_items", "orders", "products", "categories", "departments")
+    got = {r[0]: tuple(r) for r in orders.denormalize_items(*(shop[n] for n in names)).collect()}
+    assert len(got) == 9
+    assert got[2] == (2, 1, 1, "COMPLETE", 103, 2, 2, "Fitness", 2, Decimal("50.50"))
+    assert got[7] == (7, 3, 2, "COMPLETE", 106, 5, None, None, 1, Decimal("5.00"))
+    assert got[8] == (8, 10, 9, "complete", 999, None, None, None, 1, Decimal("7.00"))
+    assert got[9] == (9, 77, None, None, 101, 1, 2, "Fitness", 1, Decimal("1.00"))
+
+
+def test_customer_state_revenue(spark, shop):
+    states = spark.createDataFrame([(1, "TX"), (2, None), (3, "CA")], "customer_id long, customer_state string")
+    got = rows(customers.customer_state_revenue(shop["order_items"], shop["orders"], states))
+    assert sorted(got, key=str) == [("TX", 2, 5, Decimal("280.75")), (None, 3, 3, Decimal("42.00"))]
