@@ -1,9 +1,18 @@
 """Cross-entropy difference of documents under two matched n-gram models.
 
 A target model is counted on trusted documents and a background model on all
-documents, over the same vocabulary of symbols and with the same smoothing. Per
-symbol, the difference of the two losses says how much more a text resembles the
-trusted ones; its mean scores the document.
+documents, over the same vocabulary and with the same smoothing. Per symbol, the
+difference of the two losses says how much more a text resembles the trusted
+ones; its mean scores the document.
+
+Both models count words and pairs of words, as many as the documents have. A text's
+own words are left out of the counts that score it, so trusted texts gain nothing
+from having been counted. A word that no other text has is spelled out instead, by
+runs of three symbols.
+
+Documents are dealt into blocks. A block sends its distinct words and pairs, each
+once, to be summed over all blocks, and gets back the sums of just those. So neither
+a frequent word nor a large vocabulary has to fit into one task.
 """
 
 from __future__ import annotations
@@ -15,7 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shared vocabulary of 64 symbols: white space, line feed, digit, 11 kinds of punctuation,
+from ledgerline.llm.text import mixed, word_hashes
+
+# Bytes of text in a block; bounds memory, not results.
+BLOCK_BYTES = 6_000_000
+# Key under which the number of all words is counted.
+ALL_WORDS = np.uint64(0)
+
+# Spelling knows 64 symbols: white space, line feed, digit, 11 kinds of punctuation,
 # letters without case, and the bytes of all other characters by their low bits.
 VOCABULARY = 64
 
@@ -68,35 +84,116 @@ def losses(counts: np.ndarray, weight: float = 2.0) -> np.ndarray:
     return -np.log((cube + weight * pair) / (cube.sum(axis=2, keepdims=True) + weight)).ravel()
 
 
+def _keys(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a text's words, and of each word with the one before it."""
+    words = word_hashes((text or b"").lower().split())
+    return words, mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+
+
+def _block_keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Sorted distinct keys of a block, the place of every key among them, and the number of words of each text."""
+    found = [_keys(text) for text in texts]
+    keys, places = np.unique(np.concatenate([[ALL_WORDS], *(k for pair in found for k in pair)]), return_inverse=True)
+    return keys, places[1:], [len(words) for words, _ in found]
+
+
+def _block_counts(block: pa.Table, parts: int) -> pa.Table:
+    """Distinct keys of a block with their counts, cut into the ranges that are summed together."""
+    keys, places, sizes = _block_keys(block["text"].to_pylist())
+    trusted = np.array([bool(x) for x in block["trusted"].to_pylist()])
+    sizes = np.array(sizes)
+    weights = np.repeat(trusted, sizes + np.maximum(sizes - 1, 0))
+    target = np.bincount(places, weights, len(keys)).astype(np.int64)
+    background = np.bincount(places, minlength=len(keys))
+    target[0], background[0] = sizes[trusted].sum(), sizes.sum()
+    width = np.uint64(2**64 // parts + 1) if parts > 1 else np.uint64(2**64 - 1)
+    part = (keys // width).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    columns = [[x.tobytes() for x in np.split(column, cuts)] for column in (keys, target, background)]
+    parts_found = part[np.concatenate([[0], cuts])]
+    ids = np.full(len(parts_found), block["block"][0].as_py())
+    return pa.table([pa.array(parts_found), pa.array(ids), *columns], ["part", "block", "keys", "target", "background"])
+
+
+def _sums(rows: pa.Table) -> pa.Table:
+    """Each block's keys of one range get their counts over all blocks."""
+    keys = [np.frombuffer(x, np.uint64) for x in rows["keys"].to_pylist()]
+    _, places = np.unique(np.concatenate(keys), return_inverse=True)
+    cuts = np.cumsum([len(x) for x in keys])[:-1]
+    columns = []
+    for name in ("target", "background"):
+        counts = np.concatenate([np.frombuffer(x, np.int64) for x in rows[name].to_pylist()])
+        sums = np.bincount(places, counts).astype(np.int64)[places]
+        columns.append([x.tobytes() for x in np.split(sums, cuts)])
+    return pa.table([rows["part"], rows["block"], *columns], ["part", "block", "target", "background"])
+
+
+def _word_losses(single: np.ndarray, pair: np.ndarray, total: float, every: float) -> np.ndarray:
+    """Loss in nats of each word of a text, from its count, that of its pair with the word before, and all words'."""
+    chance = (single / max(total, 1) + 1 / max(every, 1)) / 2
+    chance[1:] = (chance[1:] + pair / np.maximum(single[:-1], 1)) / 2
+    return -np.log(chance)
+
+
+def _score_text(text: bytes | None, counts: np.ndarray, own: np.ndarray, totals: np.ndarray, trusted: bool, spelling: np.ndarray):
+    """Number of symbols, and the mean loss per symbol of the target and the background model."""
+    n = (len(own) + 1) // 2
+    if not n:
+        return len(text or b""), 0.0, 0.0
+    blank = _BLANK[np.frombuffer(text, np.uint8)]
+    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+    spelled = np.add.reduceat(spelling[:, trigrams(text)], starts, axis=1, dtype=np.float64)
+    others = counts - own * np.array([[trusted], [True]])
+    left = totals - n * np.array([trusted, True])
+    known = others[1, :n] > 0
+    losses_of = (_word_losses(others[m, :n], others[m, n:], left[m], left[1]) for m in (0, 1))
+    target, background = (np.where(known, loss, spelled[m]).sum() / len(text) for m, loss in enumerate(losses_of))
+    return len(text), target, background
+
+
+_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+
+
 def cross_entropy_difference(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Score every document; ``trusted(doc_id)`` names those that the target model is counted on.
 
-    All documents are counted, so what Spark gathers grows with them, while the
-    models keep a fixed size. Returns, per input row, ``doc_id``, ``n_symbols``,
-    ``target_loss`` and ``background_loss`` (mean nats per symbol) and ``score``,
-    the second minus the first: above 0 a text is closer to the trusted ones.
-    NULL and empty texts have zero losses and score 0. Without trusted documents
-    the target model is uniform. Other columns are ignored.
+    Returns, per input row, ``doc_id``, ``n_symbols``, ``target_loss`` and
+    ``background_loss`` (mean nats per symbol) and ``score``, the second minus the
+    first: the higher, the closer a text is to the trusted ones. Words are compared
+    without the case of A to Z. Texts that are NULL or have no words have zero losses
+    and score 0. Without trusted documents the target model is uniform. Other
+    columns are ignored.
     """
     marked = trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("trusted")).distinct()
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    counted = texts.join(marked, "doc_id", "left").select("text", "trusted")
-    counts = counted.mapInArrow(_count, "trigram long, target long, background long")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(marked, "doc_id", "left")
+    counts = texts.select("text", "trusted").mapInArrow(_count, "trigram long, target long, background long")
     counts = counts.groupBy("trigram").agg(F.sum("target"), F.sum("background")).toPandas().to_numpy(np.int64)
     tables = np.zeros((2, VOCABULARY**3), np.int64)
     tables[:, counts[:, 0]] = counts[:, 1:].T
-    target, background = (losses(table).astype(np.float32) for table in tables)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                cells = trigrams(text)
-                n = max(1, len(cells))
-                rows.append((len(cells), target[cells].sum(dtype=np.float64) / n, background[cells].sum(dtype=np.float64) / n))
-            size, own, other = np.array(rows, np.float64).reshape(-1, 3).T
-            arrays = [batch.column("doc_id"), *map(pa.array, (size.astype(np.int64), own, other, other - own))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_symbols", "target_loss", "background_loss", "score"])
-
+    spelling = np.stack([losses(table) for table in tables]).astype(np.float32)
+
+    parts = 1 + int(tables[1].sum()) // BLOCK_BYTES
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))).groupBy("block")
+
+    def count(block: pa.Table) -> pa.Table:
+        return _block_counts(block, parts)
+
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        texts, marks = block["text"].to_pylist(), block["trusted"].to_pylist()
+        _, places, sizes = _block_keys(texts)
+        sums = sums.sort_by("part")
+        counts = np.stack([np.frombuffer(b"".join(sums[m].to_pylist()), np.int64) for m in ("target", "background")])
+        rows, at = [], 0
+        for text, mark, size in zip(texts, marks, sizes):
+            mine = places[at : at + size + max(size - 1, 0)]
+            at += len(mine)
+            _, which, times = np.unique(mine, return_inverse=True, return_counts=True)
+            rows.append(_score_text(text, counts[:, mine], times[which], counts[:, 0], bool(mark), spelling))
+        size, own, other = np.array(rows, np.float64).reshape(-1, 3).T
+        arrays = [block["doc_id"], *map(pa.array, (size.astype(np.int64), own, other, other - own))]
+        return pa.table(arrays, ["doc_id", "n_symbols", "target_loss", "background_loss", "score"])
+
+    counted = blocks.applyInArrow(count, "part long, block long, keys binary, target binary, background binary")
+    summed = counted.groupBy("part").applyInArrow(_sums, "part long, block long, target binary, background binary")
     schema = "doc_id long, n_symbols long, target_loss double, background_loss double, score double"
-    return texts.mapInArrow(score, schema)
+    return blocks.cogroup(summed.groupBy("block")).applyInArrow(score, schema)

@@ -159,6 +159,15 @@ def test_cross_entropy_prefers_texts_like_the_trusted_ones(spark):
     assert min(score[i] for i in range(10, 20)) > max(score[i] for i in range(20, 40)) and score[40] == 0
 
 
+def test_cross_entropy_tells_texts_apart_by_their_words(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 5000)
+    words = ["".join(RANDOM.choices("абвгдежзик", k=5)) for _ in range(400)]
+    texts = [" ".join(RANDOM.choices(words[:200] if i % 2 else words[200:], k=100)) for i in range(80)]
+    trusted = spark.createDataFrame([(i,) for i in range(1, 40, 2)], "doc_id long")
+    score = {r.doc_id: r.score for r in lm_scoring.cross_entropy_difference(table(spark, texts), trusted).collect()}
+    assert min(score[i] for i in range(41, 80, 2)) > max(score[i] for i in range(0, 80, 2)) + 0.1
+
+
 def test_passages_pasted_into_other_texts_are_cut(spark):
     passage = prose(60)
     texts = [prose(100)[:-1] + " " + passage + " " + prose(40), prose(70)[:-1] + " " + passage + " and " + prose(30), prose(90), *ODD_TEXTS]
