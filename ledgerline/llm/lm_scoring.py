@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import mixed, word_hashes
+from ledgerline.llm.text import key_ranges, mixed, word_hashes
 
 # Bytes of text in a block; bounds memory, not results.
 BLOCK_BYTES = 6_000_000
@@ -106,13 +106,10 @@ def _block_counts(block: pa.Table, parts: int) -> pa.Table:
     target = np.bincount(places, weights, len(keys)).astype(np.int64)
     background = np.bincount(places, minlength=len(keys))
     target[0], background[0] = sizes[trusted].sum(), sizes.sum()
-    width = np.uint64(2**64 // parts + 1) if parts > 1 else np.uint64(2**64 - 1)
-    part = (keys // width).astype(np.int64)
-    cuts = np.flatnonzero(np.diff(part)) + 1
+    found, cuts = key_ranges(keys, parts)
     columns = [[x.tobytes() for x in np.split(column, cuts)] for column in (keys, target, background)]
-    parts_found = part[np.concatenate([[0], cuts])]
-    ids = np.full(len(parts_found), block["block"][0].as_py())
-    return pa.table([pa.array(parts_found), pa.array(ids), *columns], ["part", "block", "keys", "target", "background"])
+    ids = np.full(len(found), block["block"][0].as_py())
+    return pa.table([pa.array(found), pa.array(ids), *columns], ["part", "block", "keys", "target", "background"])
 
 
 def _sums(rows: pa.Table) -> pa.Table:

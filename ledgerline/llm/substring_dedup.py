@@ -1,148 +1,143 @@
-"""Passages that documents repeat word for word, found by hashing aligned stretches.
-
-Lines and sentences are the natural units of a repeated passage, but a passage
-pasted into the middle of a line shares no whole line with its source. So each
-border (line start, sentence start, capitalised word) opens a stretch of 25 words
-and closes another. Two documents that share a passage share the stretches inside
-it, wherever it stands. Digests are grouped over all documents, the earliest
-document keeps its copy, and later copies are cut out with their offsets kept.
-
-Inside a repeated passage one stretch always follows the other. Such neighbours
-are told from the grouped digests, and only the two ends of each run of them are
-looked up in the documents, so a copy costs two rows, however long it is.
+"""Passages and lines that documents repeat word for word, found by hashing every stretch.
+
+A passage may be pasted anywhere, so every run of 25 words is hashed, whatever stands
+around it, and so is every shorter line as a whole. The earliest occurrence by
+document and place stays. Each later one is cut, in other documents and in the same
+one, and overlapping runs join to the true ends of the passage.
+
+Documents are dealt into blocks. A block sends each of its distinct digests once, with
+the first document that has it, and learns which of them an earlier document has. So
+a passage costs one entry per block, however often it is repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import saved
-from ledgerline.llm.text import window_hashes, word_hashes
+from ledgerline.llm.text import key_ranges, mixed, window_hashes, word_hashes
 
 STRETCH = 25
+# Bytes of text in a block; bounds memory, not results.
+BLOCK_BYTES = 6_000_000
 
-_BYTES = np.arange(256)
-_SPACE = np.isin(_BYTES, list(b" \t\n\x0b\f\r"))
-_ENDS_SENTENCE = np.isin(_BYTES, list(b".!?"))
-_CAPITAL = (_BYTES >= 65) & (_BYTES <= 90)
-_SMALL = (_BYTES >= 97) | (_BYTES == 32)  # a small letter, or a byte of a longer character
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+_POWERS = np.cumprod(np.full(STRETCH, 0x9E3779B97F4A7C15, np.uint64))
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first and last byte offset of the stretches that start or end at a border, and of those between."""
-    code = np.frombuffer(text, np.uint8)
-    blank = np.concatenate([[True], _SPACE[code], [True]])
+def _word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte offset of every word."""
+    blank = np.concatenate([[True], _SPACE[np.frombuffer(text, np.uint8)], [True]])
     edge = np.flatnonzero(blank[1:] != blank[:-1])
-    starts, stops = edge[::2], edge[1::2]
-    if len(starts) < STRETCH:
-        return np.empty(0, np.uint64), starts[:0], stops[:0]
-    digests = window_hashes(word_hashes(text.lower().split()), STRETCH)
-    first, second = code[starts], code[np.minimum(starts + 1, len(code) - 1)]
-    capital = (_CAPITAL[first] & _SMALL[second]) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    lines = np.concatenate([[0], np.cumsum(code == 10)])
-    border = np.ones(len(starts) + 1, bool)
-    border[1:-1] = capital[1:] | _ENDS_SENTENCE[code[stops[:-1] - 1]] | (lines[starts[1:]] > lines[stops[:-1]])
-    ends = np.flatnonzero(border)
-    # Where borders are far apart, further stretches follow each other without a gap.
-    places = np.arange(len(digests))
-    opened = places[(places - np.maximum.accumulate(np.where(border[: len(digests)], places, 0))) % STRETCH == 0]
-    chosen = np.unique(np.concatenate([opened, ends[ends >= STRETCH] - STRETCH]))
-    return digests[chosen], starts[chosen], stops[chosen + STRETCH - 1]
-
-
-def _emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts, size = [], 0
-        for doc_id, version, text in zip(*(c.to_pylist() for c in batch.columns)):
-            digests, starts, stops = stretches(text or b"")
-            digests = digests.view(np.int64)
-            before = np.concatenate([np.zeros(1, np.int64), digests])[: len(digests)]
-            ids, versions = (np.full(len(digests), value, np.int64) for value in (doc_id, version))
-            parts.append((digests, before, ids, versions, starts.astype(np.int32), stops.astype(np.int32)))
-            size += len(digests)
-            if size > 200_000:
-                yield _rows(parts)
-                parts, size = [], 0
-        if parts:
-            yield _rows(parts)
-
-
-def _rows(parts: list[tuple]) -> pa.RecordBatch:
-    names = ["digest", "before", "doc_id", "version", "start", "stop"]
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], names)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, removed = [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            merged: list[dict] = []
-            goes_on = False
-            for span in sorted(spans or [], key=lambda s: s["start"]):
-                if merged and (goes_on or span["start"] <= merged[-1]["stop"] + 1):
-                    merged[-1]["stop"] = span["stop"]
-                else:
-                    merged.append({"start": span["start"], "stop": span["stop"]})
-                goes_on = span["goes_on"]
-            if merged:
-                edges = [0, *(x for s in merged for x in (s["start"], s["stop"])), len(text)]
-                text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            texts.append(text)
-            removed.append(merged)
-        arrays = [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(removed, _SPANS)]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text", "removed"])
+    return edge[::2], edge[1::2]
 
 
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, first word and number of words of every run of 25 words and of every shorter line."""
+    words = word_hashes(text.lower().split())
+    if not len(words):
+        return words, np.empty(0, np.int64), np.empty(0, np.int64)
+    runs = window_hashes(words, STRETCH)
+    breaks = np.concatenate([[0], np.cumsum(np.frombuffer(text, np.uint8) == 10)])
+    first = np.flatnonzero(np.diff(breaks[_word_edges(text)[0]], prepend=-1))
+    sizes = np.diff(first, append=len(words))
+    place = np.minimum(np.arange(len(words)) - np.repeat(first, sizes), STRETCH - 1)
+    lines = mixed(np.add.reduceat(words * _POWERS[place], first) + sizes.astype(np.uint64))
+    short = sizes < STRETCH
+    return (
+        np.concatenate([runs, lines[short]]),
+        np.concatenate([np.arange(len(runs)), first[short]]),
+        np.concatenate([np.full(len(runs), STRETCH), sizes[short]]),
+    )
 
-def _run_ends(found: DataFrame) -> DataFrame:
-    """Digests that several documents have, without those inside a run of constant neighbours.
 
-    ``first`` is the earliest document, ``goes_on`` tells that a run starts here
-    and lasts until the next digest of this table in the same text.
+def _in_order(block: pa.Table) -> pa.Table:
+    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _block_stretches(block: pa.Table) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of each text of an ordered block; its distinct digests with the first document and word; all places."""
+    ids = block["doc_id"].to_pylist()
+    found = [stretches(b"" if i is None else text or b"") for i, text in zip(ids, block["text"].to_pylist())]
+    # The leading zero gives a block without words a digest, too.
+    digests = np.concatenate([np.zeros(1, np.uint64), *(digests for digests, _, _ in found)])
+    keys, index, places = np.unique(digests, return_index=True, return_inverse=True)
+    docs = np.repeat(np.array([0, *(i or 0 for i in ids)]), [1, *(len(digests) for digests, _, _ in found)])
+    words = np.concatenate([[0], *(first for _, first, _ in found)])
+    return found, keys, docs[index], words[index], places[1:]
+
+
+def _firsts(rows: pa.Table) -> pa.Table:
+    """Tell each block which digests of one range no earlier document of another block has."""
+    keys = [np.frombuffer(x, np.uint64) for x in rows["keys"].to_pylist()]
+    docs = np.concatenate([np.frombuffer(x, np.int64) for x in rows["docs"].to_pylist()])
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    first = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(first, places, docs)
+    own = np.split(docs == first[places], np.cumsum([len(x) for x in keys])[:-1])
+    return pa.table([rows["part"], rows["block"], [x.tobytes() for x in own]], ["part", "block", "own"])
+
+
+def _cut(text: bytes, repeated: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[bytes, list[dict]]:
+    """The text without its repeated stretches, and the byte offsets of what was cut."""
+    starts, stops = _word_edges(text)
+    depth = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(depth, first[repeated], 1)
+    np.add.at(depth, first[repeated] + sizes[repeated], -1)
+    edge = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
+    spans = [{"start": int(starts[a]), "stop": int(stops[b - 1])} for a, b in zip(edge[::2], edge[1::2])]
+    edges = [0, *(x for span in spans for x in span.values()), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
+
+
+def remove_repeated_passages(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Cut passages of 25 words or more, and shorter lines, that occurred before.
+
+    Returns, per input row, ``doc_id``, the remaining ``text``, ``removed``, the
+    byte offsets ``(start, stop)`` of what was cut from the original UTF-8 text, and
+    the ``carried`` columns as they were. An occurrence is earlier in a document with a
+    smaller ``doc_id``, or further up in the same one if the two do not overlap.
+    Case and white space are ignored in comparing. A text that is a single
+    short line is a document, not a repeated line, and stays. So do NULL texts and
+    rows without a ``doc_id``. Rows that repeat a ``doc_id`` count as one document,
+    and each is cut by its own text.
     """
-    digests = found.groupBy("digest").agg(
-        F.min("doc_id").alias("first"),
-        F.max("doc_id").alias("last"),
-        F.count("*").alias("times"),
-        F.min("before").alias("before"),
-        F.max("before").alias("other_before"),
-    )
-    # A stretch that always has the same one before it, and occurs as often, is its constant neighbour.
-    before = F.expr("if(before = other_before, before, 0)").alias("before")
-    shared = saved(digests.where("first < last").select("digest", "first", "times", before), "repeated-digests")
-    pairs = shared.alias("l").join(shared.alias("r"), F.expr("l.digest = r.before AND l.times = r.times"))
-    pairs = saved(pairs.select(F.col("l.digest").alias("left"), F.col("r.digest").alias("right")), "neighbours")
-    followed = pairs.select(F.col("left").alias("digest"), F.lit(True).alias("goes_on"))
-    preceded = pairs.select(F.col("right").alias("digest"), F.lit(True).alias("went_on"))
-    ends = shared.join(followed, "digest", "left").join(preceded, "digest", "left")
-    ends = ends.where("goes_on IS NULL OR went_on IS NULL")
-    return ends.select("digest", "first", F.coalesce("goes_on", F.lit(False)).alias("goes_on"))
-
-
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Cut passages of 25 words or more that a document with a smaller ``doc_id`` has too.
-
-    Returns, per input row, ``doc_id``, the remaining ``text`` and ``removed``, the
-    byte offsets ``(start, stop)`` of what was cut from the original UTF-8 text.
-    Any passage of 50 words or more that starts and ends at a border is cut whole.
-    Case and white space are ignored in comparing. Texts that are NULL or shorter
-    than a stretch, repeats inside one document, and rows without a ``doc_id``
-    stay as they are. Rows that repeat a ``doc_id`` count as one document, and each
-    is cut by its own text. Other columns are ignored.
-    """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
-    known = texts.where("doc_id IS NOT NULL")
-    found = known.mapInArrow(_emit, "digest long, before long, doc_id long, version long, start int, stop int")
-    # Written first: Spark splits a much-repeated digest only between plain inputs of a join.
-    ends = saved(_run_ends(found), "run-ends")
-    later = found.join(ends, "digest").where("doc_id > first")
-    spans = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "stop", "goes_on")).alias("spans"))
-    schema = "doc_id long, text string, removed array<struct<start: int, stop: int>>"
-    return texts.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(_cut, schema)
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    number = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), *carried)
+    blocks = texts.select(F.pmod(number, F.lit(parts)).alias("block"), "*").groupBy("block")
+
+    def send(block: pa.Table) -> pa.Table:
+        _, keys, first_docs, _, _ = _block_stretches(_in_order(block))
+        found, cuts = key_ranges(keys, parts)
+        columns = [[x.tobytes() for x in np.split(column, cuts)] for column in (keys, first_docs)]
+        ids = np.full(len(found), block["block"][0].as_py())
+        return pa.table([pa.array(found), pa.array(ids), *columns], ["part", "block", "keys", "docs"])
+
+    def cut(block: pa.Table, firsts: pa.Table) -> pa.Table:
+        block = _in_order(block)
+        found, _, first_docs, first_words, places = _block_stretches(block)
+        own = np.frombuffer(b"".join(firsts.sort_by("part")["own"].to_pylist()), bool)
+        texts, removed, at = [], [], 0
+        for doc_id, text, (digests, first, sizes) in zip(block["doc_id"].to_pylist(), block["text"].to_pylist(), found):
+            mine = places[at : at + len(digests)]
+            at += len(digests)
+            spans = []
+            repeated = ~own[mine] | (first_docs[mine] != doc_id) | (first >= first_words[mine] + sizes)
+            if len(digests) == 1 and sizes[0] < STRETCH:
+                repeated[:] = False
+            if repeated.any():
+                text, spans = _cut(text, repeated, first, sizes)
+            texts.append(text)
+            removed.append(spans)
+        columns = [block["doc_id"], pa.array(texts, pa.binary()).cast(pa.string()), pa.array(removed, _SPANS)]
+        return pa.table([*columns, *(block[name] for name in carried)], ["doc_id", "text", "removed", *carried])
+
+    sent = blocks.applyInArrow(send, "part long, block long, keys binary, docs binary")
+    firsts = sent.groupBy("part").applyInArrow(_firsts, "part long, block long, own binary")
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in carried)
+    schema = f"doc_id long, text string, removed array<struct<start: int, stop: int>>{kept}"
+    return blocks.cogroup(firsts.groupBy("block")).applyInArrow(cut, schema)

@@ -42,6 +42,13 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def key_ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the equal key ranges that sorted ``keys`` fall into, and where to split the keys between them."""
+    number = (keys // np.uint64((2**64 - 1) // ranges + 1 if ranges > 1 else 2**64 - 1)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(number)) + 1
+    return number[np.concatenate([[0], cuts])], cuts
+
+
 def shingle_set(text: bytes | None) -> np.ndarray:
     """Sorted distinct 5-word shingle hashes; a shorter text is one shingle, no words give none."""
     words = (text or b"").lower().split()

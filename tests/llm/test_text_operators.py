@@ -228,3 +228,11 @@ def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
     expected = [(1, passage), (2, f"{other} "), (2, other), (2, None), (None, passage)]
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(expected, key=str)
     assert substring_dedup.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_repeated_inside_one_document_are_cut(spark):
+    passage, between = prose(40), prose(30)
+    docs = table(spark, [f"{passage} {between} {passage}", "so " * 60])
+    rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(docs).collect()}
+    assert rows[0].text == f"{passage} {between} "
+    assert rows[1].text.split() == ["so"] * 25
