@@ -236,3 +236,12 @@ def test_passages_repeated_inside_one_document_are_cut(spark):
     rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(docs).collect()}
     assert rows[0].text == f"{passage} {between} "
     assert rows[1].text.split() == ["so"] * 25
+
+
+def test_passages_without_borders_and_short_lines_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 500)
+    passage = " ".join(RANDOM.choices(WORDS, k=70))
+    start, other, end = (" ".join(RANDOM.choices(WORDS, k=k)) for k in (7, 18, 9))
+    texts = [f"{start} {passage} {end}", f"{other} {passage}", f"Read more\n{start}", f"{end}\nread  MORE\n{other}"]
+    rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(table(spark, texts)).collect()}
+    assert [rows[i].text for i in range(4)] == [texts[0], f"{other} ", texts[2], f"{end}\n\n{other}"]
