@@ -3,6 +3,9 @@
 Documents of low quality go, one document of each near-duplicate group stays,
 repeated passages are cut, documents that contain benchmark items go, and what is
 left is packed into token sequences.
+
+The first stage gives every row a key of its own, so rows that repeat a ``doc_id`` or
+have none are judged one by one.
 """
 
 from __future__ import annotations
@@ -14,45 +17,57 @@ from ledgerline.llm import decontamination, near_duplicates, packing, quality_cl
 from ledgerline.llm.storage import saved
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+KEYED = ["row_key", *COLUMNS]
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores under its threshold.
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``: the ``doc_id`` in its first row, an unused number in rows that repeat it or have none."""
+    rows = docs.select(COLUMNS).withColumn("place", F.monotonically_increasing_id())
+    repeated = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    repeated = saved(repeated.where("n > 1").select("doc_id", "first"), "repeated-ids")
+    unused = F.lit((docs.agg(F.max("doc_id")).first()[0] or 0) + 1) + F.col("place")
+    own = F.expr("doc_id IS NOT NULL AND (first IS NULL OR place = first)")
+    rows = rows.join(repeated, "doc_id", "left").withColumn("row_key", F.when(own, F.col("doc_id")).otherwise(unused))
+    return rows.select(KEYED)
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """The rows with their key as ``doc_id``."""
+    return docs.select(F.col("row_key").alias("doc_id"), "text", "lang", "source", "n_chars")
 
-    Rows without a ``doc_id`` cannot be judged one by one and stay.
-    """
+
+def without(docs: DataFrame, keys: DataFrame, label: str) -> DataFrame:
+    """Drop the rows whose keys are in ``keys(doc_id)``."""
+    keys = saved(keys.select(F.col("doc_id").alias("row_key")).distinct(), label)
+    return docs.join(keys, "row_key", "left_anti").select(KEYED)
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier scores under its threshold."""
+    docs = saved(with_row_keys(docs), "keyed")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = quality_classifier.score_quality(docs, labels)
-    bad = saved(scored.where("predicted = 0 AND doc_id IS NOT NULL").select("doc_id"), "rejected")
-    return docs.select(COLUMNS).join(bad, "doc_id", "left_anti").select(COLUMNS)
+    scored = quality_classifier.score_quality(by_key(docs), labels)
+    return without(docs, scored.where("predicted = 0"), "rejected")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = saved(groups.where("NOT kept").select("doc_id").distinct(), "copies")
-    return docs.select(COLUMNS).join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """Keep the document with the smallest key of each near-duplicate group."""
+    return without(docs, near_duplicates.near_duplicates(by_key(docs)).where("NOT kept"), "copies")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; ``n_chars`` follows the text that is left."""
-    cut = substring_dedup.remove_repeated_passages(docs)
-    cut = saved(cut.where("size(removed) > 0").select("doc_id", F.col("text").alias("left_text")), "cut-texts")
-    changed = F.col("left_text").isNotNull()
-    return docs.select(COLUMNS).join(cut, "doc_id", "left").select(
-        "doc_id",
-        F.coalesce("left_text", "text").alias("text"),
-        "lang",
-        "source",
-        F.when(changed, F.length("left_text").cast("long")).otherwise(F.col("n_chars")).alias("n_chars"),
+    """Cut passages that occurred before; ``n_chars`` follows the text that is left."""
+    rows = docs.select(F.col("row_key").alias("doc_id"), "text", F.col("doc_id").alias("id"), "lang", "source", "n_chars")
+    cut = substring_dedup.remove_repeated_passages(rows, ("id", "lang", "source", "n_chars"))
+    n_chars = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return cut.select(
+        F.col("doc_id").alias("row_key"), F.col("id").alias("doc_id"), "text", "lang", "source", n_chars.alias("n_chars")
     )
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = saved(leaks.select("doc_id").distinct(), "leaks")
-    return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti").select(COLUMNS)
+    return without(docs, decontamination.contained_items(by_key(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")), "leaks")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
