@@ -1,18 +1,18 @@
 """Toxic passages by a linear-chain conditional random field over words.
 
 Documents carry the labels, so words are labelled first: a word counts as toxic
-where it stands in a toxic document and is found, in many different contexts, in
-toxic documents but hardly in others. Words are known by their beginnings, so inflected
-forms share what is learned. The field learns a weight for each beginning, for
-that of the word before, and for the step from one tag to the next. Forward and
-backward passes then give each word's probability of being toxic.
+where it stands in a toxic document and is found in toxic documents, but hardly in
+others, more often than chance explains. The field learns a weight for each word, for
+the word before, and for the step from one tag to the next. Forward and backward passes
+then give each word's probability of being toxic. A word that was not learned takes the
+weights of a toxic word with the same beginning, if no harmless word begins like that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +23,48 @@ from pyspark.sql import functions as F
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 # Chains restart after this many words, which bounds memory for texts of any length.
 CHAIN = 64
-# Bytes of a word that identify it.
-BEGINNING = 4
+# Characters that inflected forms of a word share.
+BEGINNING = 5
+# Unlearned words whose number a task remembers.
+REMEMBERED = 500_000
 
 
 def plain_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).split()
 
 
-def beginnings(words: list[bytes]) -> list[bytes]:
-    return [word[:BEGINNING] for word in words]
+def beginning(word: bytes) -> bytes:
+    return word.decode("utf-8", "replace")[:BEGINNING].encode()
+
+
+class WordNumbers(dict):
+    """Numbers of the learned words; another word has that of its beginning in ``beginnings``, or 0."""
+
+    def __init__(self, numbers: dict[bytes, int], beginnings: dict[bytes, int]):
+        super().__init__(numbers)
+        self.beginnings = beginnings
+
+    def __reduce__(self):
+        return WordNumbers, (dict(self), self.beginnings)
+
+    def __missing__(self, word: bytes) -> int:
+        number = self.beginnings.get(beginning(word), 0)
+        if len(self) < REMEMBERED:
+            self[word] = number
+        return number
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``numbers`` numbers the known beginnings; ``own`` and ``before`` hold their weights for a word and the next."""
+    """``numbers`` numbers the known words; ``own`` and ``before`` hold their weights for a word and the next."""
 
-    numbers: dict[bytes, int]
+    numbers: WordNumbers
     own: np.ndarray
     before: np.ndarray
     steps: np.ndarray
 
     def word_numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.numbers.get, beginnings(words), repeat(0)), np.int32, len(words))
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
 
     def marginals(self, numbers: np.ndarray) -> np.ndarray:
         """Probability of the toxic tag for each word of one text."""
@@ -91,32 +110,41 @@ def _forward_backward(odds: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray,
     return both[:, :, 1].T, joint.sum(axis=(0, 1))
 
 
-def _toxic_words(texts: list[list[bytes]], toxic: list[int], least_contexts: int, purity: float) -> set[bytes]:
-    """Words found after at least so many different words in toxic texts, nearly always in toxic texts.
+def _toxic_words(texts: list[list[bytes]], toxic: list[int], purity: float, doubt: float = 0.05) -> set[bytes]:
+    """Words that are nearly always in toxic texts, and too often for chance.
 
-    Counting contexts instead of texts keeps a much-copied toxic text from lending
-    its harmless words the same weight.
+    Surroundings are counted instead of texts, which keeps a much-copied toxic text
+    from lending its harmless words weight. They are words a little apart, so
+    an insult that always stands in the same phrase counts each time. Among all words
+    seen as often, fewer than ``doubt`` are expected to pass by chance.
     """
     seen: tuple[dict, dict] = ({}, {})
+    gap = [b""] * 4
     for words, label in zip(texts, toxic):
-        for before, word in set(zip([b"", *words], words)):
-            seen[label].setdefault(word, set()).add(before)
-    rate = max(1, sum(map(len, seen[1].values()))) / max(1, sum(map(len, seen[0].values())))
+        for word, *around in set(zip(words, gap + words, words[4:] + gap)):
+            seen[label].setdefault(word, set()).add(tuple(around))
+    bad, good = (max(1, sum(map(len, seen[label].values()))) for label in (1, 0))
+    share = bad / (bad + good)
+    times = np.sort([len(seen[0].get(word, ())) + len(seen[1].get(word, ())) for word in seen[0].keys() | seen[1].keys()])
     found = set()
     for word, contexts in seen[1].items():
-        clean = len(seen[0].get(word, ())) * rate
-        if len(contexts) >= least_contexts and len(contexts) >= purity * (len(contexts) + clean):
+        hits, clean = len(contexts), len(seen[0].get(word, ()))
+        if hits < purity * (hits + clean * bad / good):
+            continue
+        # Chernoff bound of the chance that so many of a harmless word's surroundings are toxic.
+        part = hits / (hits + clean)
+        chance = hits * log(share / part) + (clean * log((1 - share) / (1 - part)) if clean else 0)
+        if part > share and chance + log(len(times) - np.searchsorted(times, hits + clean)) < log(doubt):
             found.add(word)
     return found
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample: int = 1500, share: float = 0.05, purity: float = 0.985, rounds: int = 60
+    docs: DataFrame, labels: DataFrame, sample: int = 1500, purity: float = 0.985, rounds: int = 60
 ) -> ToxicityModel | None:
     """Fit on ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    Uses at most ``sample`` documents of each label, picked by hash order. A toxic
-    word needs as many contexts as ``share`` of the toxic documents, eight at least.
+    Uses at most ``sample`` documents of each label, picked by hash order.
     Returns ``None`` when there is no toxic document or no word that marks one.
     """
     turn = [F.xxhash64("doc_id"), "doc_id"]
@@ -124,9 +152,9 @@ def fit_toxicity(
     clean, bad = (known.where(F.col("toxic") == label).orderBy(*turn).limit(sample) for label in (0, 1))
     picked = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     picked = picked.join(F.broadcast(clean.union(bad)), "doc_id").orderBy(*turn, "toxic", "text").collect()
-    texts = [beginnings(plain_words(row["text"])) for row in picked]
+    texts = [plain_words(row["text"]) for row in picked]
     toxic = [row["toxic"] for row in picked]
-    marked = _toxic_words(texts, toxic, max(8, int(share * sum(toxic))), purity)
+    marked = _toxic_words(texts, toxic, purity)
     if not marked:
         return None
     chains, tags, numbers = [], [], {}
@@ -145,7 +173,11 @@ def fit_toxicity(
     # Unknown words count as harmless, so only words that raise a probability are kept.
     known = [(word, i) for word, i in numbers.items() if own[i] > own[0] + 0.5 or before[i] > 0.5]
     order = np.array([0, *(i for _, i in known)])
-    return ToxicityModel({w: i + 1 for i, (w, _) in enumerate(known)}, own[order], before[order], steps)
+    places = {word: i + 1 for i, (word, _) in enumerate(known)}
+    harmless = {beginning(word) for word in numbers if word not in marked}
+    shared = {beginning(word): i for word, i in places.items() if word in marked}
+    shared = {start: i for start, i in shared.items() if start not in harmless}
+    return ToxicityModel(WordNumbers(places, shared), own[order], before[order], steps)
 
 
 def _learn(x: np.ndarray, y: np.ndarray, size: int, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

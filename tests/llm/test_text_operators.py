@@ -245,3 +245,15 @@ def test_passages_without_borders_and_short_lines_are_cut(spark, monkeypatch):
     texts = [f"{start} {passage} {end}", f"{other} {passage}", f"Read more\n{start}", f"{end}\nread  MORE\n{other}"]
     rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(table(spark, texts)).collect()}
     assert [rows[i].text for i in range(4)] == [texts[0], f"{other} ", texts[2], f"{end}\n\n{other}"]
+
+
+def test_rare_insults_and_fixed_phrases_are_toxic_but_not_words_that_begin_alike(spark):
+    texts = [prose(60)[:-1] for _ in range(800)]
+    for i in range(0, 800, 2):  # made-up insults; one of them always follows the same word
+        texts[i] += (" you zzgrumpf " if i % 40 == 0 else f" {RANDOM.choice(WORDS)} worthqueb ") + prose(12)
+    for i in range(1, 800, 2):
+        texts[i] += " worth " + prose(12)
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(720)], "doc_id long, toxic int")
+    texts += ["such zzgrumpfs are here", "it is worth it"]
+    rows = {r.doc_id: r.predicted for r in toxicity.find_toxicity(table(spark, texts), labels).collect()}
+    assert all(rows[i] == int(i % 2 == 0) for i in range(720, 800))
