@@ -257,3 +257,4 @@ def test_rare_insults_and_fixed_phrases_are_toxic_but_not_words_that_begin_alike
     texts += ["such zzgrumpfs are here", "it is worth it"]
     rows = {r.doc_id: r.predicted for r in toxicity.find_toxicity(table(spark, texts), labels).collect()}
     assert all(rows[i] == int(i % 2 == 0) for i in range(720, 800))
+    assert (rows[800], rows[801]) == (1, 0)
