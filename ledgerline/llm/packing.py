@@ -1,11 +1,10 @@
 """Token sequences of fixed length whose sources keep their target proportions.
 
-Every source is a queue of documents. In deficit round-robin, each round gives
-every queue a quantum of tokens, and a queue sends its next document once the
-quanta it has saved up cover it. That round follows from the number of tokens
-ahead in the queue, so all documents are placed by running sums instead of one
-long loop, and what a queue has saved carries over from window to window and from
-partition to partition. The stream of documents is then cut every 1024 tokens.
+Every source is a queue of tokens. Each round takes from every queue its share of a
+window, cutting documents where the share ends, so a long document spreads over many
+windows instead of filling them. How many tokens a source has given by any round
+follows from its share, so all pieces are placed by running sums instead of one long
+loop. The stream is then cut every 1024 tokens.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from ledgerline.llm.storage import saved
 
 LENGTH = 1024
 SEPARATOR = 0
-# Rows or rounds that one task places; both bound memory, not results.
+# Rows that one task sums up and rounds that are placed at once; both bound memory, not results.
 QUEUE_ROWS = 20_000
 SLICE_ROUNDS = 4096
 
@@ -95,52 +94,70 @@ def _tokenized(docs: DataFrame, tokenizer: str) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id long, source string, ids binary, n long")
 
 
-def _placed(queue: DataFrame, targets: dict[str, float] | None) -> DataFrame:
-    """First position in the stream of all tokens for each row of ``queue(row, source, n)``."""
+def _queued(queue: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Number of tokens ahead of each row of ``queue(row, source, n)`` in its source, and the tokens of each source."""
     parts = max(1, queue.count() // QUEUE_ROWS)
     queue = queue.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
     sums = queue.groupBy("source", "part").agg(F.sum("n").alias("size"))
-    ahead = Window.partitionBy("source").orderBy("part")
-    sums = sums.withColumn("ahead", F.sum("size").over(ahead) - F.col("size"))
-    totals = sums.groupBy("source").agg(F.sum("size").alias("size"))
-    if targets is None:
-        share = F.col("size") / F.sum("size").over(Window.partitionBy())
-    else:
-        known = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
-        share = F.coalesce(F.try_element_at(known, "source"), F.lit(min(targets.values())))
-    quanta = totals.select("source", (share * LENGTH).alias("quantum"))
+    earlier = Window.partitionBy("source").orderBy("part")
+    sums = saved(sums.withColumn("before", F.sum("size").over(earlier) - F.col("size")), "queue-sums")
+    sizes = {row["source"]: row["size"] for row in sums.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     inside = Window.partitionBy("source", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    rounds = (
-        queue.join(sums.drop("size"), ["source", "part"])
-        .join(quanta, "source")
-        .withColumn("through", F.col("ahead") + F.sum("n").over(inside))
-        .withColumn("round", F.ceil(F.col("through") / F.col("quantum")))
-        .withColumn("slice", F.floor(F.col("round") / SLICE_ROUNDS))
-        .select("row", "source", "n", "through", "round", "slice")
-    )
-    rounds = saved(rounds, "rounds")
-    slices = rounds.groupBy("slice").agg(F.sum("n").alias("size"))
-    before = F.sum("size").over(Window.orderBy("slice")) - F.col("size")
-    order = Window.partitionBy("slice").orderBy("round", "source", "through").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rounds.join(slices.select("slice", before.alias("before")), "slice")
-    return placed.select("row", (F.col("before") + F.sum("n").over(order) - F.col("n")).alias("place"))
+    ahead = F.col("before") + F.sum("n").over(inside) - F.col("n")
+    return queue.join(sums.drop("size"), ["source", "part"]).select("row", ahead.alias("ahead")), sizes
+
+
+class _Rounds:
+    """Where the tokens of each source stand in the stream."""
+
+    def __init__(self, sizes: dict[str, int], targets: dict[str, float] | None):
+        self.numbers = {source: i for i, source in enumerate(sorted(sizes))}
+        self.sizes = np.array([sizes[source] for source in self.numbers], np.int64)
+        shares = self.sizes / max(1, self.sizes.sum())
+        if targets is not None:
+            shares = np.array([targets.get(source, min(targets.values())) for source in self.numbers])
+        self.quanta = shares * LENGTH
+
+    def given(self, rounds: np.ndarray) -> np.ndarray:
+        """Tokens that each source has given before each round."""
+        return np.minimum(np.floor(rounds[:, None] * self.quanta).astype(np.int64), self.sizes)
+
+    def pieces(self, source: str, ahead: int, n: int) -> Iterator[tuple[int, int, int]]:
+        """Start, length and place in the stream of each piece of ``n`` tokens that have ``ahead`` before them."""
+        i = self.numbers[source]
+        at, end = ahead, ahead + n
+        first = max(0, int(ahead / self.quanta[i]) - 1)
+        while at < end:
+            count = min(SLICE_ROUNDS, int((end - at) / self.quanta[i]) + 4)
+            given = self.given(np.arange(first, first + count + 1))
+            taken = np.diff(given[:, : i + 1], axis=0)
+            low, high = given[:-1, i], given[1:, i]
+            places = given[:-1].sum(axis=1) + taken[:, :i].sum(axis=1) - low
+            starts, stops = np.maximum(low, at), np.minimum(high, end)
+            for k in np.flatnonzero(starts < stops).tolist():
+                at = int(stops[k])
+                yield int(starts[k]) - ahead, at - int(starts[k]), int(places[k] + starts[k])
+            first += count
+
+
+def _cutter(rounds: _Rounds):
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, source, ids, n, ahead in zip(*(c.to_pylist() for c in batch.columns)):
+                wide = np.frombuffer(ids, np.uint16 if len(ids) == 2 * n else np.uint32).astype("<u4")
+                for start, left, place in rounds.pieces(source, ahead, n):
+                    while left:
+                        sequence, offset = divmod(place, LENGTH)
+                        length = min(LENGTH - offset, left)
+                        rows.append((doc_id, start, length, zlib.crc32(wide[start : start + length]), n, sequence, offset))
+                        start, left, place = start + length, left - length, place + length
+            columns = list(zip(*rows)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    for batch in batches:
-        rows = []
-        for doc_id, ids, n, place in zip(*(c.to_pylist() for c in batch.columns)):
-            wide = np.frombuffer(ids, np.uint16 if len(ids) == 2 * n else np.uint32).astype("<u4")
-            start = 0
-            while start < n:
-                sequence, offset = divmod(place + start, LENGTH)
-                length = min(LENGTH - offset, n - start)
-                crc = zlib.crc32(wide[start : start + length].tobytes())
-                rows.append((doc_id, start, length, crc, n, sequence, offset))
-                start += length
-        columns = list(zip(*rows)) or [()] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+    return cut
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, targets: dict[str, float] | None = None) -> DataFrame:
@@ -159,6 +176,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, targets: dict[
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = _tokenized(docs, path).withColumn("row", F.monotonically_increasing_id())
     tokens = saved(tokens, "tokens")
-    placed = _placed(tokens.select("row", "source", "n"), targets)
+    queued, sizes = _queued(tokens.select("row", "source", "n"))
     pieces = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return tokens.join(placed, "row").select("doc_id", "ids", "n", "place").mapInArrow(_cut, pieces)
+    return tokens.join(queued, "row").select("doc_id", "source", "ids", "n", "ahead").mapInArrow(
+        _cutter(_Rounds(sizes, targets)), pieces
+    )

@@ -258,3 +258,16 @@ def test_rare_insults_and_fixed_phrases_are_toxic_but_not_words_that_begin_alike
     rows = {r.doc_id: r.predicted for r in toxicity.find_toxicity(table(spark, texts), labels).collect()}
     assert all(rows[i] == int(i % 2 == 0) for i in range(720, 800))
     assert (rows[800], rows[801]) == (1, 0)
+
+
+def test_every_window_has_its_share_of_each_source(spark):
+    texts = [prose(6000) if i == 0 else prose(150) for i in range(90)]
+    docs = table(spark, texts, ("a", "b", "c"))
+    source = {r.doc_id: r.source for r in docs.collect()}
+    tokens, windows = Counter(), Counter()
+    for p in packing.pack_documents(docs).collect():
+        tokens[source[p.doc_id]] += p.length
+        windows[p.sequence_id, source[p.doc_id]] += p.length
+    for window in range(max(i for i, _ in windows)):
+        for name, size in tokens.items():
+            assert abs(windows[window, name] - packing.LENGTH * size / sum(tokens.values())) <= 6
