@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import saved
-from ledgerline.llm.text import let_sql, shingles_sql, words_sql
+from ledgerline.llm.text import SHINGLE_WORDS, let_sql, shingles_sql, words_sql
 
 # Items of at most so many shingles keep so many minima; a candidate holds so many of them.
 # At three quarters containment a true one is missed less than once in ten thousand.
@@ -30,13 +30,31 @@ def _by_size(position: int) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
+def _short_items(texts: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Items under five words, each as one run, in documents that have that run anywhere."""
+    items = benchmark.where("item_id IS NOT NULL").select("item_id", "text")
+    items = items.select("item_id", F.expr(f"size({words_sql('lower(text)')})").alias("n"), _shingle_column("text")[0].alias("run"))
+    items = saved(items.where(f"n BETWEEN 1 AND {SHINGLE_WORDS - 1}"), "short-items")
+    lengths = [row["n"] for row in items.select("n").distinct().collect()]
+    if not lengths:
+        return None
+    runs = ", ".join(
+        f"if(size(w) < {n}, array(), transform(sequence(0, greatest(size(w) - {n}, 0)), "
+        f"i -> xxhash64({', '.join(f'get(w, i + {k})' for k in range(n))})))"
+        for n in lengths
+    )
+    found = F.expr(let_sql(words_sql("lower(text)"), "w", f"array_distinct(concat({runs}))"))
+    pairs = texts.select("doc_id", F.explode(found).alias("run")).join(items, "run")
+    return pairs.select("doc_id", "item_id", F.lit(1).alias("n_shingles"), F.lit(1).alias("n_shared"), F.lit(1.0).alias("containment"))
+
+
 def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float = 0.75) -> DataFrame:
     """Find ``benchmark(item_id, text)`` items that documents contain.
 
     Returns ``doc_id``, ``item_id``, ``n_shingles`` (distinct 5-word shingles of
     the item), ``n_shared`` and ``containment`` for each pair that reaches the
-    threshold. An item under five words is found only in a document that has
-    just these words. NULL and blank texts on either side match nothing, rows
+    threshold. An item under five words counts as one shingle and is found wherever
+    these words follow each other. NULL and blank texts on either side match nothing, rows
     without an id are left out, repeated rows give one pair. Other columns are
     ignored.
     """
@@ -58,4 +76,6 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
         "doc_id", "item_id", F.size("shingles").alias("n_shingles"),
         F.size(F.array_intersect(_shingle_column("text"), "shingles")).alias("n_shared"),
     ).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-    return pairs.where(F.col("containment") >= containment).distinct()
+    pairs = pairs.where(F.col("containment") >= containment)
+    short = _short_items(texts, benchmark)
+    return (pairs if short is None else pairs.union(short)).distinct()

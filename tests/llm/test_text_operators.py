@@ -271,3 +271,10 @@ def test_every_window_has_its_share_of_each_source(spark):
     for window in range(max(i for i, _ in windows)):
         for name, size in tokens.items():
             assert abs(windows[window, name] - packing.LENGTH * size / sum(tokens.values())) <= 6
+
+
+def test_short_items_are_found_inside_longer_documents(spark):
+    benchmark = spark.createDataFrame([(1, "Zwei kurze Worte"), (2, "allein"), (3, prose(20))], "item_id long, text string")
+    texts = [f"{prose(40)} zwei kurze worte {prose(20)}", "zwei kurze andere Worte", "kurz und allein hier", None, "allein"]
+    found = decontamination.contained_items(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (2, 2), (4, 2)]
