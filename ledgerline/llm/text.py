@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-SPACES = r" \t\n\u000B\f\r"
+SPACES = r" \t\n\u000B\u000C\r"
 SPACE_CLASS = r"[\\x20\\x09-\\x0D]"
 
 _MIX = np.array(

@@ -51,6 +51,7 @@ def shingles(text, lower=True):
 def test_quality_counts_match_brute_force(spark):
     repeated = prose(30)
     texts = [*ODD_TEXTS, prose(50, [*WORDS[:200], *["the"] * 50]), f"{repeated}\n{repeated}\n#*$ {prose(20)}", "x\n\nx\n x\nx"]
+    texts += ["for one two three four of", "f", "\fab cd\f", "\v<f>\f|f \x0b", "#f*é$ %&f"]
     rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(table(spark, texts)).collect()}
     for i, text in enumerate(texts):
         words = (text or "").encode().split()
@@ -58,6 +59,8 @@ def test_quality_counts_match_brute_force(spark):
         covered = {k + j for k in range(len(words) - 4) if runs[tuple(words[k : k + 5])] > 1 for j in range(5)}
         lines = [line for line in (text or "").split("\n") if line.encode().strip()]
         assert (rows[i].n_words, rows[i].n_repeat_words) == (len(words), len(covered))
+        assert rows[i].word_chars == sum(len(w.decode()) for w in words)
+        assert rows[i].n_symbols == sum(c in "#*$%&|<>" for c in text or "")
         assert rows[i].n_dup_lines == len(lines) - len(set(lines))
         assert rows[i].base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
     assert rows[len(ODD_TEXTS)].kept and not rows[0].kept
@@ -278,3 +281,11 @@ def test_short_items_are_found_inside_longer_documents(spark):
     texts = [f"{prose(40)} zwei kurze worte {prose(20)}", "zwei kurze andere Worte", "kurz und allein hier", None, "allein"]
     found = decontamination.contained_items(table(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (2, 2), (4, 2)]
+
+
+def test_items_that_begin_or_end_with_f_are_found(spark):
+    items = ["forty two plain brown bears", "fast food fights", "\fflat lands are full of gulf\f"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(20)}\f{item.strip()}\f{prose(20)}" for item in items]
+    found = decontamination.contained_items(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2)]
