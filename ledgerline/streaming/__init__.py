@@ -12,6 +12,9 @@ For large aggregation state, set
 
 from ledgerline.streaming.completed_orders import stream_completed_orders
 from ledgerline.streaming.department_revenue import current_department_revenue, stream_department_revenue
+from ledgerline.streaming.events import write_heartbeat
+from ledgerline.streaming.hourly_sales import current_hourly_sales, late_purchases, stream_hourly_sales
+from ledgerline.streaming.signup_conversion import stream_signup_conversion
 from ledgerline.streaming.word_count import current_word_counts, stream_word_count
 
 __all__ = [
@@ -20,4 +23,9 @@ __all__ = [
     "current_department_revenue",
     "stream_word_count",
     "current_word_counts",
+    "stream_hourly_sales",
+    "current_hourly_sales",
+    "late_purchases",
+    "stream_signup_conversion",
+    "write_heartbeat",
 ]

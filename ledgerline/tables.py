@@ -54,6 +54,14 @@ ORDER_ITEMS = _schema(
     ("order_item_subtotal", MONEY),
     ("order_item_product_price", MONEY),
 )
+EVENTS = _schema(
+    ("event_id", T.LongType()),
+    ("ts", T.TimestampNTZType()),
+    ("user_id", T.LongType()),
+    ("event_type", T.StringType()),
+    ("value", T.DoubleType()),
+    ("props", T.StringType()),
+)
 LINES = _schema(("value", T.StringType()))
 EXPORT_LINES = _schema(("folder", T.StringType()), ("file_name", T.StringType()), ("value", T.StringType()))
 
@@ -79,6 +87,7 @@ TABLE_FILES = {
     "students": "students",
     "log_lines": "log_lines",
     "landing_lines": "landing_lines",
+    "events": "events",
 }
 
 
@@ -148,6 +157,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "students": STUDENTS,
     "log_lines": LINES,
     "landing_lines": EXPORT_LINES,
+    "events": EVENTS,
 }
 
 

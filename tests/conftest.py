@@ -26,6 +26,7 @@ TABLES = [
     "log_lines",
     "landing_lines",
     "students",
+    "events",
 ]
 
 
