@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import departments as plans
+from ledgerline.plans import sales
 from ledgerline.tables import read_table, read_tables
 
 
@@ -54,3 +55,9 @@ def department_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.department_daily_revenue(
         *read_tables(spark, data_dir, "order_items", "order_headers", "products", "categories", "departments")
     )
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by month, department and category with all subtotals."""
+    tables = read_tables(spark, data_dir, "order_items", "order_headers", "products", "categories", "departments")
+    return sales.revenue_subtotals(*tables)

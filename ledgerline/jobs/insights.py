@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline.operators.udf import map_rows
-from ledgerline.plans import activity, baskets, customers, loyalty
+from ledgerline.plans import activity, attribution, baskets, customers, loyalty
 from ledgerline.sinks.files import written
 from ledgerline.tables import read_table, read_tables
 
@@ -50,3 +50,25 @@ def user_log_events(
 def user_log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of each user in the log, and the orders named in them."""
     return activity.user_log_sessions(written(activity.user_activity(user_log_events(spark, data_dir)), "activity"))
+
+
+def peak_visits_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most visits open at once in every hour of the log."""
+    return activity.peak_visits_hourly(user_log_sessions(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with what its user did last before it."""
+    return attribution.purchase_attribution(read_table(spark, data_dir, "events"))
+
+
+def customer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rank and running revenue share of every customer."""
+    spend = customers.customer_spend(*read_tables(spark, data_dir, "order_items", "order_headers"))
+    return loyalty.customer_revenue_ranking(written(spend, "spend"))
+
+
+def active_customers_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different customers of the last 7, 30 and 90 days, for every day, from stored daily summaries."""
+    summaries = loyalty.daily_customer_summaries(read_table(spark, data_dir, "order_headers"))
+    return loyalty.active_customers_rolling(written(summaries, "daily_customers"))

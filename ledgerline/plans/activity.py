@@ -50,7 +50,7 @@ def user_log_sessions(activity: DataFrame, pause_minutes: int = 30) -> DataFrame
     number the calendar bounds, are put in order per user.
     """
     minutes = "unix_date(DATE(event_time)) * 1440L + hour(event_time) * 60 + minute(event_time)"
-    rows = activity.withColumn("stretch", F.expr(f"({minutes}) DIV {pause_minutes}"))
+    rows = activity.withColumn("stretch", F.expr(f"floor(({minutes}) / {pause_minutes})"))
     stretches = rows.groupBy("user_name", "stretch").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("lines")
     )
@@ -70,3 +70,33 @@ def user_log_sessions(activity: DataFrame, pause_minutes: int = 30) -> DataFrame
     return visits.join(named, ["user_name", "session_start"], "left").select(
         "user_name", "session_start", "session_end", "lines", F.coalesce("orders", F.lit(0)).cast("long").alias("orders")
     )
+
+
+def peak_visits_hourly(visits: DataFrame, linger_minutes: int = 30) -> DataFrame:
+    """Per hour with an open visit: how many there were, the most at once, and the first second with so many.
+
+    A visit stays open for ``linger_minutes`` after its ``session_end``, that second
+    included. It is cut at the full hours. Within an hour only its comings and goings per
+    second matter, so a busy hour is summed up before it is put in order.
+    """
+    until = F.expr(f"session_end + INTERVAL {linger_minutes} MINUTES")
+    number = "unix_date(CAST({0} AS DATE)) * 24L + hour({0})"
+    open_visits = visits.select("session_start", until.alias("until")).select(
+        "*", F.expr(f"explode(sequence({number.format('session_start')}, {number.format('until')}))").alias("number")
+    ).withColumn("hour", F.expr("timestampadd(HOUR, number, TIMESTAMP_NTZ'1970-01-01 00:00:00')"))
+    second = "minute({0}) * 60 + second({0})"
+    comes = f"named_struct('second', if(session_start < hour, 0, {second.format('session_start')}), 'change', 1)"
+    # A visit that outlasts the hour does not leave in it.
+    goes = f"named_struct('second', if(until >= hour + INTERVAL 1 HOUR, 3600, 1 + {second.format('until')}), 'change', -1)"
+    changes = open_visits.select("hour", F.expr(f"explode(array({comes}, {goes}))").alias("c")).where("c.second < 3600")
+    changes = changes.groupBy("hour", "c.second").agg(
+        F.sum("c.change").alias("change"), F.sum(F.expr("if(c.change > 0, 1, 0)")).alias("came")
+    )
+    at_once = F.sum("change").over(Window.partitionBy("hour").orderBy("second"))
+    peaks = changes.withColumn("at_once", at_once).groupBy("hour").agg(
+        F.sum("came").alias("visits"), F.max(F.struct("at_once", (-F.col("second")).alias("earliest"))).alias("peak")
+    )
+    return peaks.select(
+        "hour", "visits", F.col("peak.at_once").alias("peak_visits"),
+        F.expr("timestampadd(SECOND, -peak.earliest, hour)").alias("peak_time"),
+    )

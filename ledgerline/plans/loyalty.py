@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import order_day, order_day_duckdb, order_day_template
-from ledgerline.operators.ranks import quantile_bounds
+from ledgerline.operators.ranks import quantile_bounds, totals_from_top
 
 _DAY_DUCK = order_day_duckdb("order_date")
 
@@ -111,3 +111,72 @@ SELECT *, {_score_duck('(-recency_days)')} AS recency_score, {_score_duck('order
        {_score_duck('total_spend')} AS spend_score
 FROM measured
 """
+
+
+def customer_revenue_ranking(spend: DataFrame) -> DataFrame:
+    """Customers of ``spend(customer_id, total_spend)`` by spend, with their running share of all revenue.
+
+    ``rank`` is 1 plus the number of customers who spent more, so equal spends share a
+    rank and a running share. Rows with a NULL take no part.
+    """
+    spend = spend.where("customer_id IS NOT NULL AND total_spend IS NOT NULL").select("customer_id", "total_spend")
+    return spend.join(totals_from_top(spend, "total_spend"), "total_spend").select(
+        (F.col("above") + 1).alias("rank"), "customer_id", "total_spend",
+        F.col("running").cast("decimal(38,2)").alias("running_spend"),
+        F.expr("try_divide(CAST(running AS DOUBLE), CAST(total AS DOUBLE))").alias("running_share"),
+    )
+
+
+CUSTOMER_REVENUE_RANKING_SQL = """
+WITH spend AS (
+  SELECT o.order_customer_id AS customer_id, CAST(SUM(i.order_item_subtotal) AS DECIMAL(28,2)) AS total_spend
+  FROM order_items i JOIN order_headers o ON i.order_item_order_id = o.order_id
+  WHERE o.order_customer_id IS NOT NULL GROUP BY 1 HAVING total_spend IS NOT NULL
+), ranked AS (
+  SELECT *, RANK() OVER (ORDER BY total_spend DESC) AS rank,
+         CAST(SUM(total_spend) OVER (ORDER BY total_spend DESC) AS DECIMAL(38,2)) AS running_spend FROM spend
+)
+SELECT rank, customer_id, total_spend, running_spend,
+       CAST(running_spend AS DOUBLE) / NULLIF(CAST((SELECT SUM(total_spend) FROM spend) AS DOUBLE), 0) AS running_share
+FROM ranked
+"""
+
+
+def daily_customer_summaries(orders: DataFrame, precision: int = 14) -> DataFrame:
+    """Per order day a small summary (HyperLogLog sketch) of the customers who ordered.
+
+    Summaries of any days can be merged, so new days are added without reading earlier
+    orders again. Up to some thousand customers are told apart almost exactly, more with a
+    standard error of about ``1 / sqrt(2 ** precision)``.
+    """
+    days = orders.select(order_day("order_date").alias("order_day"), "order_customer_id")
+    days = days.where("order_day IS NOT NULL AND order_customer_id IS NOT NULL")
+    return days.groupBy("order_day").agg(F.hll_sketch_agg("order_customer_id", precision).alias("customers"))
+
+
+def distinct_customers(summaries: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """One row: how many different customers ordered from ``first_day`` to ``last_day``."""
+    chosen = summaries.where(F.col("order_day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    return chosen.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("customers")), F.lit(0)).alias("customers"))
+
+
+def active_customers_rolling(summaries: DataFrame, windows: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Per day and number of days: how many different customers ordered in the days up to it.
+
+    Every day from the first to the last summary has a row. The days are cut into months,
+    each of which gets the summaries it needs and is worked off by a task of its own.
+    """
+    span = summaries.agg(F.min("order_day").alias("first"), F.max("order_day").alias("last")).where("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("order_day"), F.col("last"))
+    days = days.join(summaries.groupBy("order_day").agg(F.hll_union_agg("customers").alias("customers")), "order_day", "left")
+    days = days.withColumn("window_days", F.explode(F.array(*map(F.lit, windows)))).withColumn(
+        "month", F.expr("explode(sequence(trunc(order_day, 'month'), least(last, date_add(order_day, window_days - 1)), INTERVAL 1 MONTH))")
+    )
+    rolling = None
+    for size in windows:
+        frame = Window.partitionBy("month").orderBy(F.unix_date("order_day")).rangeBetween(1 - size, 0)
+        part = days.where(F.col("window_days") == size).withColumn("merged", F.hll_union_agg("customers").over(frame))
+        rolling = part if rolling is None else rolling.union(part)
+    return rolling.where("month = trunc(order_day, 'month')").select(
+        "order_day", "window_days", F.hll_sketch_estimate("merged").alias("customers")
+    )

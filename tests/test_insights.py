@@ -116,6 +116,13 @@ def test_visits_join_across_stretches(spark):
     ]
 
 
+def test_visits_around_the_year_1970(spark):
+    times = ["1969-12-31 23:31:00", "1970-01-01 00:29:00"]
+    df = spark.createDataFrame([("u", t, []) for t in times], "user_name string, t string, orders array<string>")
+    df = df.select("user_name", F.col("t").cast("timestamp_ntz").alias("event_time"), "orders")
+    assert [r.lines for r in activity.user_log_sessions(df).collect()] == [1, 1]
+
+
 def test_export_merge(spark, tmp_path):
     for folder, schema in EXPORT_SCHEMAS.items():
         rows_ = [(1, "Old"), (2, "Same"), (3, None), (5, "Kept"), (5, "Kept")] if folder == "departments" else []
