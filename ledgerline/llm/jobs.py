@@ -13,6 +13,7 @@ from ledgerline.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    secret_scan,
     substring_dedup,
     toxicity,
     warc,
@@ -86,3 +87,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out)
     found = toxicity.find_toxicity(_table(spark, data_dir, "documents"), labels)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by pattern and by how hard they are to guess."""
+    return secret_scan.secret_report(secret_scan.find_secrets(_table(spark, data_dir, "documents")))
