@@ -14,6 +14,7 @@ the trees find is merged.
 from __future__ import annotations
 
 import heapq
+from bisect import insort
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ from ledgerline.llm.storage import saved
 
 TREE_ROWS = 2048
 ANCHOR_ROWS = 256
-LEAF_ROWS = 32
+LEAF_ROWS = 128
+# So many centres in a row without company show that rows are too far apart to be split by distance.
+LONELY_CENTRES = 24
 
 _TREE = "tree long, ids binary, labels binary, vectors binary, starts binary, stops binary, below binary, centres binary, radii binary"
 _TREE_TYPES = {"ids": np.int64, "labels": np.int64, "vectors": np.float64, "starts": np.int64, "stops": np.int64,
@@ -50,16 +53,16 @@ def cover_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
             node += 1
             continue
         below.append(len(starts))
-        groups, left = [], rows
-        while len(left):
+        groups, left, alone = [], rows, 0
+        while len(left) and alone < LONELY_CENTRES:
             # Rows farther than half the radius from every centre so far make a centre of their own.
             near = ((vectors[left] - vectors[left[0]]) ** 2).sum(axis=1) <= (radii[node] / 2) ** 2
             groups.append(left[near])
             left = left[~near]
-        small = [g for g in groups if len(g) * 4 < LEAF_ROWS]
-        groups = [g for g in groups if len(g) * 4 >= LEAF_ROWS]
+            alone = alone + 1 if len(groups[-1]) == 1 else 0
         # Lonely rows share leaves, so that the tree stays small where all rows are far apart.
-        lonely = np.concatenate(small) if small else np.empty(0, np.int64)
+        lonely = np.concatenate([left, *(g for g in groups if len(g) * 4 < LEAF_ROWS)])
+        groups = [g for g in groups if len(g) * 4 >= LEAF_ROWS]
         groups += [lonely[i : i + LEAF_ROWS] for i in range(0, len(lonely), LEAF_ROWS)]
         order[starts[node] : stops[node]] = np.concatenate(groups)
         place = starts[node]
@@ -132,40 +135,31 @@ class _Tree:
                     heapq.heappush(waiting, (-most[child], child))
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort([ids, -scores])[:k]
-    return scores[order], ids[order]
-
-
 def _positives(tree: _Tree, anchor: int, anchor_id: int, label: int, k: int) -> Iterator[tuple[int, int]]:
     """The tree's first ``k`` other rows of the anchor's label."""
-    scores, ids = np.empty(0), np.empty(0, np.int64)
-    for rows, products in tree.leaves(anchor, lambda _, most: len(scores) < k or most >= scores[-1]):
-        fits = (tree.labels[rows] == label) & (tree.ids[rows] != anchor_id)
-        if fits.any():
-            scores, ids = _best(np.append(scores, products[fits]), np.append(ids, tree.ids[rows][fits]), k)
-    yield from zip(ids.tolist(), scores.astype(np.int64).tolist())
+    best: list[tuple[float, int]] = []  # by falling score and id
+    for rows, products in tree.leaves(anchor, lambda _, most: len(best) < k or most >= -best[-1][0]):
+        least = -best[-1][0] if len(best) == k else -np.inf
+        fits = np.flatnonzero((products >= least) & (tree.labels[rows] == label) & (tree.ids[rows] != anchor_id))
+        best = sorted([*best, *zip((-products[fits]).tolist(), tree.ids[rows][fits].tolist())])[:k]
+    yield from ((number, int(-score)) for score, number in best)
 
 
 def _negatives(tree: _Tree, anchor: int, label: int, tops: list[int], share: tuple[int, int], k: int) -> Iterator[tuple[int, int, int]]:
     """For each distinct positive score, the tree's first ``k`` rows of other labels within its window."""
-    windows = [(top, -(-share[0] * top // share[1])) for top in tops if top >= 0]
-    found = {top: (np.empty(0), np.empty(0, np.int64)) for top, _ in windows}
-
-    def useful(least: float, most: float) -> bool:
-        return any(
-            most >= low and least <= top and (len(found[top][0]) < k or most >= found[top][0][-1]) for top, low in windows
-        )
-
-    for rows, products in tree.leaves(anchor, useful):
-        other = tree.labels[rows] != label
-        for top, low in windows:
-            scores, ids = found[top]
-            fits = other & (products <= top) & (products >= (low if len(scores) < k else max(low, scores[-1])))
-            if fits.any():
-                found[top] = _best(np.append(scores, products[fits]), np.append(ids, tree.ids[rows][fits]), k)
-    for top, (scores, ids) in found.items():
-        yield from zip([top] * len(ids), ids.tolist(), scores.astype(np.int64).tolist())
+    best: dict[int, list[tuple[float, int]]] = {top: [] for top in tops if top >= 0}
+    least = {top: -(-share[0] * top // share[1]) for top in best}  # rises once a window has k rows
+    for rows, products in tree.leaves(anchor, lambda low, high: any(low <= top and high >= least[top] for top in best)):
+        near = (products >= min(least.values())) & (products <= max(best)) & (tree.labels[rows] != label)
+        for score, number in zip(products[near].tolist(), tree.ids[rows][near].tolist()):
+            for top, found in best.items():
+                if least[top] <= score <= top:
+                    insort(found, (-score, number))
+                    if len(found) >= k:
+                        del found[k:]
+                        least[top] = -found[-1][0]
+    for top, found in best.items():
+        yield from ((top, number, int(-score)) for score, number in found)
 
 
 def _visits(anchors: DataFrame, trees: DataFrame, number: int, search: Callable, schema: str) -> DataFrame:

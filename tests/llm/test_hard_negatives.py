@@ -40,12 +40,14 @@ def test_negatives_equal_multiplying_all(spark, monkeypatch, spread):
     df = spark.createDataFrame([(*r, 1, 1) for r in rows], SCHEMA)
     monkeypatch.setattr(hard_negatives, "TREE_ROWS", 150)
     monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", 20)
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 8)
     got = {tuple(r) for r in mine_hard_negatives(df, F.col("vec_id") % 10 == 0).collect()}
     assert got == brute_force(rows) and len(got) > 100
     assert mine_hard_negatives(df.where("false"), F.lit(True)).count() == 0
 
 
-def test_nodes_cover_their_rows():
+def test_nodes_cover_their_rows(monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 16)
     chance = np.random.default_rng(4)
     vectors = np.concatenate([chance.normal(size=(500, 8)), np.zeros((100, 8)), chance.normal(size=(300, 8)) * 0.01])
     order, starts, stops, below, centres, radii = cover_tree(vectors)
