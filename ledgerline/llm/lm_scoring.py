@@ -10,7 +10,8 @@ own words are left out of the counts that score it, so trusted texts gain nothin
 from having been counted. A word that no other text has is spelled out instead, by
 runs of three symbols.
 
-Documents are dealt into blocks. A block sends its distinct words and pairs, each
+Documents are dealt into blocks. A block first asks which of its distinct words and
+pairs other blocks may have; the rest it has counted in full. The others it sends, each
 once, to be summed over all blocks, and gets back the sums of just those. So neither
 a frequent word nor a large vocabulary has to fit into one task.
 """
@@ -24,10 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import key_ranges, mixed, word_hashes
+from ledgerline.llm.storage import saved
+from ledgerline.llm.text import ELSEWHERE, SHORT, key_ranges, keys_elsewhere, mixed, shared_keys, short_keys, word_hashes
 
 # Bytes of text in a block; bounds memory, not results.
 BLOCK_BYTES = 6_000_000
+# Blocks whose words are compared by one task, for a range of digests.
+BLOCKS_PER_RANGE = 4
 # Key under which the number of all words is counted.
 ALL_WORDS = np.uint64(0)
 
@@ -97,19 +101,24 @@ def _block_keys(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, list
     return keys, places[1:], [len(words) for words, _ in found]
 
 
-def _block_counts(block: pa.Table, parts: int) -> pa.Table:
-    """Distinct keys of a block with their counts, cut into the ranges that are summed together."""
-    keys, places, sizes = _block_keys(block["text"].to_pylist())
-    trusted = np.array([bool(x) for x in block["trusted"].to_pylist()])
-    sizes = np.array(sizes)
-    weights = np.repeat(trusted, sizes + np.maximum(sizes - 1, 0))
-    target = np.bincount(places, weights, len(keys)).astype(np.int64)
-    background = np.bincount(places, minlength=len(keys))
-    target[0], background[0] = sizes[trusted].sum(), sizes.sum()
-    found, cuts = key_ranges(keys, parts)
-    columns = [[x.tobytes() for x in np.split(column, cuts)] for column in (keys, target, background)]
-    ids = np.full(len(found), block["block"][0].as_py())
-    return pa.table([pa.array(found), pa.array(ids), *columns], ["part", "block", "keys", "target", "background"])
+def _block_counts(texts: list[bytes | None], marks: list[bool | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Sorted distinct keys of a block, their counts in trusted and in all texts, every key's place, and the texts' sizes."""
+    keys, places, sizes = _block_keys(texts)
+    trusted, numbers = np.array([bool(x) for x in marks]), np.array(sizes)
+    weights = np.repeat(trusted, numbers + np.maximum(numbers - 1, 0))
+    counts = np.stack([np.bincount(places[weights], minlength=len(keys)), np.bincount(places, minlength=len(keys))])
+    counts[:, 0] = numbers[trusted].sum(), numbers.sum()
+    return keys, counts, places, sizes
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in the narrowest type that holds them; its width comes first."""
+    kind = np.min_scalar_type(counts.max(initial=0))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
 
 
 def _sums(rows: pa.Table) -> pa.Table:
@@ -119,10 +128,11 @@ def _sums(rows: pa.Table) -> pa.Table:
     cuts = np.cumsum([len(x) for x in keys])[:-1]
     columns = []
     for name in ("target", "background"):
-        counts = np.concatenate([np.frombuffer(x, np.int64) for x in rows[name].to_pylist()])
+        counts = np.concatenate([_unpacked(x) for x in rows[name].to_pylist()])
         sums = np.bincount(places, counts).astype(np.int64)[places]
-        columns.append([x.tobytes() for x in np.split(sums, cuts)])
-    return pa.table([rows["part"], rows["block"], *columns], ["part", "block", "target", "background"])
+        columns.append([_packed(x) for x in np.split(sums, cuts)])
+    elsewhere = pa.nulls(len(rows), pa.binary())
+    return pa.table([rows["part"], rows["block"], elsewhere, *columns], ["part", "block", "elsewhere", "target", "background"])
 
 
 def _word_losses(single: np.ndarray, pair: np.ndarray, total: float, every: float) -> np.ndarray:
@@ -161,7 +171,8 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     and score 0. Without trusted documents the target model is uniform. Other
     columns are ignored.
     """
-    marked = trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    # Written first, so that Spark knows its size: unless it is large, texts meet it without being moved.
+    marked = saved(trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(marked, "doc_id", "left")
     counts = texts.select("text", "trusted").mapInArrow(_count, "trigram long, target long, background long")
     counts = counts.groupBy("trigram").agg(F.sum("target"), F.sum("background")).toPandas().to_numpy(np.int64)
@@ -172,14 +183,32 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     parts = 1 + int(tables[1].sum()) // BLOCK_BYTES
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))).groupBy("block")
 
-    def count(block: pa.Table) -> pa.Table:
-        return _block_counts(block, parts)
+    ranges = 1 + parts // BLOCKS_PER_RANGE
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = np.concatenate([[ALL_WORDS], *(k for text in block["text"].to_pylist() for k in _keys(text))])
+        return short_keys(block["block"][0].as_py(), np.unique(keys), ranges)
+
+    def shared_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        bits = {part: bits for part, bits in zip(answers["part"].to_pylist(), answers["elsewhere"].to_pylist()) if bits is not None}
+        return shared_keys(keys, ranges, bits)
+
+    def count(block: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, counts, _, _ = _block_counts(block["text"].to_pylist(), block["trusted"].to_pylist())
+        shared = shared_of(keys, answers)
+        found, cuts = key_ranges(keys[shared], ranges)
+        columns = [[x.tobytes() for x in np.split(keys[shared], cuts)], *([_packed(x) for x in np.split(c[shared], cuts)] for c in counts)]
+        ids = np.full(len(found), block["block"][0].as_py())
+        binary = [pa.array(column[: len(found)], pa.binary()) for column in columns]
+        return pa.table([pa.array(found), pa.array(ids), *binary], ["part", "block", "keys", "target", "background"])
 
-    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts, marks = block["text"].to_pylist(), block["trusted"].to_pylist()
-        _, places, sizes = _block_keys(texts)
-        sums = sums.sort_by("part")
-        counts = np.stack([np.frombuffer(b"".join(sums[m].to_pylist()), np.int64) for m in ("target", "background")])
+        keys, counts, places, sizes = _block_counts(texts, marks)
+        shared = shared_of(keys, answers)
+        sums = answers.filter(answers["elsewhere"].is_null()).sort_by("part")
+        for own, name in zip(counts, ("target", "background")):
+            own[shared] = np.concatenate([np.empty(0, np.int64), *map(_unpacked, sums[name].to_pylist())])
         rows, at = [], 0
         for text, mark, size in zip(texts, marks, sizes):
             mine = places[at : at + size + max(size - 1, 0)]
@@ -190,7 +219,11 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         arrays = [block["doc_id"], *map(pa.array, (size.astype(np.int64), own, other, other - own))]
         return pa.table(arrays, ["doc_id", "n_symbols", "target_loss", "background_loss", "score"])
 
-    counted = blocks.applyInArrow(count, "part long, block long, keys binary, target binary, background binary")
-    summed = counted.groupBy("part").applyInArrow(_sums, "part long, block long, target binary, background binary")
+    answers = blocks.applyInArrow(ask, SHORT).groupBy("part").applyInArrow(keys_elsewhere, ELSEWHERE)
+    counted = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        count, "part long, block long, keys binary, target binary, background binary"
+    )
+    summed = counted.groupBy("part").applyInArrow(_sums, f"{ELSEWHERE}, target binary, background binary")
+    answers = answers.unionByName(summed, allowMissingColumns=True)
     schema = "doc_id long, n_symbols long, target_loss double, background_loss double, score double"
-    return blocks.cogroup(summed.groupBy("block")).applyInArrow(score, schema)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)

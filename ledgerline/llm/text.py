@@ -8,6 +8,7 @@ tab, form feed and carriage return. Comparing text lower-cases A to Z only.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 SHINGLE_WORDS = 5
@@ -46,7 +47,38 @@ def key_ranges(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the equal key ranges that sorted ``keys`` fall into, and where to split the keys between them."""
     number = (keys // np.uint64((2**64 - 1) // ranges + 1 if ranges > 1 else 2**64 - 1)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(number)) + 1
-    return number[np.concatenate([[0], cuts])], cuts
+    return number[np.concatenate([[0], cuts])[: len(number)]], cuts
+
+
+SHORT = "part long, block long, short binary"
+ELSEWHERE = "part long, block long, elsewhere binary"
+
+
+def short_keys(block: int, keys: np.ndarray, ranges: int) -> pa.Table:
+    """Half of each of a block's sorted keys, by range: enough to tell almost all that no other block has."""
+    found, cuts = key_ranges(keys, ranges)
+    shorts = [x.tobytes() for x in np.split(keys.astype(np.uint32), cuts)]
+    return pa.table([pa.array(found), pa.array(np.full(len(found), block)), shorts], ["part", "block", "short"])
+
+
+def keys_elsewhere(rows: pa.Table) -> pa.Table:
+    """Tell each block, by one bit for each :func:`short_keys`, which keys of one range other blocks may have, too."""
+    shorts = [np.frombuffer(x, np.uint32) for x in rows["short"].to_pylist()]
+    every = np.concatenate(shorts)
+    ordered = np.sort(every)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    place = np.searchsorted(twice, every)
+    shared = np.zeros(len(every), bool) if not len(twice) else twice[np.minimum(place, len(twice) - 1)] == every
+    bits = [np.packbits(x).tobytes() for x in np.split(shared, np.cumsum([len(x) for x in shorts])[:-1])]
+    return pa.table([rows["part"], rows["block"], bits], ["part", "block", "elsewhere"])
+
+
+def shared_keys(keys: np.ndarray, ranges: int, bits: dict[int, bytes]) -> np.ndarray:
+    """Which of a block's sorted keys other blocks may have, from the answers of :func:`keys_elsewhere` by range."""
+    found, cuts = key_ranges(keys, ranges)
+    sizes = np.diff([0, *cuts, len(keys)])
+    parts = [np.unpackbits(np.frombuffer(bits[part], np.uint8), count=size) for part, size in zip(found.tolist(), sizes)]
+    return np.concatenate(parts).astype(bool)
 
 
 def shingle_set(text: bytes | None) -> np.ndarray:

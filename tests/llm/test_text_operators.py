@@ -241,13 +241,36 @@ def test_passages_repeated_inside_one_document_are_cut(spark):
     assert rows[1].text.split() == ["so"] * 25
 
 
+def test_cut_words_equal_brute_force(spark, monkeypatch):
+    """Every repeated run of 25 words and every repeated line goes, and nothing else."""
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 3000)
+    lines = [" ".join(RANDOM.choices(WORDS, k=k)) for k in (5, 12, 12, 20, 24, 25, 40, 90)]
+    texts = ["\n".join(RANDOM.choice([*lines, prose(30)]) for _ in range(RANDOM.randint(2, 6))) for _ in range(60)]
+    rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(table(spark, texts)).collect()}
+    first: dict[tuple, tuple[int, int]] = {}
+    for i, text in enumerate(texts):
+        words, at, units = text.lower().split(), 0, []
+        for line in text.lower().split("\n"):
+            units += [(at, ("line", *line.split()))] if 12 <= len(line.split()) < 25 else []
+            at += len(line.split())
+        units += [(k, ("run", *words[k : k + 25])) for k in range(len(words) - 24)]
+        gone = set()
+        for k, unit in sorted(units):
+            doc, place = first.setdefault(unit, (i, k))
+            if doc < i or k >= place + len(unit) - 1:
+                gone |= set(range(k, k + len(unit) - 1))
+        spans = [(len(text[: s.start].split()), len(text[: s.stop].split())) for s in rows[i].removed]
+        assert {k for a, b in spans for k in range(a, b)} == gone
+
+
 def test_passages_without_borders_and_short_lines_are_cut(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 500)
     passage = " ".join(RANDOM.choices(WORDS, k=70))
     start, other, end = (" ".join(RANDOM.choices(WORDS, k=k)) for k in (7, 18, 9))
     texts = [f"{start} {passage} {end}", f"{other} {passage}", f"Read more\n{start}", f"{end}\nread  MORE\n{other}"]
-    rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(table(spark, texts)).collect()}
-    assert [rows[i].text for i in range(4)] == [texts[0], f"{other} ", texts[2], f"{end}\n\n{other}"]
+    cut = lambda words: substring_dedup.remove_repeated_passages(table(spark, texts), line_words=words).orderBy("doc_id").collect()
+    assert [r.text for r in cut(1)] == [texts[0], f"{other} ", texts[2], f"{end}\n\n{other}"]
+    assert [r.text for r in cut(3)] == [texts[0], f"{other} ", texts[2], texts[3]]
 
 
 def test_rare_insults_and_fixed_phrases_are_toxic_but_not_words_that_begin_alike(spark):
