@@ -10,10 +10,9 @@ own words are left out of the counts that score it, so trusted texts gain nothin
 from having been counted. A word that no other text has is spelled out instead, by
 runs of three symbols.
 
-Documents are dealt into blocks. A block first asks which of its distinct words and
-pairs other blocks may have; the rest it has counted in full. The others it sends, each
-once, to be summed over all blocks, and gets back the sums of just those. So neither
-a frequent word nor a large vocabulary has to fit into one task.
+Documents are dealt into blocks. A block sends its distinct words and pairs, each
+once, to be summed over all blocks, and gets back the sums of those that other blocks
+have, too. So neither a frequent word nor a large vocabulary has to fit into one task.
 """
 
 from __future__ import annotations
@@ -26,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import saved
-from ledgerline.llm.text import ELSEWHERE, SHORT, key_ranges, keys_elsewhere, mixed, shared_keys, short_keys, word_hashes
+from ledgerline.llm.text import ELSEWHERE, key_ranges, mixed, shared_keys, word_hashes
 
 # Bytes of text in a block; bounds memory, not results.
 BLOCK_BYTES = 6_000_000
 # Blocks whose words are compared by one task, for a range of digests.
 BLOCKS_PER_RANGE = 4
+# Up to so many trusted ids (some 30 MB) are sent to every task; with more, texts move to meet them.
+BROADCAST_IDS = 2_000_000
 # Key under which the number of all words is counted.
 ALL_WORDS = np.uint64(0)
 
@@ -122,17 +123,17 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _sums(rows: pa.Table) -> pa.Table:
-    """Each block's keys of one range get their counts over all blocks."""
+    """Tell each block which of its keys of one range others have, and the counts of these over all blocks."""
     keys = [np.frombuffer(x, np.uint64) for x in rows["keys"].to_pylist()]
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
+    _, places, blocks = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
     cuts = np.cumsum([len(x) for x in keys])[:-1]
+    shared = np.split(blocks[places] > 1, cuts)
     columns = []
     for name in ("target", "background"):
-        counts = np.concatenate([_unpacked(x) for x in rows[name].to_pylist()])
-        sums = np.bincount(places, counts).astype(np.int64)[places]
-        columns.append([_packed(x) for x in np.split(sums, cuts)])
-    elsewhere = pa.nulls(len(rows), pa.binary())
-    return pa.table([rows["part"], rows["block"], elsewhere, *columns], ["part", "block", "elsewhere", "target", "background"])
+        sums = np.bincount(places, np.concatenate([_unpacked(x) for x in rows[name].to_pylist()])).astype(np.int64)
+        columns.append([_packed(x[which]) for x, which in zip(np.split(sums[places], cuts), shared)])
+    bits = [np.packbits(x).tobytes() for x in shared]
+    return pa.table([rows["part"], rows["block"], bits, *columns], ["part", "block", "elsewhere", "target", "background"])
 
 
 def _word_losses(single: np.ndarray, pair: np.ndarray, total: float, every: float) -> np.ndarray:
@@ -171,8 +172,8 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     and score 0. Without trusted documents the target model is uniform. Other
     columns are ignored.
     """
-    # Written first, so that Spark knows its size: unless it is large, texts meet it without being moved.
     marked = saved(trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted")
+    marked = F.broadcast(marked) if marked.count() <= BROADCAST_IDS else marked
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(marked, "doc_id", "left")
     counts = texts.select("text", "trusted").mapInArrow(_count, "trigram long, target long, background long")
     counts = counts.groupBy("trigram").agg(F.sum("target"), F.sum("background")).toPandas().to_numpy(np.int64)
@@ -185,30 +186,20 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ranges = 1 + parts // BLOCKS_PER_RANGE
 
-    def ask(block: pa.Table) -> pa.Table:
-        keys = np.concatenate([[ALL_WORDS], *(k for text in block["text"].to_pylist() for k in _keys(text))])
-        return short_keys(block["block"][0].as_py(), np.unique(keys), ranges)
-
-    def shared_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-        bits = {part: bits for part, bits in zip(answers["part"].to_pylist(), answers["elsewhere"].to_pylist()) if bits is not None}
-        return shared_keys(keys, ranges, bits)
-
-    def count(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def count(block: pa.Table) -> pa.Table:
         keys, counts, _, _ = _block_counts(block["text"].to_pylist(), block["trusted"].to_pylist())
-        shared = shared_of(keys, answers)
-        found, cuts = key_ranges(keys[shared], ranges)
-        columns = [[x.tobytes() for x in np.split(keys[shared], cuts)], *([_packed(x) for x in np.split(c[shared], cuts)] for c in counts)]
+        found, cuts = key_ranges(keys, ranges)
+        columns = [[x.tobytes() for x in np.split(keys, cuts)], *([_packed(x) for x in np.split(c, cuts)] for c in counts)]
         ids = np.full(len(found), block["block"][0].as_py())
-        binary = [pa.array(column[: len(found)], pa.binary()) for column in columns]
-        return pa.table([pa.array(found), pa.array(ids), *binary], ["part", "block", "keys", "target", "background"])
+        return pa.table([pa.array(found), pa.array(ids), *columns], ["part", "block", "keys", "target", "background"])
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
         texts, marks = block["text"].to_pylist(), block["trusted"].to_pylist()
         keys, counts, places, sizes = _block_counts(texts, marks)
-        shared = shared_of(keys, answers)
-        sums = answers.filter(answers["elsewhere"].is_null()).sort_by("part")
+        sums = sums.sort_by("part")
+        shared = shared_keys(keys, ranges, dict(zip(sums["part"].to_pylist(), sums["elsewhere"].to_pylist())))
         for own, name in zip(counts, ("target", "background")):
-            own[shared] = np.concatenate([np.empty(0, np.int64), *map(_unpacked, sums[name].to_pylist())])
+            own[shared] = np.concatenate([_unpacked(x) for x in sums[name].to_pylist()])
         rows, at = [], 0
         for text, mark, size in zip(texts, marks, sizes):
             mine = places[at : at + size + max(size - 1, 0)]
@@ -219,11 +210,7 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         arrays = [block["doc_id"], *map(pa.array, (size.astype(np.int64), own, other, other - own))]
         return pa.table(arrays, ["doc_id", "n_symbols", "target_loss", "background_loss", "score"])
 
-    answers = blocks.applyInArrow(ask, SHORT).groupBy("part").applyInArrow(keys_elsewhere, ELSEWHERE)
-    counted = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        count, "part long, block long, keys binary, target binary, background binary"
-    )
+    counted = blocks.applyInArrow(count, "part long, block long, keys binary, target binary, background binary")
     summed = counted.groupBy("part").applyInArrow(_sums, f"{ELSEWHERE}, target binary, background binary")
-    answers = answers.unionByName(summed, allowMissingColumns=True)
     schema = "doc_id long, n_symbols long, target_loss double, background_loss double, score double"
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return blocks.cogroup(summed.groupBy("block")).applyInArrow(score, schema)
