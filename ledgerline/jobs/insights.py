@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline.operators.udf import map_rows
-from ledgerline.plans import activity, attribution, baskets, customers, loyalty
+from ledgerline.plans import activity, attribution, baskets, customers, forecasts, loyalty
 from ledgerline.sinks.files import written
 from ledgerline.tables import read_table, read_tables
 
@@ -72,3 +72,18 @@ def active_customers_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different customers of the last 7, 30 and 90 days, for every day, from stored daily summaries."""
     summaries = loyalty.daily_customer_summaries(read_table(spark, data_dir, "order_headers"))
     return loyalty.active_customers_rolling(written(summaries, "daily_customers"))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of every product expected in each of the next four weeks."""
+    items, orders, products = read_tables(spark, data_dir, "order_items", "order_headers", "products")
+    span = forecasts.order_span(orders)
+    units = written(forecasts.weekly_units(items, orders, span[1]), "weekly_units")
+    return forecasts.product_demand_forecast(units, products, span)
+
+
+def customer_return_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every customer orders again within 90 days."""
+    orders = read_table(spark, data_dir, "order_headers")
+    habits = forecasts.customer_habits(orders, forecasts.order_span(orders)[1])
+    return forecasts.customer_return_probability(written(habits, "customer_habits"))

@@ -1,4 +1,4 @@
-"""SQL over the retail tables, and a caller's per-row function over the orders."""
+"""Work on tables a caller names: SQL over them, their column profiles, and a per-row function over the orders."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerline.operators.profiles import table_profiles as profiles_of
 from ledgerline.operators.udf import map_rows
 from ledgerline.operators.views import register_views, run_sql
 from ledgerline.tables import read_table
@@ -73,3 +74,11 @@ def map_rows_user_function(
 ORDER_SUMMARY_DUCKDB_SQL = """
 SELECT order_id, order_customer_id AS customer_id, upper(trim(order_status, ' ')) AS status FROM order_headers
 """
+
+
+SHOP_TABLES = ("departments", "categories", "products", "customers", "order_headers", "order_items")
+
+
+def table_profiles(spark: SparkSession, data_dir: str, names: tuple[str, ...] = SHOP_TABLES) -> DataFrame:
+    """Missing and distinct values, range and most frequent value of every column of the named tables."""
+    return profiles_of({name: read_table(spark, data_dir, name) for name in names})
