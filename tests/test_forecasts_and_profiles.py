@@ -94,7 +94,7 @@ def test_probabilities_from_short_histories(spark):
 
 def test_profiles_match_plain_counting(spark):
     chance = random.Random(3)
-    texts = ["", " a", "a", "A", "é", "é", "￮", "\U0001f3c0", "10", "9", None]
+    texts = ["", " a", "a", "A", "\u00e9", "e\u0301", "\uffee", "\U0001f3c0", "10", "9", None]
     schema = "n int, n2 long, `dotted.name` string, Text string, text2 string, d date, x double, tags array<int>, m map<string,int>, never int"
     day = dt.date(2024, 2, 28)
     rows = [
