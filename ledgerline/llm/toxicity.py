@@ -4,7 +4,7 @@ Documents carry the labels, so words are labelled first: a word counts as toxic
 where it stands in a toxic document and is found in toxic documents, but hardly in
 others, more often than chance explains. The field learns a weight for each word, for
 the word before, and for the step from one tag to the next. Forward and backward passes
-then give each word's probability of being toxic. A word that was not learned takes the
+over the whole text then give each word's probability of being toxic. A word that was not learned takes the
 weights of a toxic word with the same beginning, if no harmless word begins like that.
 """
 
@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 # Letters are lower-cased and everything else in ASCII becomes a space, so offsets stay the same.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-# Chains restart after this many words, which bounds memory for texts of any length.
-CHAIN = 64
+# Words that a pass takes one after the other; it works on many such rows of a text side by side.
+ROW = 64
+# Words whose probabilities are worked out at once, and bytes of text split into words at once.
+BLOCK = 1 << 18
+PIECE = 1 << 20
 # Characters that inflected forms of a word share.
 BEGINNING = 5
 # Unlearned words whose number a task remembers.
@@ -33,6 +36,16 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).split()
 
 
+def _split(plain: bytes) -> Iterator[list[bytes]]:
+    """The words of a text that holds only words and spaces, about ``PIECE`` bytes at a time."""
+    start = 0
+    while start < len(plain):
+        stop = plain.find(b" ", start + PIECE)
+        stop = len(plain) if stop < 0 else stop
+        yield plain[start:stop].split()
+        start = stop
+
+
 def beginning(word: bytes) -> bytes:
     return word.decode("utf-8", "replace")[:BEGINNING].encode()
 
@@ -63,51 +76,75 @@ class ToxicityModel:
     before: np.ndarray
     steps: np.ndarray
 
-    def word_numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+    def word_numbers(self, plain: bytes) -> np.ndarray:
+        pieces = [np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)) for words in _split(plain)]
+        return np.concatenate([np.empty(0, np.int32), *pieces])
 
     def marginals(self, numbers: np.ndarray) -> np.ndarray:
-        """Probability of the toxic tag for each word of one text."""
-        chains = _in_chains(numbers)
-        return _forward_backward(_odds(chains, self.own, self.before), self.steps)[0].ravel()[: len(numbers)]
-
-
-def _in_chains(numbers: np.ndarray) -> np.ndarray:
-    """Rows of ``CHAIN`` words; the last row is filled up with unknown words."""
-    return np.concatenate([numbers, np.zeros(-len(numbers) % CHAIN, numbers.dtype)]).reshape(-1, CHAIN)
-
-
-def _odds(chains: np.ndarray, own: np.ndarray, before: np.ndarray) -> np.ndarray:
-    odds = own[chains]
-    odds[:, 1:] += before[chains[:, :-1]]
-    return odds
-
-
-def _forward_backward(odds: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tag probabilities (rows, words) and the expected number of each tag step, for log-odds ``odds``."""
-    rows, length = odds.shape
-    potential = np.exp(np.clip(odds, -30, 30))
-    move = np.exp(steps)
-    forward = np.empty((length, rows, 2))
-    backward = np.ones((length, rows, 2))
-    state = np.ones((rows, 2))
-    for t in range(length):
-        state = state @ move if t else state
-        state = state * np.column_stack([np.ones(rows), potential[:, t]])
-        state /= state.sum(axis=1, keepdims=True)
-        forward[t] = state
-    state = np.ones((rows, 2))
-    for t in range(length - 2, -1, -1):
-        state = (state * np.column_stack([np.ones(rows), potential[:, t + 1]])) @ move.T
-        state /= state.sum(axis=1, keepdims=True)
-        backward[t] = state
-    both = forward * backward
-    both /= both.sum(axis=2, keepdims=True)
-    after = backward[1:].copy()
-    after[:, :, 1] *= potential[:, 1:].T
-    joint = forward[:-1, :, :, None] * move * after[:, :, None, :]
-    joint /= joint.sum(axis=(2, 3), keepdims=True)
-    return both[:, :, 1].T, joint.sum(axis=(0, 1))
+        """Probability of the toxic tag for each word of one text.
+
+        The text is one chain. Its blocks are worked off from the last to the first, each with the
+        odds that the words before and after it give, so only one block's arrays are held.
+        """
+        move = np.exp(self.steps)
+        starts = range(0, len(numbers), BLOCK)
+        enter = [1.0]
+        for start in starts[:-1]:
+            enter.append(_pass(self._potential(numbers, start), move, enter[-1])[1])
+        found, after = np.empty(len(numbers)), 1.0
+        for start, before in zip(reversed(starts), reversed(enter)):
+            potential = self._potential(numbers, start)
+            forward, _ = _pass(potential, move, before)
+            backward, after = _pass(potential[::-1], move.T, after)
+            odds = forward * potential * backward[::-1]
+            found[start : start + BLOCK] = odds / (1 + odds)
+        return found
+
+    def _potential(self, numbers: np.ndarray, start: int) -> np.ndarray:
+        """How much each word of a block raises the odds of the toxic tag."""
+        odds = self.own[numbers[start : start + BLOCK]]
+        skip = 0 if start else 1  # the first word of the text has none before it
+        odds[skip:] += self.before[numbers[start + skip - 1 : start + len(odds) - 1]]
+        return _exp(odds)
+
+
+def _exp(odds: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(odds, -30, 30))
+
+
+def _sweep(potential: np.ndarray, move: np.ndarray, enter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of the toxic tag at each word from the words before it alone, and those after the last word.
+
+    ``potential`` has a line per word and a column per row of text; ``enter`` holds the odds
+    at the first word of each row.
+    """
+    (stay, start), (stop, go_on) = move
+    before, odds = np.empty_like(potential), enter
+    for t, raised in enumerate(potential):
+        before[t] = odds
+        odds = odds * raised
+        odds = (start + go_on * odds) / (stay + stop * odds)
+    return before, odds
+
+
+def _pass(potential: np.ndarray, move: np.ndarray, enter: float) -> tuple[np.ndarray, float]:
+    """:func:`_sweep` for one sequence of words.
+
+    Its rows are swept side by side, again and again until each starts with the odds that the row
+    before ends with. Every sweep settles at least one more row; as far words hardly matter, two or three settle all.
+    """
+    size = len(potential)
+    rows = np.ones((-(-size // ROW), ROW))
+    rows.reshape(-1)[:size] = potential
+    rows = np.ascontiguousarray(rows.T)
+    first = np.full(rows.shape[1], enter)
+    while True:
+        before, last = _sweep(rows, move, first)
+        if np.allclose(first[1:], last[:-1], rtol=1e-10, atol=0):
+            break
+        first[1:] = last[:-1]
+    before = before.T.reshape(-1)[:size]
+    return before, float(_sweep(potential[-1:], move, before[-1])[1])
 
 
 def _toxic_words(texts: list[list[bytes]], toxic: list[int], purity: float, doubt: float = 0.05) -> set[bytes]:
@@ -144,7 +181,7 @@ def fit_toxicity(
 ) -> ToxicityModel | None:
     """Fit on ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    Uses at most ``sample`` documents of each label, picked by hash order.
+    Uses the whole texts of at most ``sample`` documents of each label, picked by hash order.
     Returns ``None`` when there is no toxic document or no word that marks one.
     """
     turn = [F.xxhash64("doc_id"), "doc_id"]
@@ -157,19 +194,13 @@ def fit_toxicity(
     marked = _toxic_words(texts, toxic, purity)
     if not marked:
         return None
-    chains, tags, numbers = [], [], {}
-    for words, label in zip(texts, toxic):
-        tag = np.fromiter((bool(label) and word in marked for word in words), np.float64, len(words))
+    numbers: dict[bytes, int] = {}
+    for words in texts:
         for word in words:
             numbers.setdefault(word, len(numbers) + 1)
-        number = np.fromiter(map(numbers.get, words), np.int32, len(words))
-        rows, marks = _in_chains(number), _in_chains(tag)
-        keep = marks.any(axis=1)
-        keep[:1] = True  # some clean words from every text
-        chains.append(rows[keep])
-        tags.append(marks[keep])
-    x, y = np.concatenate(chains), np.concatenate(tags)
-    own, before, steps = _learn(x, y, len(numbers) + 1, rounds)
+    numbered = [np.fromiter(map(numbers.get, words), np.int32, len(words)) for words in texts]
+    tags = [np.fromiter((bool(label) and word in marked for word in words), bool, len(words)) for words, label in zip(texts, toxic)]
+    own, before, steps = _learn(numbered, tags, len(numbers) + 1, rounds)
     # Unknown words count as harmless, so only words that raise a probability are kept.
     known = [(word, i) for word, i in numbers.items() if own[i] > own[0] + 0.5 or before[i] > 0.5]
     order = np.array([0, *(i for _, i in known)])
@@ -180,26 +211,58 @@ def fit_toxicity(
     return ToxicityModel(WordNumbers(places, shared), own[order], before[order], steps)
 
 
-def _learn(x: np.ndarray, y: np.ndarray, size: int, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Maximise the likelihood of tags ``y`` on chains ``x`` by gradient steps scaled per weight."""
+def _in_rows(texts: list[np.ndarray]) -> np.ndarray:
+    """Texts cut into columns of ``ROW`` words, each text's last one filled up with zeros."""
+    filled = [part for text in texts for part in (text, np.zeros(-len(text) % ROW, text.dtype))]
+    return np.ascontiguousarray(np.concatenate(filled).reshape(-1, ROW).T)
+
+
+def _learn(
+    texts: list[np.ndarray], tags: list[np.ndarray], size: int, rounds: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximise the likelihood of the ``tags`` of numbered ``texts`` by gradient steps scaled per weight.
+
+    Rows of a text take the odds at their ends from their neighbours' last round, so they
+    form one chain as the weights settle.
+    """
+    x, y = _in_rows(texts), _in_rows(tags)
+    previous = _in_rows([np.insert(text[:-1], 0, 0) if len(text) else text for text in texts])
+    ends = np.cumsum([-(-len(text) // ROW) for text in texts if len(text)])
+    inner = np.ones(x.shape[1] + 1, bool)  # borders between two rows of the same text
+    inner[[0, *ends]] = False
     own, before, steps = np.zeros(size), np.zeros(size), np.zeros((2, 2))
     shared = -4.0  # a word is harmless unless its own weight says otherwise
     count = np.bincount(x.ravel(), minlength=size) + 1.0
-    seen = np.zeros((2, 2))
-    for a in (0, 1):
-        for b in (0, 1):
-            seen[a, b] = ((y[:, :-1] == a) & (y[:, 1:] == b)).sum()
+    seen = np.array([[((y[:-1] == a) & (y[1:] == b)).sum() for b in (False, True)] for a in (False, True)])
+    enter, after = np.ones(x.shape[1]), np.ones(x.shape[1])
     for _ in range(rounds):
-        tag, moved = _forward_backward(_odds(x, own + shared, before), steps)
-        miss = y - tag
+        move = np.exp(steps)
+        potential = _exp((own + shared)[x] + before[previous])
+        forward, last = _sweep(potential, move, enter)
+        backward, first = _sweep(potential[::-1], move.T, after)
+        backward = backward[::-1]
+        enter[1:] = np.where(inner[1:-1], last[:-1], 1)
+        after[:-1] = np.where(inner[1:-1], first[1:], 1)
+        forward *= potential
+        odds = forward * backward
+        miss = y - odds / (1 + odds)
+        moved = _expected_steps(forward[:-1], (potential * backward)[1:], move)
         own += 8 * np.bincount(x.ravel(), miss.ravel(), size) / count - 0.002 * own
-        before += 2 * np.bincount(x[:, :-1].ravel(), miss[:, 1:].ravel(), size) / count - 0.02 * before
+        before += 2 * np.bincount(previous.ravel(), miss.ravel(), size) / count - 0.02 * before
+        before[0] = 0
         shared += 4 * miss.mean()
         steps += (seen - moved) / (seen + moved + 10)
-    own[0] = before[0] = 0
+    own[0] = 0
     return own + shared, before, steps
 
 
+def _expected_steps(left: np.ndarray, right: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """Expected number of each tag step, from the odds at its left and right word."""
+    (stay, start), (stop, go_on) = move
+    every = stay + start * right + left * (stop + go_on * right)
+    return np.array([[(stay / every).sum(), (start * right / every).sum()], [(stop * left / every).sum(), (go_on * left * right / every).sum()]])
+
+
 def find_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Score every document and locate its toxic words after learning from ``labels(doc_id, toxic)``.
 
@@ -228,35 +291,28 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 def _tag_texts(texts: list[bytes | None], model: ToxicityModel | None, threshold: float) -> tuple[list, list]:
     scores, spans = [], []
-    quiet = None if model is None else model.marginals(np.zeros(CHAIN, np.int32)).max()
+    quiet: dict[int, float] = {}
     for text in texts:
-        words = plain_words(text)
-        if model is None or not words:
-            scores.append(0.0)
-            spans.append([])
-            continue
-        numbers = model.word_numbers(words)
-        if not numbers.any():  # only unknown words: the same chain for every such text
-            scores.append(float(quiet))
+        plain = (text or b"").translate(_PLAIN)
+        numbers = np.empty(0) if model is None else model.word_numbers(plain)
+        if not numbers.any():  # only unknown words: all that counts is their number, and beyond a row not even that
+            size = min(len(numbers), ROW)
+            if size not in quiet:
+                quiet[size] = float(model.marginals(np.zeros(size, np.int32)).max()) if size else 0.0
+            scores.append(quiet[size])
             spans.append([])
             continue
         chance = model.marginals(numbers)
         scores.append(float(chance.max()))
-        spans.append(_runs(text, words, chance >= threshold))
+        spans.append(_runs(plain, chance >= threshold))
     return scores, spans
 
 
-def _runs(text: bytes, words: list[bytes], toxic: np.ndarray) -> list[dict]:
-    """Byte offsets of each run of toxic words."""
+def _runs(plain: bytes, toxic: np.ndarray) -> list[dict]:
+    """Byte offsets of each run of toxic words in a text that holds only words and spaces."""
     if not toxic.any():
         return []
-    plain, found, at, last = text.translate(_PLAIN), [], 0, False
-    for word, is_toxic in zip(words, toxic.tolist()):
-        start = plain.index(word, at)
-        at = start + len(word)
-        if is_toxic and last:
-            found[-1]["stop"] = at
-        elif is_toxic:
-            found.append({"start": start, "stop": at})
-        last = is_toxic
-    return found
+    edges = np.flatnonzero(np.diff(np.frombuffer(plain, np.uint8) != 32, prepend=False, append=False))
+    runs = np.flatnonzero(np.diff(toxic, prepend=False, append=False))
+    starts, stops = edges[::2][runs[::2]], edges[1::2][runs[1::2] - 1]
+    return [{"start": start, "stop": stop} for start, stop in zip(starts.tolist(), stops.tolist())]
