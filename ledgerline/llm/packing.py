@@ -27,9 +27,9 @@ from ledgerline.llm.storage import saved
 
 LENGTH = 1024
 SEPARATOR = 0
-# Rows that one task sums up and rounds that are placed at once; both bound memory, not results.
+# Rows that one task sums up and tokens that are placed at once; both bound memory, not results.
 QUEUE_ROWS = 20_000
-SLICE_ROUNDS = 4096
+SLICE = 4096
 
 
 # How the byte-level vocabulary splits text before it joins bytes to tokens.
@@ -114,8 +114,11 @@ class _Rounds:
         self.numbers = {source: i for i, source in enumerate(sorted(sizes))}
         self.sizes = np.array([sizes[source] for source in self.numbers], np.int64)
         shares = self.sizes / max(1, self.sizes.sum())
-        if targets is not None:
-            shares = np.array([targets.get(source, min(targets.values())) for source in self.numbers])
+        named = np.array([(targets or {}).get(source, 0.0) for source in self.numbers])
+        if (named > 0).any():
+            named = named / named.sum()
+            longest = (self.sizes[named > 0] / named[named > 0]).max()
+            shares = np.where(named > 0, named, self.sizes / longest)
         self.quanta = shares * LENGTH
 
     def given(self, rounds: np.ndarray) -> np.ndarray:
@@ -126,18 +129,22 @@ class _Rounds:
         """Start, length and place in the stream of each piece of ``n`` tokens that have ``ahead`` before them."""
         i = self.numbers[source]
         at, end = ahead, ahead + n
-        first = max(0, int(ahead / self.quanta[i]) - 1)
         while at < end:
-            count = min(SLICE_ROUNDS, int((end - at) / self.quanta[i]) + 4)
-            given = self.given(np.arange(first, first + count + 1))
-            taken = np.diff(given[:, : i + 1], axis=0)
-            low, high = given[:-1, i], given[1:, i]
-            places = given[:-1].sum(axis=1) + taken[:, :i].sum(axis=1) - low
+            rounds = self.rounds_of(i, np.arange(at, min(end, at + SLICE)))
+            given, after = self.given(rounds), self.given(rounds + 1)
+            low, high = given[:, i], after[:, i]
+            places = given.sum(axis=1) + (after - given)[:, :i].sum(axis=1) - low
             starts, stops = np.maximum(low, at), np.minimum(high, end)
-            for k in np.flatnonzero(starts < stops).tolist():
-                at = int(stops[k])
-                yield int(starts[k]) - ahead, at - int(starts[k]), int(places[k] + starts[k])
-            first += count
+            for start, stop, place in zip(starts.tolist(), stops.tolist(), places.tolist()):
+                yield start - ahead, stop - start, place + start
+            at = int(stops[-1])
+
+    def rounds_of(self, i: int, tokens: np.ndarray) -> np.ndarray:
+        """The rounds in which a source gives these of its tokens; a rare source gives none in most rounds."""
+        rounds = np.ceil((tokens + 1) / self.quanta[i]).astype(np.int64) - 1
+        rounds -= np.floor(rounds * self.quanta[i]) > tokens  # where the division was rounded
+        rounds += np.floor((rounds + 1) * self.quanta[i]) <= tokens
+        return np.unique(rounds)
 
 
 def _cutter(rounds: _Rounds):
@@ -165,7 +172,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, targets: dict[
 
     ``tokenizer`` is a file of byte-pair ranks (by default ``byte_bpe_50k.tiktoken``
     in the folder ``TOKENIZER_DIR``); id 0 ends each document. ``targets`` gives sources
-    their share of each window; without it, all sources run out together.
+    their share of each window, in any unit; without it, all sources run out together.
+    A source without a share, or with one of 0, is spread evenly over all windows.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (its document's
     ids before it), ``length``, ``ids_crc32`` (of little-endian unsigned 32-bit

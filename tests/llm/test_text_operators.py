@@ -138,7 +138,7 @@ def test_language_of_held_out_texts(spark):
 
 def test_packing_loses_no_token(spark, monkeypatch):
     monkeypatch.setattr(packing, "QUEUE_ROWS", 20)
-    monkeypatch.setattr(packing, "SLICE_ROUNDS", 2)
+    monkeypatch.setattr(packing, "SLICE", 2)
     texts = [*ODD_TEXTS, " lead  twice\n end ", *[prose(RANDOM.randint(1, 900)) for _ in range(60)]]
     pieces = packing.pack_documents(table(spark, texts)).collect()
     tokenizers = pytest.importorskip("tokenizers")
