@@ -86,26 +86,48 @@ def _log_softmax(values: np.ndarray) -> np.ndarray:
     return values - np.log(np.exp(values).sum(axis=1, keepdims=True))
 
 
-def fit_languages(docs: DataFrame, sample: int = 600, rounds: int = 12, seed: int = 5) -> LanguageModel | None:
+def _spread_windows(parts: int):
+    """Rows of ``lang`` and up to ``parts`` windows spread over each text; none for texts without a letter."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, lang in zip(*(column.to_pylist() for column in batch.columns)):
+                if has_letter(text):
+                    found = windows(text.encode())
+                    chosen = np.unique(np.linspace(0, len(found) - 1, parts).astype(int))
+                    rows.append((doc_id, lang, found[chosen].tobytes()))
+            columns = list(zip(*rows)) or [()] * 3
+            types = (pa.int64(), pa.string(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "lang", "parts"])
+
+    return cut
+
+
+def fit_languages(
+    docs: DataFrame, sample: int = 600, parts: int = 4, rounds: int = 12, seed: int = 5
+) -> LanguageModel | None:
     """Train on ``docs(doc_id, text, lang)`` with a language and a letter.
 
     Uses at most ``sample`` documents of each language, picked by hash order, and
-    four windows spread over each of them. Returns ``None`` without such documents.
+    ``parts`` windows spread over each of them. Only the chosen ids and windows, whose
+    number these bound, leave the tasks that read the texts. Returns ``None`` without such documents.
     """
     known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= sample).drop("turn")
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id", "lang", "text").collect()
-    rows = [row for row in rows if has_letter(row["text"])]
+    known = known.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(64)))
+    for keys in (["lang", "share"], ["lang"]):  # first in shares, so no task ranks a whole language
+        turn = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        known = known.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= sample).drop("turn")
+    texts = docs.select("doc_id", "text").join(F.broadcast(known.drop("share")), "doc_id")
+    rows = texts.mapInArrow(_spread_windows(parts), "doc_id long, lang string, parts binary").collect()
+    rows.sort()
     if not rows:
         return None
     languages = sorted({row["lang"] for row in rows})
     x, y = [], []
     for row in rows:
-        parts = windows(row["text"].encode())
-        parts = parts[np.unique(np.linspace(0, len(parts) - 1, 4).astype(int))]
-        x.append(parts)
-        y += [languages.index(row["lang"])] * len(parts)
+        x.append(np.frombuffer(row["parts"], np.uint8).reshape(-1, WINDOW))
+        y += [languages.index(row["lang"])] * len(x[-1])
     return _train(np.concatenate(x), np.array(y), languages, rounds, np.random.default_rng(seed))
 
 
