@@ -130,21 +130,27 @@ class _Rounds:
         i = self.numbers[source]
         at, end = ahead, ahead + n
         while at < end:
-            rounds = self.rounds_of(i, np.arange(at, min(end, at + SLICE)))
+            rounds = self.rounds_of(i, at, min(end, at + SLICE))
             given, after = self.given(rounds), self.given(rounds + 1)
             low, high = given[:, i], after[:, i]
             places = given.sum(axis=1) + (after - given)[:, :i].sum(axis=1) - low
             starts, stops = np.maximum(low, at), np.minimum(high, end)
             for start, stop, place in zip(starts.tolist(), stops.tolist(), places.tolist()):
-                yield start - ahead, stop - start, place + start
+                if start < stop:
+                    yield start - ahead, stop - start, place + start
             at = int(stops[-1])
 
-    def rounds_of(self, i: int, tokens: np.ndarray) -> np.ndarray:
-        """The rounds in which a source gives these of its tokens; a rare source gives none in most rounds."""
-        rounds = np.ceil((tokens + 1) / self.quanta[i]).astype(np.int64) - 1
-        rounds -= np.floor(rounds * self.quanta[i]) > tokens  # where the division was rounded
-        rounds += np.floor((rounds + 1) * self.quanta[i]) <= tokens
-        return np.unique(rounds)
+    def rounds_of(self, i: int, at: int, stop: int) -> np.ndarray:
+        """The rounds in which a source gives its tokens from ``at`` to ``stop``, and perhaps one before and after."""
+        quantum = self.quanta[i]
+        if quantum >= 1:
+            return np.arange(max(0, int(at / quantum) - 1), int(stop / quantum) + 2)
+        # A rare source gives nothing in most rounds.
+        tokens = np.arange(at, stop)
+        rounds = np.ceil((tokens + 1) / quantum).astype(np.int64) - 1
+        rounds -= np.floor(rounds * quantum) > tokens  # where the division was rounded
+        rounds += np.floor((rounds + 1) * quantum) <= tokens
+        return rounds
 
 
 def _cutter(rounds: _Rounds):
