@@ -58,3 +58,18 @@ def test_nodes_cover_their_rows(monkeypatch):
         assert (np.linalg.norm(vectors[rows] - vectors[centres[node]], axis=1) <= radii[node] + 1e-9).all()
         leaves[rows] += below[node] < 0
     assert (leaves == 1).all() and len(starts) > 20
+
+
+def test_small_groups_do_not_make_the_build_quadratic(monkeypatch):
+    """Rows in groups of three, far from each other: a centre for each group would compare all rows with all."""
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 64)
+    centres = np.random.default_rng(5).normal(size=(2000, 32))
+    reads = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, rows):
+            reads.append(np.size(rows))
+            return np.asarray(self)[rows]
+
+    cover_tree(np.repeat(centres, 3, axis=0).view(Counted))
+    assert sum(reads) < 250 * 6000
