@@ -7,6 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ledgerline.jobs import departments, insights, stored
@@ -232,3 +233,9 @@ def test_parcel_columns_follow_from_the_arguments(spark):
     assert report.schema["order_id"].dataType.simpleString() == "string"
     assert report.schema["parcel_value"].dataType.simpleString() == "decimal(28,2)"
     assert rows(report) == [("A-2", 1, 1, 9, Decimal("0.00"))]
+
+
+def test_an_order_is_packed_in_one_call():
+    order = Row(id=7, sizes=[2, 5, 1], amounts=[Decimal("1.50"), None, Decimal("2.00")])
+    packed = list(parcels.PackInOrder().eval(order, "id", "sizes", "amounts", 6))
+    assert packed == [(7, 1, 1, 2, Decimal("1.50")), (7, 2, 2, 6, Decimal("2.00"))]
