@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Purchases of the customers that one task recommends to; bounds its memory, not the results.
+TASK_PURCHASES = 50_000
+
 # An order's products are a set, so the catalogue bounds even the largest order.
 BOUGHT_TOGETHER = """
 WITH baskets AS (
@@ -66,7 +69,12 @@ def product_recommendations(purchases: DataFrame, products: DataFrame, count: in
     close = close.join(buyers, F.col("product_a") == F.col("product_id")).select(
         F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), (F.col("orders_together") / F.col("buyers")).alias("vote")
     )
-    votes = purchases.join(close, "product_id").select("customer_id", F.col("other").alias("product_id"), "vote")
+
+    # From here on a customer's rows stay together, in as many groups as all purchases need. What
+    # meets them has at most ``neighbours`` rows per product of the catalogue, so it goes to every task.
+    groups = max(purchases.sparkSession.sparkContext.defaultParallelism, 1 + purchases.count() // TASK_PURCHASES)
+    purchases = purchases.repartition(groups, "customer_id")
+    votes = purchases.join(F.broadcast(close), "product_id").select("customer_id", F.col("other").alias("product_id"), "vote")
 
     # Among the first k + count products of this list, a customer with k purchases lacks at least ``count``.
     known = catalogue.join(buyers, "product_id", "left").fillna(0, "buyers")
@@ -75,7 +83,7 @@ def product_recommendations(purchases: DataFrame, products: DataFrame, count: in
     popular = known.select("product_id", share.alias("vote"), F.row_number().over(by_buyers).alias("place"))
     reach = purchases.groupBy("customer_id").agg((F.count("*") + count).cast("int").alias("reach"))
     reach = reach.select("customer_id", F.explode(F.sequence(F.lit(1), "reach")).alias("place"))
-    votes = votes.union(reach.join(popular, "place").select("customer_id", "product_id", "vote"))
+    votes = votes.union(reach.join(F.broadcast(popular), "place").select("customer_id", "product_id", "vote"))
 
     owned = purchases.select("customer_id", "product_id", F.lit(None).cast("double").alias("vote"))
     scored = votes.union(owned).groupBy("customer_id", "product_id").agg(

@@ -1,6 +1,7 @@
 """Retention, customer scores, baskets, recommendations, visits and the export merge."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from ledgerline.jobs import insights, landing
 from ledgerline.plans import activity, baskets, customers, loyalty
 from ledgerline.tables import EXPORT_SCHEMAS, TABLE_FILES, read_table, read_tables
 from tests.conftest import assert_matches_sql
+from tests.test_plans import plan_text
 
 ORDERS = "order_id long, order_date string, order_customer_id long, order_status string"
 
@@ -76,6 +78,21 @@ def test_recommendations_find_removed_purchases(spark, data_dir):
         assert hits >= 5 * chance
 
 
+def test_recommendations_spread_with_the_purchases(spark, monkeypatch):
+    """The groups that customers are dealt into grow in number, not in size, and don't change the result."""
+    pairs = sorted({(c, c * p % 17) for c in range(1, 40) for p in range(1, 6)})
+    bought = spark.createDataFrame(pairs, "customer_id long, product_id long")
+    products = spark.range(17).withColumnRenamed("id", "product_id")
+    plain = baskets.product_recommendations(bought, products)
+    monkeypatch.setattr(baskets, "TASK_PURCHASES", 10)
+    spread = baskets.product_recommendations(bought, products)
+    plan = plan_text(spread)
+    assert f", {1 + len(pairs) // 10}), REPARTITION_BY_NUM" in plan
+    assert not re.search(r"hashpartitioning\(customer_id#\d+L, product_id#", plan)  # votes are not dealt anew
+    ids = ["customer_id", "rank", "product_id"]
+    assert rows(plain.select(*ids)) == rows(spread.select(*ids))
+
+
 def test_log_event():
     event = activity.log_event({"value": "2022-01-01 10:00:00\tINFO  cart user=u7 a=b=c =x"})
     fields = [{"name": "user", "value": "u7"}, {"name": "a", "value": "b=c"}]
