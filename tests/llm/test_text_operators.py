@@ -162,6 +162,21 @@ def test_cross_entropy_prefers_texts_like_the_trusted_ones(spark):
     assert min(score[i] for i in range(10, 20)) > max(score[i] for i in range(20, 40)) and score[40] == 0
 
 
+def test_keys_and_counts_are_sent_in_few_bytes():
+    random = np.random.default_rng(3)
+    keys = np.unique(random.integers(0, 2**64, 500_000, dtype=np.uint64))
+    block, cuts = lm_scoring.key_ranges(keys, 20)
+    ranges = np.split(keys, cuts)
+    packed = [lm_scoring._packed_keys(x) for x in ranges]
+    assert all((lm_scoring._unpacked_keys(x) == y).all() for x, y in zip(packed, ranges, strict=True))
+    assert sum(map(len, packed)) < 6.5 * len(keys) and len(block) == 20
+    counts = np.where(random.random(50_000) < 0.9, 1, random.integers(0, 2**33, 50_000) >> random.integers(0, 33, 50_000))
+    assert (lm_scoring._unpacked(lm_scoring._packed(counts)) == counts).all()
+    assert len(lm_scoring._packed(counts)) < 1.5 * len(counts)
+    for few in ([], [0], [0, 2**64 - 1]):
+        assert lm_scoring._unpacked_keys(lm_scoring._packed_keys(np.array(few, np.uint64))).tolist() == few
+
+
 def test_cross_entropy_tells_texts_apart_by_their_words(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 5000)
     words = ["".join(RANDOM.choices("абвгдежзик", k=5)) for _ in range(400)]
