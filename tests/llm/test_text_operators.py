@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import (
+    components,
     decontamination,
     language_id,
     lm_scoring,
@@ -27,6 +28,7 @@ from ledgerline.llm import (
     toxicity,
     warc,
 )
+from ledgerline.llm.storage import inner_tables
 
 RANDOM = random.Random(7)
 WORDS = ["".join(RANDOM.choices("abcdefghilmnoprstu", k=RANDOM.randint(3, 8))) for _ in range(3000)]
@@ -95,6 +97,27 @@ def test_near_duplicates_of_an_empty_table_and_rows_without_id(spark):
     assert rows == [(1, 1, 1, True), (1, 1, 1, True), (None, 1, None, True)]
 
 
+def test_links_that_already_name_their_component_take_no_pass(spark):
+    """Each pass over the links costs several shuffles, however few links there are."""
+    stars = [(i, i % 3) for i in range(3, 40)]
+    with inner_tables() as written:
+        found = components.connected_components(spark.createDataFrame(stars, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(i, i % 3) for i in range(40)] and len(written) == 1
+    chain = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40), (5, 5), (None, 3)], "a long, b long")
+    found = components.connected_components(chain).collect()
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(31)] + [(40, 40), (50, 40)]
+
+
+def test_packed_minima_estimate_similarity(spark):
+    sets = [np.unique(np.random.default_rng(5).integers(0, 2**64, 900, dtype=np.uint64))[part] for part in (slice(0, 800), slice(100, 900))]
+    lowest = [near_duplicates.minima(x, near_duplicates.FINE_MINIMA) for x in sets]
+    bits = [near_duplicates.packed_bits(x).tolist() for x in lowest]
+    names = ", ".join(f"b{i} long" for i in range(len(bits[0])))
+    left, right = (spark.createDataFrame([tuple(x)], names).alias(side) for x, side in zip(bits, "lr"))
+    estimate = near_duplicates.estimated_similarity("l", "r", near_duplicates.FINE_MINIMA)
+    assert abs(left.crossJoin(right).select(estimate).first()[0] - 700 / 900) < 0.06
+
+
 def test_quality_classifier_separates_held_out_texts(spark):
     good = [prose(60) for _ in range(60)]
     bad = [" ".join(w.upper() + "$$$" for w in prose(60).split()) for _ in range(60)]
