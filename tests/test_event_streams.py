@@ -108,3 +108,22 @@ def test_signups_at_the_edges_of_their_week(spark, tmp_path):
     stream_signup_conversion(spark, folder, folder, out, state).awaitTermination()
     got = sorted((r.event_id, r.purchases, str(r.first_purchase)) for r in spark.read.parquet(out).collect())
     assert got == [(0, 2, "2024-01-01 01:00:00")] * 2 + [(1, 2, "2024-01-01 01:00:00"), (9, 0, "None")]
+
+
+def test_a_busy_user_costs_its_events_not_their_pairs(spark, tmp_path):
+    """A signup and a purchase of the same user every second: 800 million pairs."""
+    seconds = 40_000
+    folder, out, state = [str(tmp_path / name) for name in ("in", "out", "state")]
+    events = ["id AS event_id", "timestampadd(SECOND, id, TIMESTAMP_NTZ'2024-01-01 00:00:00') AS ts", "7L AS user_id"]
+    for kind in ("signup", "purchase"):
+        rows = spark.range(seconds).selectExpr(*events, f"'{kind}' AS event_type", "1D AS value", "'' AS props")
+        rows.write.mode("append").parquet(folder)
+    write_heartbeat(spark, folder, dt.datetime(2024, 3, 1))
+    query = stream_signup_conversion(spark, folder, folder, out, state)
+    try:
+        assert query.awaitTermination(120)
+    finally:
+        query.stop()
+    got = spark.read.parquet(out)
+    assert got.count() == seconds
+    assert got.where(f"purchases = {seconds} - event_id AND first_purchase = signup_ts").count() == seconds
